@@ -38,3 +38,82 @@ def scan_pitch_files(spark: SparkSession, folder: str) -> DataFrame:
     df = spark.read.parquet(f"{folder.rstrip('/')}/*.parquet")
     stored = [F.col(c) for c in df.columns]
     return df.select(batch_from_file_name(), *stored, row_order_column())
+
+
+def _footer_reader(required: list[str]):
+    """A per-partition function giving each file's schema signature, or why it cannot be loaded.
+
+    It is built as a closure with its imports inside, so it ships to the
+    Python workers by value and needs nothing from this package there.
+    """
+    def read_footers(batches):
+        from urllib.parse import unquote, urlparse
+
+        import pandas as pd
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        for frame in batches:
+            out = []
+            for path in frame["path"]:
+                name = path.rsplit("/", 1)[-1]
+                parsed = urlparse(path)
+                try:
+                    if parsed.scheme in ("", "file"):
+                        fs, inner = pafs.LocalFileSystem(), unquote(parsed.path)
+                    else:
+                        fs, inner = pafs.FileSystem.from_uri(path)
+                    with fs.open_input_file(inner) as handle:
+                        schema = pq.read_schema(handle)
+                except Exception as exc:
+                    # An unreadable footer rejects this file only, not the job.
+                    out.append((path, name, None, f"unreadable: {type(exc).__name__}"))
+                    continue
+                missing = [c for c in required if c not in schema.names]
+                if missing:
+                    out.append((path, name, None, "missing required columns: " + ", ".join(missing)))
+                else:
+                    out.append((path, name, ";".join(f"{f.name}:{f.type}" for f in schema), None))
+            yield pd.DataFrame(out, columns=["path", "file_name", "signature", "reason"])
+
+    return read_footers
+
+
+def scan_pitch_files_tolerant(spark: SparkSession, folder: str,
+                              required: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Read a folder of monthly files whose schemas may differ.
+
+    Returns ``(pitches, rejected)``.  ``pitches`` holds ``source_batch`` and
+    the 34 index columns (plus the hidden row order) of every readable file
+    that has all required columns; ``rejected`` lists the other files with a
+    reason.  Footers are read in Spark tasks; files are then grouped by
+    schema, each group is scanned with its own schema and conformed, and the
+    groups are unioned.  Only one row per file reaches the driver.
+    """
+    from seqdex.operators.conform import conform_columns
+    from seqdex.schema import REQUIRED_COLUMNS
+
+    required = list(required or REQUIRED_COLUMNS)
+    listing = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.parquet").select("path")
+    footers = listing.mapInPandas(_footer_reader(required),
+                                  "path string, file_name string, signature string, reason string")
+    files = footers.collect()
+    rejected = spark.createDataFrame(
+        [(r.file_name, r.path, r.reason) for r in files if r.reason is not None],
+        "file_name string, path string, reason string")
+    groups: dict[str, list[str]] = {}
+    for r in files:
+        if r.reason is None:
+            groups.setdefault(r.signature, []).append(r.path)
+    parts = []
+    for paths in groups.values():
+        df = spark.read.parquet(*paths)
+        df = df.select(batch_from_file_name(), *[F.col(c) for c in df.columns], row_order_column())
+        parts.append(conform_columns(df, keep_row_order=True))
+    if not parts:
+        empty = spark.createDataFrame([], "source_batch string, game_pk bigint")
+        return conform_columns(empty, keep_row_order=True), rejected
+    pitches = parts[0]
+    for p in parts[1:]:
+        pitches = pitches.unionByName(p)
+    return pitches, rejected

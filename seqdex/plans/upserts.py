@@ -40,7 +40,7 @@ def upsert_into(spark: SparkSession, index_dir: str, incoming: DataFrame) -> Dat
     checkpoint_base(spark)
     incoming = incoming.checkpoint(eager=True)
     seasons = [r[0] for r in incoming.select("game_year").distinct().collect()]
-    report = reports.season_counts(incoming).checkpoint(eager=True)
+    report = reports.season_counts(incoming)
     if not seasons:
         return report
     stored = try_read_seasons(spark, index_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seqdex.operators import atbats, conform, reports
 from seqdex.plans import tables
 from seqdex.plans.reference_sql import at_bats_cte, index_cte
+from seqdex.schema import INDEX_COLUMNS, MAX_PATTERN_LENGTH, OUTCOMES, PITCH_CODES
 from seqdex.schema import BATCH_COLUMN, INDEX_COLUMN_NAMES, RAW_COLUMN_NAMES
 from seqdex.session import scratch_dir
 
@@ -19,6 +20,22 @@ def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.conform_columns(tables.pitch_events(spark, data_dir))
 
 
+def _conformed_sql_column(name, dtype) -> str:
+    if name == "game_date":
+        return "CAST(game_date AS DATE) AS game_date"
+    if name == "zone":
+        return "TRY_CAST(trunc(zone) AS INTEGER) AS zone"
+    if dtype.simpleString() == "int":
+        return f"CAST({name} AS INTEGER) AS {name}"
+    return name
+
+
+CONFORM_COLUMNS_SQL = f"""
+SELECT source_batch, {', '.join(_conformed_sql_column(n, t) for n, t in INDEX_COLUMNS)}
+FROM pitch_events
+"""
+
+
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's key with its game date as a calendar date."""
     pe = tables.pitch_events(spark, data_dir)
@@ -218,6 +235,26 @@ def unsearchable_at_bats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unsearchable_at_bats(tables.events_index(spark, data_dir))
 
 
+_CODES_SQL = ", ".join(f"'{c}'" for c in PITCH_CODES)
+_OUTCOMES_SQL = ", ".join(f"'{o}'" for o in OUTCOMES)
+
+UNSEARCHABLE_AT_BATS_SQL = f"""
+WITH {index_cte()},
+flags AS (
+    SELECT game_pk, at_bat_number, game_year, n_pitches,
+           list_bool_or(list_transform(pitch_sequence,
+               lambda p: p.pitch_type IS NULL OR p.description IS NULL)) AS any_null,
+           list_bool_or(list_transform(pitch_sequence,
+               lambda p: p.pitch_type NOT IN ({_CODES_SQL}) OR p.description NOT IN ({_OUTCOMES_SQL}))) AS any_unlisted
+    FROM idx
+)
+SELECT game_pk, at_bat_number, game_year, n_pitches,
+       CASE WHEN n_pitches > {MAX_PATTERN_LENGTH} THEN 'too_long'
+            WHEN any_null THEN 'null_token' ELSE 'unlisted_token' END AS reason
+FROM flags WHERE n_pitches > {MAX_PATTERN_LENGTH} OR any_null OR any_unlisted
+"""
+
+
 def unknown_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index player ids missing from the register, with their at-bat counts."""
     return reports.unknown_players(tables.events_index(spark, data_dir), tables.players(spark, data_dir))

@@ -60,3 +60,34 @@ def index_cte(table: str = "pitch_events", prefix: str = "") -> str:
     SELECT *, CAST(year(game_date) AS INTEGER) AS game_year
     FROM {p}ranked_copies WHERE copy_rank = 1 AND game_date IS NOT NULL
 )"""
+
+
+def title_case_sql(col: str) -> str:
+    """Upper-case the first letter of each run of letters, lower-case the rest."""
+    return (f"array_to_string(list_transform(regexp_extract_all({col}, '\\p{{L}}+|\\P{{L}}+'), "
+            f"lambda r: CASE WHEN regexp_matches(r, '^\\p{{L}}') THEN upper(r[1]) || lower(r[2:]) ELSE r END), '')")
+
+
+def sequence_text_sql(seq: str) -> str:
+    """Python text of a list of (pitch_type, description) structs."""
+    item = f"'(' || {py_token_sql('p.pitch_type')} || ', ' || {py_token_sql('p.description')} || ')'"
+    return (f"'(' || array_to_string(list_transform({seq}, lambda p: {item}), ', ') "
+            f"|| CASE WHEN len({seq}) = 1 THEN ',' ELSE '' END || ')'")
+
+
+def pitch_rows_cte(index: str = "idx", prefix: str = "") -> str:
+    """``{prefix}pitch_rows``: the pitches of the at-bats in ``index``, with their position."""
+    return f"""
+{prefix}pitch_rows AS (
+    SELECT o.* FROM ordered o JOIN {index} i
+      ON o.source_batch = i.source_batch AND o.game_pk = i.game_pk AND o.at_bat_number = i.at_bat_number
+)"""
+
+
+def display_rows_sql(rows: str) -> str:
+    return f"""
+SELECT game_pk, at_bat_number, CAST(pos AS INTEGER) AS position, pitch_type,
+       CASE WHEN release_speed IS NULL OR isnan(release_speed) THEN NULL
+            ELSE CAST(release_speed AS VARCHAR) || ' mph' END AS speed_text,
+       'Zone ' || CAST(TRY_CAST(trunc(zone) AS INTEGER) AS VARCHAR) AS zone_text
+FROM {rows}"""

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from seqdex.functions.text import label_outcome, label_pitch_type
 from seqdex.operators import increments, search
 from seqdex.plans import tables
-from seqdex.plans.reference_sql import index_cte
-from seqdex.schema import HISTORY_START, OUTCOMES, PITCH_CODES
+from seqdex.plans.reference_sql import (
+    display_rows_sql, index_cte, pitch_rows_cte, py_token_sql, sequence_text_sql, title_case_sql,
+)
+from seqdex.schema import CODED_PITCH_LABELS, HISTORY_START, OUTCOMES, PITCH_CODES, PLAIN_PITCH_LABELS
 
 # The single search's default request: three called strikes on four-seam
 # fastballs over the two years up to the index's latest game.
@@ -26,6 +28,24 @@ def encode_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.select("search_id", "pattern", "pattern_hash", "is_valid")
 
 
+_PATTERN_SQL = ("CASE WHEN pitch_types IS NULL OR outcomes IS NULL THEN NULL ELSE "
+                "list_transform(range(1, least(len(pitch_types), len(outcomes)) + 1), "
+                "lambda i: {'pitch_type': pitch_types[i], 'description': outcomes[i]}) END")
+
+ENCODE_PATTERNS_SQL = f"""
+WITH enc AS (
+    SELECT search_id, {_PATTERN_SQL} AS pattern, pitch_types, outcomes FROM sequence_searches
+)
+SELECT search_id, pattern, sha1({sequence_text_sql('pattern')}) AS pattern_hash,
+       coalesce(pitch_types IS NOT NULL AND outcomes IS NOT NULL
+         AND len(pitch_types) = len(outcomes) AND len(pitch_types) BETWEEN 1 AND 10
+         AND list_bool_and(list_transform(pitch_types, lambda x: coalesce(x IN ({_CODES_SQL}), false)))
+         AND list_bool_and(list_transform(outcomes, lambda x: coalesce(x IN ({_OUTCOMES_SQL}), false))),
+         false) AS is_valid
+FROM enc
+"""
+
+
 def batch_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored request answered at once against the index."""
     return search.batch_search(tables.events_index(spark, data_dir),
@@ -87,6 +107,31 @@ def search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search(index, types, outcomes, start, end)
 
 
+_DEFAULT_MATCHES_SQL = f"""
+mark AS (SELECT max(game_date) AS d FROM idx),
+matches AS (
+    SELECT idx.* FROM idx, mark
+    WHERE idx.pitch_sequence = [{', '.join("{'pitch_type': '%s', 'description': '%s'}" % p for p in DEFAULT_PATTERN)}]
+      AND idx.game_date BETWEEN CAST(mark.d - INTERVAL {DEFAULT_RANGE_MONTHS} MONTH AS DATE) AND mark.d
+)"""
+
+SEARCH_PITCH_DETAIL_SQL = f"""
+WITH {index_cte()}, {_DEFAULT_MATCHES_SQL}, {pitch_rows_cte('matches')}
+{display_rows_sql('pitch_rows')}
+"""
+
+DISTINCT_PLAYERS_SQL = f"""
+WITH {index_cte()}, {_DEFAULT_MATCHES_SQL}
+SELECT DISTINCT player_id FROM (SELECT unnest([pitcher, batter]) AS player_id FROM matches)
+WHERE player_id IS NOT NULL
+"""
+
+LOOKUP_PLAYERS_SQL = f"""
+WITH {index_cte()}, {_DEFAULT_MATCHES_SQL}
+SELECT * FROM players WHERE key_mlbam IN (SELECT pitcher FROM matches UNION SELECT batter FROM matches)
+"""
+
+
 def search_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single search with its default request, enriched with names, links and headline."""
     return search.enrich_matches(search_matches(spark, data_dir), tables.players(spark, data_dir))
@@ -174,11 +219,26 @@ def with_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.with_headline(named).select("game_pk", "at_bat_number", "headline")
 
 
+WITH_HEADLINE_SQL = f"""
+WITH {index_cte()},
+names AS (SELECT key_mlbam, {title_case_sql("name_first || ' ' || name_last")} AS t FROM players)
+SELECT i.game_pk, i.at_bat_number,
+       p.t || ' vs ' || b.t || ' — ' || strftime(i.game_date, '%B %d, %Y') AS headline
+FROM idx i LEFT JOIN names p ON p.key_mlbam = i.pitcher LEFT JOIN names b ON b.key_mlbam = i.batter
+"""
+
+
 def explode_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-pitch display rows of every indexed at-bat."""
     return search.explode_pitches(tables.events_index(spark, data_dir))
 
 
+EXPLODE_PITCHES_SQL = f"""
+WITH {index_cte()}, {pitch_rows_cte('idx')}
+{display_rows_sql('pitch_rows')}
+"""
+
+
 def label_pitch_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display label of every raw pitch's type code."""
     pe = tables.pitch_events(spark, data_dir)
@@ -186,8 +246,26 @@ def label_pitch_types(spark: SparkSession, data_dir: str) -> DataFrame:
                      label_pitch_type(F.col("pitch_type")).alias("pitch_type_label"))
 
 
+_LABEL_CASES = " ".join(
+    [f"WHEN '{c}' THEN '{n}'" for c, n in PLAIN_PITCH_LABELS.items()]
+    + [f"WHEN '{c}' THEN '{n} ({c})'" for c, n in CODED_PITCH_LABELS.items()])
+
+LABEL_PITCH_TYPES_SQL = f"""
+SELECT source_batch, game_pk, at_bat_number, pitch_number, pitch_type,
+       CASE pitch_type {_LABEL_CASES} ELSE pitch_type END AS pitch_type_label
+FROM pitch_events
+"""
+
+
 def label_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display label of every raw pitch's outcome."""
     pe = tables.pitch_events(spark, data_dir)
     return pe.select("source_batch", "game_pk", "at_bat_number", "pitch_number", "description",
                      label_outcome(F.col("description")).alias("description_label"))
+
+
+LABEL_OUTCOMES_SQL = f"""
+SELECT source_batch, game_pk, at_bat_number, pitch_number, description,
+       replace({title_case_sql('description')}, '_', ' ') AS description_label
+FROM pitch_events
+"""

@@ -64,3 +64,16 @@ def sequence_text(seq: Column) -> Column:
 def sequence_fingerprint(seq: Column) -> Column:
     """Lowercase hex SHA-1 of :func:`sequence_text`."""
     return F.sha1(F.encode(sequence_text(seq), "UTF-8"))
+
+
+def literal_fingerprint(pairs) -> str:
+    """The fingerprint of a literal pattern, computed once on the driver.
+
+    Python's own printing of the tuple is the definition of the text, so a
+    pattern known up front becomes a plain string literal that Spark can push
+    into the Parquet scan, instead of an expression evaluated per row.
+    """
+    import hashlib
+
+    text = str(tuple((t, d) for t, d in pairs))
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()

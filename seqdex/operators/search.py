@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqdex.functions.calendar import month_starts
-from seqdex.functions.fingerprint import sequence_fingerprint
+from seqdex.functions.fingerprint import literal_fingerprint, sequence_fingerprint
 from seqdex.functions.text import (
     full_name, headline, headshot_url, search_link, speed_text, title_case, zone_text,
 )
@@ -71,10 +71,10 @@ def batch_search(index: DataFrame, requests: DataFrame) -> DataFrame:
     that, the index is cut to the fingerprints any request asks for with a
     broadcast semi-join, so the index itself is never shuffled.
     """
-    req = (valid_requests(requests)
-           .select("search_id", "pattern", "pattern_hash", "start_date", "end_date",
-                   F.explode(month_starts(F.col("start_date"), F.col("end_date"))).alias("month")))
-    wanted, _ = maybe_broadcast(req.select(F.col("pattern_hash").alias("wanted_hash")).distinct())
+    valid = valid_requests(requests)
+    req = valid.select("search_id", "pattern", "pattern_hash", "start_date", "end_date",
+                       F.explode(month_starts(F.col("start_date"), F.col("end_date"))).alias("month"))
+    wanted, _ = maybe_broadcast(valid.select(F.col("pattern_hash").alias("wanted_hash")).distinct())
     cand = (index.select(*MATCH_COLUMNS, "pitch_sequence", "pitch_sequence_hash")
             .join(wanted, F.col("pitch_sequence_hash") == F.col("wanted_hash"), "left_semi")
             .withColumn("month", F.trunc("game_date", "MM"))).alias("c")
@@ -106,9 +106,10 @@ def search(index: DataFrame, pitch_types: list[str], outcomes: list[str], start,
     The fingerprint is computed once as a literal, so the filter reaches the
     Parquet scan of a stored index together with the date range.
     """
-    pattern = F.array(*[F.struct(F.lit(t).alias("pitch_type"), F.lit(o).alias("description"))
-                        for t, o in zip(pitch_types, outcomes)])
-    digest = sequence_fingerprint(pattern)
+    pairs = list(zip(pitch_types, outcomes))
+    pattern = F.array(*[F.struct(F.lit(t).cast("string").alias("pitch_type"),
+                                 F.lit(o).cast("string").alias("description")) for t, o in pairs])
+    digest = F.lit(literal_fingerprint(pairs))
     start_d, end_d = F.lit(start).cast("date"), F.lit(end).cast("date")
     return index.where(
         (F.col("pitch_sequence_hash") == digest)

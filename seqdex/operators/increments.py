@@ -98,3 +98,10 @@ def compare_indexes(upserted: DataFrame, rebuilt: DataFrame) -> DataFrame:
     joined = a.withColumn("_a", F.lit(1)).join(b.withColumn("_b", F.lit(1)), SEASON_KEY, "full_outer")
     return (joined.withColumn("side", side).where(F.col("side").isNotNull())
             .select(F.col("game_year").cast("int"), *AT_BAT_KEY, "side", "hash_upsert", "hash_rebuild"))
+
+
+def index_new_at_bats(pitches: DataFrame, index: DataFrame) -> DataFrame:
+    """Fold only the delivered at-bats whose key the index does not hold yet (no dedupe)."""
+    from seqdex.operators.atbats import index_at_bats
+
+    return index_at_bats(exclude_indexed(pitches, existing_keys(index)))

@@ -13,10 +13,10 @@ from seqdex.plans.reference_sql import (
 )
 from seqdex.schema import CODED_PITCH_LABELS, HISTORY_START, OUTCOMES, PITCH_CODES, PLAIN_PITCH_LABELS
 
-# The single search's default request: three called strikes on four-seam
-# fastballs over the two years up to the index's latest game.
-DEFAULT_PATTERN = [("FF", "called_strike")] * 3
-DEFAULT_RANGE_MONTHS = 24
+# The single search's request: a called strike on a four-seam fastball, then
+# a four-seam fastball put in play, over the whole searchable history up to
+# the index's latest game.
+DEFAULT_PATTERN = [("FF", "called_strike"), ("FF", "hit_into_play")]
 
 _CODES_SQL = ", ".join(f"'{c}'" for c in PITCH_CODES)
 _OUTCOMES_SQL = ", ".join(f"'{o}'" for o in OUTCOMES)
@@ -101,7 +101,7 @@ def search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     end = increments.latest_date(index).first()[0]
     if end is None:
         return index.limit(0)
-    start = spark.range(1).select(F.add_months(F.lit(end), -DEFAULT_RANGE_MONTHS)).first()[0]
+    start = HISTORY_START
     types = [t for t, _ in DEFAULT_PATTERN]
     outcomes = [o for _, o in DEFAULT_PATTERN]
     return search.search(index, types, outcomes, start, end)
@@ -112,7 +112,7 @@ mark AS (SELECT max(game_date) AS d FROM idx),
 matches AS (
     SELECT idx.* FROM idx, mark
     WHERE idx.pitch_sequence = [{', '.join("{'pitch_type': '%s', 'description': '%s'}" % p for p in DEFAULT_PATTERN)}]
-      AND idx.game_date BETWEEN CAST(mark.d - INTERVAL {DEFAULT_RANGE_MONTHS} MONTH AS DATE) AND mark.d
+      AND idx.game_date BETWEEN DATE '{HISTORY_START}' AND mark.d
 )"""
 
 SEARCH_PITCH_DETAIL_SQL = f"""
@@ -133,7 +133,7 @@ SELECT * FROM players WHERE key_mlbam IN (SELECT pitcher FROM matches UNION SELE
 
 
 def search_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single search with its default request, enriched with names, links and headline."""
+    """The single search for ``DEFAULT_PATTERN``, enriched with names, links and headline."""
     return search.enrich_matches(search_matches(spark, data_dir), tables.players(spark, data_dir))
 
 

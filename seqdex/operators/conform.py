@@ -101,3 +101,26 @@ def quarantine_bad_rows(raw: DataFrame, folder: str) -> DataFrame:
     good, bad = split_bad_rows(raw)
     bad.write.mode("overwrite").parquet(folder)
     return good
+
+
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Concatenate pitch batches by column name, keeping duplicates; a column
+    missing on one side is null there."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def label_pitch_types(df: DataFrame) -> DataFrame:
+    """Add ``pitch_type_label`` next to ``pitch_type``."""
+    from seqdex.functions.text import label_pitch_type
+
+    return df.withColumn("pitch_type_label", label_pitch_type(F.col("pitch_type")))
+
+
+def label_outcomes(df: DataFrame) -> DataFrame:
+    """Add ``description_label`` next to ``description``."""
+    from seqdex.functions.text import label_outcome
+
+    return df.withColumn("description_label", label_outcome(F.col("description")))

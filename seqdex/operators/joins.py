@@ -29,19 +29,20 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[
 
 def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                 how: str = "left", max_rows: int = BROADCAST_MAX_ROWS,
-                salts: int = LOOKUP_SALTS) -> DataFrame:
+                salts: int = LOOKUP_SALTS, salt_cols: list[str] | None = None) -> DataFrame:
     """Join facts to a dimension that is unique on ``dim_key``.
 
     The dimension is broadcast when small.  Otherwise each fact row gets a
     deterministic salt from its own values, the dimension is replicated once
     per salt, and the join runs on (key, salt), so a key holding a large share
     of the facts is spread over ``salts`` tasks.  The salt is a hash, not a
-    random number, so a retried task sees the same rows.
+    random number, so a retried task sees the same rows; ``salt_cols`` names
+    the columns it hashes (default: all of them).
     """
     small, ok = maybe_broadcast(dim, max_rows)
     if ok:
         return facts.join(small, facts[fact_key] == small[dim_key], how).drop(small[dim_key])
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts)).cast("int")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_cols or facts.columns)]), F.lit(salts)).cast("int")
     salted_facts = facts.withColumn("_salt", salt)
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     cond = (salted_facts[fact_key] == salted_dim[dim_key]) & (salted_facts["_salt"] == salted_dim["_salt"])

@@ -15,6 +15,10 @@ from seqdex.schema import HISTORY_START, MAX_PATTERN_LENGTH, OUTCOMES, PITCH_COD
 
 MATCH_COLUMNS = ["game_pk", "at_bat_number", "game_date", "pitcher", "batter"]
 
+# Request rows (one per request and month) carry a pattern of up to ten
+# pairs, a few hundred bytes; this many stay well under 100 MB when broadcast.
+REQUEST_BROADCAST_ROWS = 200_000
+
 
 def pattern_of(pitch_types: Column, outcomes: Column) -> Column:
     """Pairs ``(pitch_types[i], outcomes[i])`` up to the shorter list; null if either is null."""
@@ -78,7 +82,7 @@ def batch_search(index: DataFrame, requests: DataFrame) -> DataFrame:
     cand = (index.select(*MATCH_COLUMNS, "pitch_sequence", "pitch_sequence_hash")
             .join(wanted, F.col("pitch_sequence_hash") == F.col("wanted_hash"), "left_semi")
             .withColumn("month", F.trunc("game_date", "MM"))).alias("c")
-    req_side, _ = maybe_broadcast(req)
+    req_side, _ = maybe_broadcast(req, REQUEST_BROADCAST_ROWS)
     req_side = req_side.alias("r")
     joined = cand.join(
         req_side,
@@ -100,22 +104,39 @@ def search_match_counts(requests: DataFrame, matches: DataFrame) -> DataFrame:
             .select("search_id", "is_valid", F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches")))
 
 
-def search(index: DataFrame, pitch_types: list[str], outcomes: list[str], start, end) -> DataFrame:
-    """At-bats with ``start <= game_date <= end`` whose whole sequence is the given pattern.
+def filter_date_range(index: DataFrame, start, end) -> DataFrame:
+    """At-bats with ``start <= game_date <= end``, both inclusive.
+
+    The matching season range is stated as well, so a season-partitioned
+    index only lists and reads the seasons in range.
+    """
+    start_d, end_d = F.lit(start).cast("date"), F.lit(end).cast("date")
+    return index.where((F.col("game_year") >= F.year(start_d)) & (F.col("game_year") <= F.year(end_d))
+                       & (F.col("game_date") >= start_d) & (F.col("game_date") <= end_d))
+
+
+def filter_sequence(index: DataFrame, pitch_types: list[str], outcomes: list[str]) -> DataFrame:
+    """At-bats whose whole sequence is exactly the given pairs, in order.
 
-    The fingerprint is computed once as a literal, so the filter reaches the
-    Parquet scan of a stored index together with the date range.
+    The fingerprint is computed once as a literal, so the equality reaches
+    the Parquet scan; the pair-by-pair comparison rules out hash collisions.
+    No prefix, substring or wildcard matching.
     """
     pairs = list(zip(pitch_types, outcomes))
     pattern = F.array(*[F.struct(F.lit(t).cast("string").alias("pitch_type"),
                                  F.lit(o).cast("string").alias("description")) for t, o in pairs])
-    digest = F.lit(literal_fingerprint(pairs))
-    start_d, end_d = F.lit(start).cast("date"), F.lit(end).cast("date")
-    return index.where(
-        (F.col("pitch_sequence_hash") == digest)
-        & (F.col("game_year") >= F.year(start_d)) & (F.col("game_year") <= F.year(end_d))
-        & (F.col("game_date") >= start_d) & (F.col("game_date") <= end_d)
-        & (F.col("pitch_sequence") == pattern))
+    return index.where((F.col("pitch_sequence_hash") == F.lit(literal_fingerprint(pairs)))
+                       & (F.col("pitch_sequence") == pattern))
+
+
+def search(index: DataFrame, pitch_types: list[str], outcomes: list[str], start, end) -> DataFrame:
+    """At-bats with ``start <= game_date <= end`` whose whole sequence is the given pattern."""
+    return filter_sequence(filter_date_range(index, start, end), pitch_types, outcomes)
+
+
+def with_full_name(players: DataFrame) -> DataFrame:
+    """Add ``full_name``: first name, one space, last name, exactly as stored."""
+    return players.withColumn("full_name", full_name(F.col("name_first"), F.col("name_last")))
 
 
 def player_names(players: DataFrame) -> DataFrame:
@@ -132,8 +153,9 @@ def attach_names(at_bats: DataFrame, players: DataFrame, titles: bool = False) -
     if titles:
         pcols.append(F.col("title_name").alias("pitcher_title"))
         bcols.append(F.col("title_name").alias("batter_title"))
-    out = lookup_join(at_bats, names.select(*pcols), "pitcher", "_pid")
-    return lookup_join(out, names.select(*bcols), "batter", "_bid")
+    salt = [c for c in ("game_pk", "at_bat_number") if c in at_bats.columns] or None
+    out = lookup_join(at_bats, names.select(*pcols), "pitcher", "_pid", salt_cols=salt)
+    return lookup_join(out, names.select(*bcols), "batter", "_bid", salt_cols=salt)
 
 
 def with_headshots(at_bats: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seqdex.operators import atbats, conform, reports
 from seqdex.plans import tables
@@ -115,7 +114,7 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of both deliveries, matched by column name, duplicates kept."""
     pe = tables.raw_columns(tables.pitch_events(spark, data_dir))
     rd = tables.raw_columns(tables.pitch_redeliveries(spark, data_dir))
-    return pe.unionByName(rd, allowMissingColumns=True).select(*RAW_COLUMN_NAMES)
+    return conform.union_batches(pe, rd).select(*RAW_COLUMN_NAMES)
 
 
 UNION_BATCHES_SQL = f"""

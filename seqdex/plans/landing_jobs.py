@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seqdex.functions.calendar import month_starts
 from seqdex.plans import tables
-from seqdex.plans.upserts import backfill, calendar, missing_months as months_without_batch
+from seqdex.plans.upserts import backfill, missing_months as months_without_batch, month_windows as calendar_months
 from seqdex.schema import HISTORY_START, RAW_COLUMN_NAMES
 from seqdex.session import scratch_dir
 from seqdex.sources.landing import land_monthly as land_rows_monthly, read_landed
@@ -58,7 +58,7 @@ SELECT strftime(month_start, '%Y-%m') AS source_batch, month_start,
 def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar months of the delivery history with no monthly batch in ``pitch_events``."""
     landed = tables.pitch_events(spark, data_dir).select("source_batch")
-    return months_without_batch(calendar(spark, HISTORY_START, DELIVERY_AS_OF), landed)
+    return months_without_batch(calendar_months(spark, HISTORY_START, DELIVERY_AS_OF), landed)
 
 
 MISSING_MONTHS_SQL = f"""

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from seqdex.functions.text import label_outcome, label_pitch_type
-from seqdex.operators import increments, search
+from seqdex.operators import conform, increments, search
 from seqdex.plans import tables
 from seqdex.plans.reference_sql import (
-    display_rows_sql, index_cte, pitch_rows_cte, py_token_sql, sequence_text_sql, title_case_sql,
+    display_rows_sql, index_cte, pitch_rows_cte, sequence_text_sql, title_case_sql,
 )
 from seqdex.schema import CODED_PITCH_LABELS, HISTORY_START, OUTCOMES, PITCH_CODES, PLAIN_PITCH_LABELS
 
@@ -170,7 +168,7 @@ FROM idx i LEFT JOIN players p ON p.key_mlbam = i.pitcher LEFT JOIN players b ON
 
 def with_full_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered player's full name."""
-    return search.player_names(tables.players(spark, data_dir)).select("key_mlbam", "full_name")
+    return search.with_full_name(tables.players(spark, data_dir)).select("key_mlbam", "full_name")
 
 
 WITH_FULL_NAME_SQL = """
@@ -242,8 +240,8 @@ WITH {index_cte()}, {pitch_rows_cte('idx')}
 def label_pitch_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display label of every raw pitch's type code."""
     pe = tables.pitch_events(spark, data_dir)
-    return pe.select("source_batch", "game_pk", "at_bat_number", "pitch_number", "pitch_type",
-                     label_pitch_type(F.col("pitch_type")).alias("pitch_type_label"))
+    return conform.label_pitch_types(pe).select("source_batch", "game_pk", "at_bat_number", "pitch_number",
+                                                "pitch_type", "pitch_type_label")
 
 
 _LABEL_CASES = " ".join(
@@ -260,8 +258,8 @@ FROM pitch_events
 def label_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display label of every raw pitch's outcome."""
     pe = tables.pitch_events(spark, data_dir)
-    return pe.select("source_batch", "game_pk", "at_bat_number", "pitch_number", "description",
-                     label_outcome(F.col("description")).alias("description_label"))
+    return conform.label_outcomes(pe).select("source_batch", "game_pk", "at_bat_number", "pitch_number",
+                                             "description", "description_label")
 
 
 LABEL_OUTCOMES_SQL = f"""

@@ -81,7 +81,7 @@ def append_since(spark: SparkSession, landing_dir: str, index_dir: str, mark=Non
     return upsert_into(spark, index_dir, atbats.build_season_index(rows))
 
 
-def calendar(spark: SparkSession, start, end) -> DataFrame:
+def month_windows(spark: SparkSession, start, end) -> DataFrame:
     """Months from ``start``'s month to ``end``'s: ``source_batch``, ``month_start``, ``next_month_start``."""
     months = spark.range(1).select(F.explode(month_starts(F.lit(start).cast("date"),
                                                           F.lit(end).cast("date"))).alias("month_start"))
@@ -111,7 +111,7 @@ def backfill(spark: SparkSession, feed: DataFrame, landing_dir: str, start, as_o
     """
     if landed is None:
         landed = landed_batches(spark, landing_dir)
-    land_months(feed, missing_months(calendar(spark, start, as_of), landed), landing_dir)
+    land_months(feed, missing_months(month_windows(spark, start, as_of), landed), landing_dir)
 
 
 def refresh(spark: SparkSession, feed: DataFrame, landing_dir: str, index_dir: str, as_of) -> DataFrame | None:
@@ -126,5 +126,5 @@ def refresh(spark: SparkSession, feed: DataFrame, landing_dir: str, index_dir: s
     mark = increments.latest_date(stored).first()[0]
     if mark is None:
         return None
-    land_months(feed, calendar(spark, mark, as_of), landing_dir)
+    land_months(feed, month_windows(spark, mark, as_of), landing_dir)
     return append_since(spark, landing_dir, index_dir, mark)

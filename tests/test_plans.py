@@ -5,7 +5,7 @@ import io
 import os
 import re
 
-from seqdex.operators import atbats, search
+from seqdex.operators import search
 from seqdex.plans import tables
 from seqdex.sources.seasons import scan_seasons, write_seasons
 

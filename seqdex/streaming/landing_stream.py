@@ -15,14 +15,19 @@ from seqdex.operators import atbats
 from seqdex.plans.upserts import upsert_into
 from seqdex.schema import BATCH_COLUMN, RAW_SCHEMA
 from seqdex.sources.landing import monthly_rows
+from seqdex.sources.pitch_files import row_order_column
 
 
 def read_inbox(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The inbox as a stream of immutable Parquet files in delivery layout."""
+    """The inbox as a stream of immutable Parquet files in delivery layout.
+
+    Each row carries its position in its file, so a fold of a micro-batch
+    orders repeated pitch numbers exactly as a batch build does.
+    """
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(inbox)
+    return reader.parquet(inbox).select("*", row_order_column())
 
 
 def start_landing_stream(spark: SparkSession, inbox: str, folder: str, checkpoint: str,

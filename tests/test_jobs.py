@@ -90,3 +90,5 @@ def test_refresh_stream_upserts_each_batch(spark, sf001, scratch):
     assert stored.groupBy("game_year", "game_pk", "at_bat_number").count().where("count > 1").count() == 0
     incoming = tables.incoming_index(spark, sf001)
     assert incoming.join(stored, ["game_year", "game_pk", "at_bat_number"], "left_anti").count() == 0
+    both = incoming.alias("i").join(stored.alias("s"), ["game_year", "game_pk", "at_bat_number"])
+    assert both.where(F.col("i.pitch_sequence_hash") != F.col("s.pitch_sequence_hash")).count() == 0

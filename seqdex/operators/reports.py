@@ -66,19 +66,46 @@ def approx_distinct_sequences(index: DataFrame, lg_k: int = HLL_LG_K) -> DataFra
                     F.col("distinct_sequences").cast("bigint")))
 
 
+def _local_heavy_hitters(share: float):
+    """Per task: the (season, fingerprint) pairs holding at least ``share`` of the
+    task's own rows of that season.  Built as a closure so it ships by value."""
+    def candidates(batches):
+        import pandas as pd
+
+        counts = None
+        for frame in batches:
+            c = frame.groupby(["game_year", "pitch_sequence_hash"], dropna=False).size()
+            counts = c if counts is None else counts.add(c, fill_value=0)
+        if counts is None or counts.empty:
+            return
+        totals = counts.groupby(level=0).transform("sum")
+        keep = counts[counts >= share * totals].reset_index()
+        yield pd.DataFrame({"game_year": keep["game_year"].astype("int32"),
+                            "pitch_sequence_hash": keep["pitch_sequence_hash"]})
+
+    return candidates
+
+
 def heavy_sequences(index: DataFrame, share: float = 0.01) -> DataFrame:
     """Sequences holding at least ``share`` of their season's at-bats, with their counts.
 
-    Counts are combined map-side per (season, fingerprint); the season totals
-    come from the same counts, so the index is read once.
+    A sequence at ``share`` of a season holds at least ``share`` of that
+    season's rows in at least one task (otherwise its total would fall
+    short), so each task lists only its local heavy hitters, at most
+    ``1 / share`` per season.  Only those candidates are shuffled; they are
+    then counted exactly with a broadcast semi-join, so the reported counts
+    carry no error and nothing below the threshold is reported.
     """
-    counts = index.groupBy("game_year", "pitch_sequence_hash").agg(F.count(F.lit(1)).alias("c"))
-    totals = counts.groupBy("game_year").agg(F.sum("c").alias("n"))
-    small, _ = maybe_broadcast(totals)
-    return (counts.join(small, "game_year")
+    pairs = index.select(F.col("game_year").cast("int").alias("game_year"), "pitch_sequence_hash")
+    cands = pairs.mapInPandas(_local_heavy_hitters(share),
+                              "game_year int, pitch_sequence_hash string").distinct()
+    wanted, _ = maybe_broadcast(cands)
+    counts = (pairs.join(wanted, ["game_year", "pitch_sequence_hash"], "left_semi")
+              .groupBy("game_year", "pitch_sequence_hash").agg(F.count(F.lit(1)).alias("c")))
+    totals, _ = maybe_broadcast(pairs.groupBy("game_year").agg(F.count(F.lit(1)).alias("n")))
+    return (counts.join(totals, "game_year")
             .where(F.col("c") >= F.lit(share) * F.col("n"))
-            .select(F.col("game_year").cast("int"), "pitch_sequence_hash",
-                    F.col("c").cast("bigint").alias("approx_at_bats")))
+            .select("game_year", "pitch_sequence_hash", F.col("c").cast("bigint").alias("approx_at_bats")))
 
 
 def _token_lists_listed(seq):

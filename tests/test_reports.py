@@ -76,3 +76,13 @@ def test_season_counts_total(spark, sf001, index_rows):
     got = {r.game_year: r.at_bats for r in reports.season_counts(tables.events_index(spark, sf001)).collect()}
     assert got[None] == len(index_rows)
     assert sum(v for k, v in got.items() if k is not None) == len(index_rows)
+
+
+def test_heavy_sequences_across_many_tasks(spark, sf001, index_rows):
+    counts = collections.Counter((r.game_year, r.pitch_sequence_hash) for r in index_rows)
+    totals = collections.Counter(r.game_year for r in index_rows)
+    want = {k: c for k, c in counts.items() if c >= 0.01 * totals[k[0]]}
+    spread = tables.events_index(spark, sf001).repartition(37)
+    got = {(r.game_year, r.pitch_sequence_hash): r.approx_at_bats
+           for r in reports.heavy_sequences(spread).collect()}
+    assert got == want

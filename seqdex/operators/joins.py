@@ -15,12 +15,17 @@ BROADCAST_MAX_ROWS = 1_000_000
 LOOKUP_SALTS = 32
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (default ``BROADCAST_MAX_ROWS``).
+
+    Reads at most ``max_rows + 1`` rows, so the check costs little even when
+    the answer is no.
+    """
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+def maybe_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
     """(``broadcast(df)``, True) if it passes the size check, else (``df``, False)."""
     if fits_broadcast(df, max_rows):
         return F.broadcast(df), True
@@ -28,7 +33,7 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                how: str = "left", max_rows: int = BROADCAST_MAX_ROWS,
+                how: str = "left", max_rows: int | None = None,
                 salts: int = LOOKUP_SALTS, salt_cols: list[str] | None = None) -> DataFrame:
     """Join facts to a dimension that is unique on ``dim_key``.
 

@@ -10,6 +10,7 @@ from seqdex.functions.fingerprint import literal_fingerprint, sequence_fingerpri
 from seqdex.functions.text import (
     full_name, headline, headshot_url, search_link, speed_text, title_case, zone_text,
 )
+from seqdex.operators import joins
 from seqdex.operators.joins import lookup_join, maybe_broadcast
 from seqdex.schema import HISTORY_START, MAX_PATTERN_LENGTH, OUTCOMES, PITCH_CODES
 
@@ -82,7 +83,7 @@ def batch_search(index: DataFrame, requests: DataFrame) -> DataFrame:
     cand = (index.select(*MATCH_COLUMNS, "pitch_sequence", "pitch_sequence_hash")
             .join(wanted, F.col("pitch_sequence_hash") == F.col("wanted_hash"), "left_semi")
             .withColumn("month", F.trunc("game_date", "MM"))).alias("c")
-    req_side, _ = maybe_broadcast(req, REQUEST_BROADCAST_ROWS)
+    req_side, _ = maybe_broadcast(req, min(REQUEST_BROADCAST_ROWS, joins.BROADCAST_MAX_ROWS))
     req_side = req_side.alias("r")
     joined = cand.join(
         req_side,

@@ -66,10 +66,11 @@ def approx_distinct_sequences(index: DataFrame, lg_k: int = HLL_LG_K) -> DataFra
                     F.col("distinct_sequences").cast("bigint")))
 
 
-def _local_heavy_hitters(share: float):
-    """Per task: the (season, fingerprint) pairs holding at least ``share`` of the
-    task's own rows of that season.  Built as a closure so it ships by value."""
-    def candidates(batches):
+def _local_summaries(error: float):
+    """Per task: row totals per season, and each (season, fingerprint) holding at
+    least ``error`` of the task's rows of that season with its local count.
+    Built as a closure so it ships to the Python workers by value."""
+    def summarize(batches):
         import pandas as pd
 
         counts = None
@@ -78,34 +79,41 @@ def _local_heavy_hitters(share: float):
             counts = c if counts is None else counts.add(c, fill_value=0)
         if counts is None or counts.empty:
             return
+        season_rows = counts.groupby(level=0).sum()
         totals = counts.groupby(level=0).transform("sum")
-        keep = counts[counts >= share * totals].reset_index()
-        yield pd.DataFrame({"game_year": keep["game_year"].astype("int32"),
-                            "pitch_sequence_hash": keep["pitch_sequence_hash"]})
-
-    return candidates
-
-
-def heavy_sequences(index: DataFrame, share: float = 0.01) -> DataFrame:
-    """Sequences holding at least ``share`` of their season's at-bats, with their counts.
-
-    A sequence at ``share`` of a season holds at least ``share`` of that
-    season's rows in at least one task (otherwise its total would fall
-    short), so each task lists only its local heavy hitters, at most
-    ``1 / share`` per season.  Only those candidates are shuffled; they are
-    then counted exactly with a broadcast semi-join, so the reported counts
-    carry no error and nothing below the threshold is reported.
+        kept = counts[counts >= error * totals].reset_index(name="n")
+        seasons = season_rows.reset_index(name="n")
+        seasons["pitch_sequence_hash"] = None
+        out = pd.concat([kept, seasons[["game_year", "pitch_sequence_hash", "n"]]], ignore_index=True)
+        yield pd.DataFrame({"game_year": out["game_year"].astype("int32"),
+                            "pitch_sequence_hash": out["pitch_sequence_hash"],
+                            "n": out["n"].astype("int64")})
+
+    return summarize
+
+
+def heavy_sequences(index: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Sequences holding about ``share`` of their season's at-bats, in one pass.
+
+    Each task keeps only the sequences holding at least ``error`` of its own
+    rows of a season, with their local counts, plus its season totals; at
+    most ``1 / error`` rows per season leave a task.  Summing the kept local
+    counts underestimates a sequence's count ``c`` by less than ``error * N``
+    (``N`` the season's at-bats), so reporting estimates of at least
+    ``(share - error) * N`` lists every sequence with ``c >= share * N``,
+    none with ``c < (share - error) * N``, and each estimate lies within
+    ``error * N`` below its true count.
     """
     pairs = index.select(F.col("game_year").cast("int").alias("game_year"), "pitch_sequence_hash")
-    cands = pairs.mapInPandas(_local_heavy_hitters(share),
-                              "game_year int, pitch_sequence_hash string").distinct()
-    wanted, _ = maybe_broadcast(cands)
-    counts = (pairs.join(wanted, ["game_year", "pitch_sequence_hash"], "left_semi")
-              .groupBy("game_year", "pitch_sequence_hash").agg(F.count(F.lit(1)).alias("c")))
-    totals, _ = maybe_broadcast(pairs.groupBy("game_year").agg(F.count(F.lit(1)).alias("n")))
-    return (counts.join(totals, "game_year")
-            .where(F.col("c") >= F.lit(share) * F.col("n"))
-            .select("game_year", "pitch_sequence_hash", F.col("c").cast("bigint").alias("approx_at_bats")))
+    summaries = pairs.mapInPandas(_local_summaries(error),
+                                  "game_year int, pitch_sequence_hash string, n bigint")
+    merged = summaries.groupBy("game_year", "pitch_sequence_hash").agg(F.sum("n").alias("n"))
+    totals = merged.where(F.col("pitch_sequence_hash").isNull()).select("game_year", F.col("n").alias("total"))
+    estimates = merged.where(F.col("pitch_sequence_hash").isNotNull())
+    small, _ = maybe_broadcast(totals)
+    return (estimates.join(small, "game_year")
+            .where(F.col("n") >= F.lit(share - error) * F.col("total"))
+            .select("game_year", "pitch_sequence_hash", F.col("n").cast("bigint").alias("approx_at_bats")))
 
 
 def _token_lists_listed(seq):

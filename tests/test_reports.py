@@ -32,13 +32,23 @@ def test_approx_distinct_within_bounds(spark, sf001, index_rows):
             assert abs(r.distinct_sequences - n) <= 0.05 * n
 
 
-def test_heavy_sequences_exact_threshold(spark, sf001, index_rows):
+def _check_heavy(got, index_rows):
     counts = collections.Counter((r.game_year, r.pitch_sequence_hash) for r in index_rows)
     totals = collections.Counter(r.game_year for r in index_rows)
-    want = {k: c for k, c in counts.items() if c >= 0.01 * totals[k[0]]}
+    for (year, h), c in counts.items():
+        n = totals[year]
+        if c >= 0.01 * n:
+            assert (year, h) in got
+        if (year, h) in got:
+            assert c >= 0.009 * n
+            assert 0 <= c - got[(year, h)] <= 0.001 * n
+    assert set(got) <= set(counts)
+
+
+def test_heavy_sequences_within_bounds(spark, sf001, index_rows):
     got = {(r.game_year, r.pitch_sequence_hash): r.approx_at_bats
            for r in reports.heavy_sequences(tables.events_index(spark, sf001)).collect()}
-    assert got == want
+    _check_heavy(got, index_rows)
 
 
 def test_top_sequences_keep_ties(spark):
@@ -79,10 +89,15 @@ def test_season_counts_total(spark, sf001, index_rows):
 
 
 def test_heavy_sequences_across_many_tasks(spark, sf001, index_rows):
-    counts = collections.Counter((r.game_year, r.pitch_sequence_hash) for r in index_rows)
-    totals = collections.Counter(r.game_year for r in index_rows)
-    want = {k: c for k, c in counts.items() if c >= 0.01 * totals[k[0]]}
     spread = tables.events_index(spark, sf001).repartition(37)
     got = {(r.game_year, r.pitch_sequence_hash): r.approx_at_bats
            for r in reports.heavy_sequences(spread).collect()}
-    assert got == want
+    _check_heavy(got, index_rows)
+
+
+def test_heavy_sequences_estimate_bound_is_tight(spark):
+    # Invented fingerprints: "hot" is 2% of a season spread thinly over 50 tasks.
+    rows = [(2020, "hot" if i % 50 == 0 else f"u{i}") for i in range(5000)]
+    df = spark.createDataFrame(rows, "game_year int, pitch_sequence_hash string").repartition(50)
+    got = {r.pitch_sequence_hash: r.approx_at_bats for r in reports.heavy_sequences(df).collect()}
+    assert set(got) == {"hot"} and 100 - 5 <= got["hot"] <= 100

@@ -136,3 +136,49 @@ def compare_upsert_with_rebuild(spark: SparkSession, data_dir: str) -> DataFrame
     """At-bats where the upserted index and a full rebuild disagree."""
     return increments.compare_indexes(upsert_seasons(spark, data_dir),
                                       rebuild_from_all_landed(spark, data_dir))
+
+
+# The as-of date of the delivered tables, for the refresh job.
+REFRESH_AS_OF = "2026-10-31"
+
+
+def _stored_events_index(spark: SparkSession) -> str:
+    return scratch_dir(spark, "season-index")
+
+
+def append_by_month_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly append: index ``pitch_events``, land the redeliveries, upsert the batches
+    after the index's month mark, and read the index back."""
+    from seqdex.plans.upserts import append_by_month
+    from seqdex.sources.landing import land_monthly as land_rows
+
+    index_dir, landing = _stored_events_index(spark), scratch_dir(spark, "landing")
+    write_seasons(tables.events_index(spark, data_dir), index_dir)
+    land_rows(tables.raw_columns(tables.pitch_redeliveries(spark, data_dir)), landing)
+    append_by_month(spark, landing, index_dir)
+    return read_seasons(spark, index_dir)
+
+
+def append_since_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily append: index ``pitch_events``, land the redeliveries, upsert rows dated on or
+    after the index's latest date, and read the index back."""
+    from seqdex.plans.upserts import append_since
+    from seqdex.sources.landing import land_monthly as land_rows
+
+    index_dir, landing = _stored_events_index(spark), scratch_dir(spark, "landing")
+    write_seasons(tables.events_index(spark, data_dir), index_dir)
+    land_rows(tables.raw_columns(tables.pitch_redeliveries(spark, data_dir)), landing)
+    append_since(spark, landing, index_dir)
+    return read_seasons(spark, index_dir)
+
+
+def refresh_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh: index ``pitch_events``, then land the redelivery feed from the mark's month
+    through the as-of date and append since the mark; read the index back."""
+    from seqdex.plans.upserts import refresh
+
+    index_dir, landing = _stored_events_index(spark), scratch_dir(spark, "landing")
+    write_seasons(tables.events_index(spark, data_dir), index_dir)
+    refresh(spark, tables.raw_columns(tables.pitch_redeliveries(spark, data_dir)), landing, index_dir,
+            REFRESH_AS_OF)
+    return read_seasons(spark, index_dir)

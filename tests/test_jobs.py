@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from seqdex.operators import increments
+from seqdex.operators import atbats, increments
 from seqdex.plans import tables, upserts
 from seqdex.sources.landing import land_monthly, read_landed
 from seqdex.sources.seasons import read_seasons
@@ -92,3 +92,36 @@ def test_refresh_stream_upserts_each_batch(spark, sf001, scratch):
     assert incoming.join(stored, ["game_year", "game_pk", "at_bat_number"], "left_anti").count() == 0
     both = incoming.alias("i").join(stored.alias("s"), ["game_year", "game_pk", "at_bat_number"])
     assert both.where(F.col("i.pitch_sequence_hash") != F.col("s.pitch_sequence_hash")).count() == 0
+
+
+def _check_upserted(spark, sf001, result, mark_filter):
+    """Incoming at-bats taken by the job carry their incoming fingerprint; other stored
+    at-bats keep theirs; no key repeats within a season."""
+    stored = tables.events_index(spark, sf001).select(
+        "game_year", "game_pk", "at_bat_number", F.col("pitch_sequence_hash").alias("old"))
+    got = result.select("game_year", "game_pk", "at_bat_number", F.col("pitch_sequence_hash").alias("now"))
+    assert got.groupBy("game_year", "game_pk", "at_bat_number").count().where("count > 1").count() == 0
+    incoming = atbats.build_season_index(mark_filter(tables.pitch_redeliveries(spark, sf001)))
+    inc = incoming.select("game_year", "game_pk", "at_bat_number", F.col("pitch_sequence_hash").alias("new"))
+    joined = got.join(inc, ["game_year", "game_pk", "at_bat_number"], "left").join(
+        stored, ["game_year", "game_pk", "at_bat_number"], "left")
+    assert joined.where(F.col("new").isNotNull() & (F.col("now") != F.col("new"))).count() == 0
+    assert joined.where(F.col("new").isNull() & ~F.col("now").eqNullSafe(F.col("old"))).count() == 0
+    assert got.count() == stored.unionByName(inc.withColumnRenamed("new", "old")).select(
+        "game_year", "game_pk", "at_bat_number").distinct().count()
+
+
+def test_append_jobs(spark, sf001):
+    from seqdex.plans import increment_jobs
+    from seqdex.sources.landing import monthly_rows
+
+    index = tables.events_index(spark, sf001)
+    mark = increments.latest_date(index).first()[0]
+    month = increments.latest_month(index).first()[0]
+    landed = lambda df: monthly_rows(df)
+    _check_upserted(spark, sf001, increment_jobs.append_since_index(spark, sf001),
+                    lambda df: increments.filter_since_date(landed(df), mark))
+    _check_upserted(spark, sf001, increment_jobs.append_by_month_index(spark, sf001),
+                    lambda df: increments.filter_after_month(landed(df), month))
+    _check_upserted(spark, sf001, increment_jobs.refresh_index(spark, sf001),
+                    lambda df: increments.filter_since_date(landed(df), mark))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seqdex.operators.conform import ROW_ORDER
 from seqdex.schema import BATCH_COLUMN
@@ -67,18 +68,46 @@ def _footer_reader(required: list[str]):
                         schema = pq.read_schema(handle)
                 except Exception as exc:
                     # An unreadable footer rejects this file only, not the job.
-                    out.append((path, name, None, f"unreadable: {type(exc).__name__}"))
+                    out.append((path, name, None, None, f"unreadable: {type(exc).__name__}"))
                     continue
                 missing = [c for c in required if c not in schema.names]
                 if missing:
-                    out.append((path, name, None, "missing required columns: " + ", ".join(missing)))
+                    out.append((path, name, None, None, "missing required columns: " + ", ".join(missing)))
                 else:
-                    out.append((path, name, ";".join(f"{f.name}:{f.type}" for f in schema), None))
-            yield pd.DataFrame(out, columns=["path", "file_name", "signature", "reason"])
+                    signature = ";".join(f"{f.name}:{f.type}" for f in schema)
+                    out.append((path, name, signature, schema.serialize().to_pybytes(), None))
+            yield pd.DataFrame(out, columns=["path", "file_name", "signature", "arrow_schema", "reason"])
 
     return read_footers
 
 
+def _read_schema(serialized: bytes) -> T.StructType:
+    """The Spark schema to read the kept columns of a file group with.
+
+    Timestamps without a zone read as ``timestamp_ntz``; nanosecond
+    timestamps, which Spark cannot read as timestamps, read as their raw
+    longs and are turned into dates when conformed.
+    """
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import from_arrow_type
+
+    from seqdex.schema import INDEX_COLUMN_NAMES
+
+    arrow = pa.ipc.read_schema(pa.py_buffer(serialized))
+    fields = []
+    for f in arrow:
+        if f.name not in INDEX_COLUMN_NAMES:
+            continue
+        if pa.types.is_timestamp(f.type) and f.type.unit == "ns":
+            dtype = T.LongType()
+        elif pa.types.is_timestamp(f.type):
+            dtype = T.TimestampType() if f.type.tz else T.TimestampNTZType()
+        else:
+            dtype = from_arrow_type(f.type)
+        fields.append(T.StructField(f.name, dtype, True))
+    return T.StructType(fields)
+
+
 def scan_pitch_files_tolerant(spark: SparkSession, folder: str,
                               required: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Read a folder of monthly files whose schemas may differ.
@@ -95,19 +124,22 @@ def scan_pitch_files_tolerant(spark: SparkSession, folder: str,
 
     required = list(required or REQUIRED_COLUMNS)
     listing = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.parquet").select("path")
-    footers = listing.mapInPandas(_footer_reader(required),
-                                  "path string, file_name string, signature string, reason string")
+    footers = listing.mapInPandas(
+        _footer_reader(required),
+        "path string, file_name string, signature string, arrow_schema binary, reason string")
     files = footers.collect()
     rejected = spark.createDataFrame(
         [(r.file_name, r.path, r.reason) for r in files if r.reason is not None],
         "file_name string, path string, reason string")
     groups: dict[str, list[str]] = {}
+    schemas: dict[str, bytes] = {}
     for r in files:
         if r.reason is None:
             groups.setdefault(r.signature, []).append(r.path)
+            schemas[r.signature] = bytes(r.arrow_schema)
     parts = []
-    for paths in groups.values():
-        df = spark.read.parquet(*paths)
+    for signature, paths in groups.items():
+        df = spark.read.schema(_read_schema(schemas[signature])).parquet(*paths)
         df = df.select(batch_from_file_name(), *[F.col(c) for c in df.columns], row_order_column())
         parts.append(conform_columns(df, keep_row_order=True))
     if not parts:

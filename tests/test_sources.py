@@ -40,21 +40,27 @@ def test_scan_folder_ignores_other_files(spark, sf0001, scratch):
     assert got == sorted((norm(r) for r in want.collect()), key=repr)
 
 
-def test_tolerant_scan_rejects_and_widens(spark, sf0001, scratch):
+def test_tolerant_scan_rejects_and_widens(spark, sf001, scratch):
     folder = os.path.join(scratch, "mixed")
 
     def change(batch, part):
         if batch == dropped:
             return part.drop(["batter"])
+        if batch == as_nanos:
+            i = part.schema.get_field_index("game_date")
+            return part.set_column(i, "game_date", pc.cast(part.column("game_date"), pa.timestamp("ns")))
+        if batch == as_text:
+            i = part.schema.get_field_index("game_date")
+            return part.set_column(i, "game_date", pc.strftime(part.column("game_date"), "%Y-%m-%d"))
         if batch in as_int:
             z = part.column("zone")
             z = pc.if_else(pc.is_nan(z), pa.scalar(None, pa.float64()), z)
             return part.set_column(part.schema.get_field_index("zone"), "zone", pc.cast(z, pa.int64()))
         return part
 
-    names = sorted(set(pq.read_table(os.path.join(sf0001, "pitch_events.parquet")).column("source_batch").to_pylist()))
-    dropped, as_int = names[1], set(names[2:4])
-    _split_by_batch(sf0001, folder, change)
+    names = sorted(set(pq.read_table(os.path.join(sf001, "pitch_events.parquet")).column("source_batch").to_pylist()))
+    dropped, as_int, as_nanos, as_text = names[1], set(names[2:4]), names[4], names[5]
+    _split_by_batch(sf001, folder, change)
     # Random bytes under a Parquet name, made up for the test.
     with open(os.path.join(folder, "junk.parquet"), "wb") as fh:
         fh.write(random.Random(3).randbytes(2048))
@@ -62,7 +68,7 @@ def test_tolerant_scan_rejects_and_widens(spark, sf0001, scratch):
     rej = {r.file_name: r.reason for r in rejected.collect()}
     assert set(rej) == {"junk.parquet", f"{dropped}.parquet"}
     assert "batter" in rej[f"{dropped}.parquet"]
-    raw = spark.read.parquet(os.path.join(sf0001, "pitch_events.parquet")).where(F.col("source_batch") != dropped)
+    raw = spark.read.parquet(os.path.join(sf001, "pitch_events.parquet")).where(F.col("source_batch") != dropped)
     want = sorted((norm(r) for r in conform_columns(raw).collect()), key=repr)
     got = sorted((norm(r) for r in pitches.drop(ROW_ORDER).collect()), key=repr)
     assert got == want

@@ -12,13 +12,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "seqdex", extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume (UTC dates, AQE, dynamic overwrite)."""
+    """A session with the settings the jobs assume (UTC dates, AQE with skew handling)."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Written per season and range-partitioned on the fingerprint, so each file
-# covers a narrow band of fingerprints and Parquet min/max statistics (and
-# the bloom filter) let a lookup by fingerprint skip most files.
+# Each file holds one season's rows of one task, sorted by fingerprint, with a
+# bloom filter on the fingerprint: a lookup by fingerprint skips nearly every
+# row group of every file from the footer alone.
 WRITE_OPTIONS = {
     "partitionOverwriteMode": "dynamic",
     "parquet.bloom.filter.enabled#pitch_sequence_hash": "true",
@@ -15,9 +15,16 @@ WRITE_OPTIONS = {
 
 
 def write_seasons(index: DataFrame, folder: str) -> None:
-    """Replace the seasons present in ``index``; other seasons keep their files."""
-    (index.repartitionByRange("game_year", "pitch_sequence_hash")
-     .sortWithinPartitions("pitch_sequence_hash")
+    """Replace the seasons present in ``index``; other seasons keep their files.
+
+    Rows are written from the partitions they already sit in (the fold's
+    at-bat-key partitioning, or the scan of the seasons being merged), only
+    sorted within each task.  Range-partitioning on the fingerprint would add
+    a shuffle and a sampling pass, and could not split a fingerprint that
+    holds a large share of a season; hash partitions on the at-bat key never
+    concentrate one.
+    """
+    (index.sortWithinPartitions("game_year", "pitch_sequence_hash")
      .write.mode("overwrite").options(**WRITE_OPTIONS)
      .partitionBy("game_year").parquet(folder))
 

@@ -49,3 +49,17 @@ def test_change_report_shuffled(spark, sf001, monkeypatch):
     a, b = _both(lambda: increments.upsert_change_report(tables.events_index(spark, sf001),
                                                          tables.incoming_index(spark, sf001)), monkeypatch)
     assert a == b and len(a) > 0
+
+
+def test_salted_lookup_with_a_hot_key(spark, monkeypatch):
+    # Invented facts: key 1 holds a third of the rows, keys 2..400 the rest, key 999 is unknown.
+    facts = spark.createDataFrame([(i, 1 if i % 3 == 0 else (999 if i % 97 == 0 else 2 + i % 399))
+                                   for i in range(3000)], "id long, k long")
+    dim = spark.createDataFrame([(k, f"name{k}") for k in range(1, 401)], "key long, name string")
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    got = sorted(tuple(r) for r in joins.lookup_join(facts, dim, "k", "key", salt_cols=["id"])
+                 .select("id", "k", "name").collect())
+    want = sorted((i, k, None if k == 999 else f"name{k}")
+                  for i, k in (tuple(r) for r in facts.collect()))
+    assert got == want
+    assert {r.k for r in joins.hot_keys(facts, "k", 0.2).collect()} == {1}

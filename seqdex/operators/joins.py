@@ -37,39 +37,50 @@ def maybe_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataFra
 HOT_KEY_SHARE = 0.001
 
 
-def hot_keys(facts: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of the rows (counts combined map-side)."""
-    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+def hot_keys(facts: DataFrame, keys: str | list[str], share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Key values holding at least ``share`` of the rows (counts combined map-side)."""
+    cols = [keys] if isinstance(keys, str) else list(keys)
+    keyed = facts
+    for c in cols:
+        keyed = keyed.where(F.col(c).isNotNull())
+    counts = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
-    return counts.where(F.col("_n") >= F.lit(share * total)).select(key)
+    return counts.where(F.col("_n") >= F.lit(share * total)).select(*cols)
+
+
+def skew_safe_join(facts: DataFrame, other: DataFrame, on: list[str], how: str = "inner",
+                   max_rows: int | None = None, salts: int = LOOKUP_SALTS,
+                   salt_cols: list[str] | None = None) -> DataFrame:
+    """Equi-join on the columns ``on`` (same names on both sides), safe against hot keys.
+
+    ``other`` is broadcast when it passes the size check.  Otherwise the key
+    values holding a large share of ``facts`` are found first (at most
+    ``1 / HOT_KEY_SHARE`` of them, so that list is broadcast); fact rows of a
+    hot key get a salt from a hash of their own values, the matching rows of
+    ``other`` are repeated once per salt, and the join runs on the keys plus
+    the salt.  A key with a third of all rows is spread over ``salts`` tasks
+    while every other key joins unsalted.  The salt is a hash, not a random
+    number, so a retried task sees the same rows; ``salt_cols`` names the
+    columns it hashes (default: all of them).  ``how`` is ``inner`` or ``left``.
+    """
+    small, ok = maybe_broadcast(other, max_rows)
+    if ok:
+        return facts.join(small, on, how)
+    hot = F.broadcast(hot_keys(facts, on).withColumn("_hot", F.lit(True)))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_cols or facts.columns)]), F.lit(salts)).cast("int")
+    salted_facts = (facts.join(hot, on, "left")
+                    .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0))).drop("_hot"))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_other = other.join(hot, on, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return salted_facts.join(salted_other, [*on, "_salt"], how).drop("_salt")
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                 how: str = "left", max_rows: int | None = None,
                 salts: int = LOOKUP_SALTS, salt_cols: list[str] | None = None) -> DataFrame:
-    """Join facts to a dimension that is unique on ``dim_key``.
-
-    The dimension is broadcast when small.  Otherwise the keys holding a
-    large share of the facts are found first (at most ``1 / HOT_KEY_SHARE``
-    of them); fact rows of a hot key get a salt from a hash of their own
-    values, the matching dimension rows are repeated once per salt, and the
-    join runs on (key, salt).  A key with a third of all rows is spread over
-    ``salts`` tasks while every other key joins unsalted.  The salt is a
-    hash, not a random number, so a retried task sees the same rows;
-    ``salt_cols`` names the columns it hashes (default: all of them).
+    """Join facts to a dimension that is unique on ``dim_key``; see :func:`skew_safe_join`.
+
+    The dimension's key column is dropped from the result.
     """
-    small, ok = maybe_broadcast(dim, max_rows)
-    if ok:
-        return facts.join(small, facts[fact_key] == small[dim_key], how).drop(small[dim_key])
-    hot = F.broadcast(hot_keys(facts, fact_key).withColumnRenamed(fact_key, "_hot_key")
-                      .withColumn("_hot", F.lit(True)))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_cols or facts.columns)]), F.lit(salts)).cast("int")
-    salted_facts = (facts.join(hot, facts[fact_key] == hot["_hot_key"], "left")
-                    .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)))
-                    .drop("_hot_key", "_hot"))
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_dim = (dim.join(hot, dim[dim_key] == hot["_hot_key"], "left")
-                  .withColumn("_salt", F.explode(copies)).drop("_hot_key", "_hot"))
-    cond = (salted_facts[fact_key] == salted_dim[dim_key]) & (salted_facts["_salt"] == salted_dim["_salt"])
-    return (salted_facts.join(salted_dim, cond, how)
-            .drop(salted_dim[dim_key]).drop(salted_dim["_salt"]).drop(salted_facts["_salt"]))
+    renamed = dim.withColumnRenamed(dim_key, fact_key) if dim_key != fact_key else dim
+    return skew_safe_join(facts, renamed, [fact_key], how, max_rows, salts, salt_cols)

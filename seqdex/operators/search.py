@@ -11,7 +11,7 @@ from seqdex.functions.text import (
     full_name, headline, headshot_url, search_link, speed_text, title_case, zone_text,
 )
 from seqdex.operators import joins
-from seqdex.operators.joins import lookup_join, maybe_broadcast
+from seqdex.operators.joins import lookup_join, maybe_broadcast, skew_safe_join
 from seqdex.schema import HISTORY_START, MAX_PATTERN_LENGTH, OUTCOMES, PITCH_CODES
 
 MATCH_COLUMNS = ["game_pk", "at_bat_number", "game_date", "pitcher", "batter"]
@@ -77,23 +77,19 @@ def batch_search(index: DataFrame, requests: DataFrame) -> DataFrame:
     broadcast semi-join, so the index itself is never shuffled.
     """
     valid = valid_requests(requests)
-    req = valid.select("search_id", "pattern", "pattern_hash", "start_date", "end_date",
+    req = valid.select("search_id", "pattern", F.col("pattern_hash").alias("pitch_sequence_hash"),
+                       "start_date", "end_date",
                        F.explode(month_starts(F.col("start_date"), F.col("end_date"))).alias("month"))
-    wanted, _ = maybe_broadcast(valid.select(F.col("pattern_hash").alias("wanted_hash")).distinct())
+    wanted, _ = maybe_broadcast(valid.select(F.col("pattern_hash").alias("pitch_sequence_hash")).distinct())
     cand = (index.select(*MATCH_COLUMNS, "pitch_sequence", "pitch_sequence_hash")
-            .join(wanted, F.col("pitch_sequence_hash") == F.col("wanted_hash"), "left_semi")
-            .withColumn("month", F.trunc("game_date", "MM"))).alias("c")
-    req_side, _ = maybe_broadcast(req, min(REQUEST_BROADCAST_ROWS, joins.BROADCAST_MAX_ROWS))
-    req_side = req_side.alias("r")
-    joined = cand.join(
-        req_side,
-        (F.col("c.pitch_sequence_hash") == F.col("r.pattern_hash")) & (F.col("c.month") == F.col("r.month")),
-        "inner")
-    hits = joined.where(
-        (F.col("c.game_date") >= F.col("r.start_date")) & (F.col("c.game_date") <= F.col("r.end_date"))
-        & (F.col("c.pitch_sequence") == F.col("r.pattern")))
-    return hits.select(F.col("r.search_id").cast("bigint").alias("search_id"),
-                       *[F.col(f"c.{c}") for c in MATCH_COLUMNS])
+            .join(wanted, "pitch_sequence_hash", "left_semi")
+            .withColumn("month", F.trunc("game_date", "MM")))
+    joined = skew_safe_join(cand, req, ["pitch_sequence_hash", "month"], "inner",
+                            max_rows=min(REQUEST_BROADCAST_ROWS, joins.BROADCAST_MAX_ROWS),
+                            salt_cols=["game_pk", "at_bat_number"])
+    hits = joined.where((F.col("game_date") >= F.col("start_date")) & (F.col("game_date") <= F.col("end_date"))
+                        & (F.col("pitch_sequence") == F.col("pattern")))
+    return hits.select(F.col("search_id").cast("bigint").alias("search_id"), *MATCH_COLUMNS)
 
 
 def search_match_counts(requests: DataFrame, matches: DataFrame) -> DataFrame:

@@ -83,4 +83,5 @@ def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     The dimension's key column is dropped from the result.
     """
     renamed = dim.withColumnRenamed(dim_key, fact_key) if dim_key != fact_key else dim
-    return skew_safe_join(facts, renamed, [fact_key], how, max_rows, salts, salt_cols)
+    joined = skew_safe_join(facts, renamed, [fact_key], how, max_rows, salts, salt_cols)
+    return joined.select(*facts.columns, *[c for c in renamed.columns if c != fact_key])

@@ -106,6 +106,57 @@ def upsert_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_seasons(spark, folder)
 
 
+_INDEX_SELECT = ("game_date, game_pk, at_bat_number, batter, pitcher, inning, pitch_sequence, "
+                 "pitch_sequence_hash, pitch_level_data, game_year")
+
+_UPSERTED_SQL = f"""
+upserted AS (
+    SELECT {_INDEX_SELECT} FROM idx o
+    WHERE NOT EXISTS (SELECT 1 FROM new_idx n WHERE n.game_year = o.game_year
+                      AND n.game_pk = o.game_pk AND n.at_bat_number = o.at_bat_number)
+    UNION ALL
+    SELECT {_INDEX_SELECT} FROM new_idx
+)"""
+
+UPSERT_SEASONS_SQL = f"""
+WITH {index_cte('pitch_events')},
+{index_cte('pitch_redeliveries', prefix='new_')},
+{_UPSERTED_SQL}
+SELECT * FROM upserted
+"""
+
+_ALL_DELIVERIES_SQL = f"""
+all_deliveries AS (
+    SELECT *, {tables.EVENTS_DELIVERY} AS delivery FROM pitch_events
+    UNION ALL
+    SELECT *, {tables.REDELIVERY} AS delivery FROM pitch_redeliveries
+)"""
+
+REBUILD_FROM_ALL_LANDED_SQL = f"""
+WITH {_ALL_DELIVERIES_SQL},
+{index_cte('all_deliveries', prefix='all_', batch='source_batch, delivery')}
+SELECT {_INDEX_SELECT} FROM all_idx
+"""
+
+COMPARE_UPSERT_WITH_REBUILD_SQL = f"""
+WITH {index_cte('pitch_events')},
+{index_cte('pitch_redeliveries', prefix='new_')},
+{_UPSERTED_SQL},
+{_ALL_DELIVERIES_SQL},
+{index_cte('all_deliveries', prefix='all_', batch='source_batch, delivery')},
+sides AS (
+    SELECT coalesce(u.game_year, r.game_year) AS game_year, coalesce(u.game_pk, r.game_pk) AS game_pk,
+           coalesce(u.at_bat_number, r.at_bat_number) AS at_bat_number,
+           CASE WHEN r.game_pk IS NULL THEN 'upsert_only' WHEN u.game_pk IS NULL THEN 'rebuild_only'
+                WHEN u.pitch_sequence_hash IS DISTINCT FROM r.pitch_sequence_hash THEN 'different' END AS side,
+           u.pitch_sequence_hash AS hash_upsert, r.pitch_sequence_hash AS hash_rebuild
+    FROM upserted u FULL OUTER JOIN all_idx r
+      ON u.game_year = r.game_year AND u.game_pk = r.game_pk AND u.at_bat_number = r.at_bat_number
+)
+SELECT * FROM sides WHERE side IS NOT NULL
+"""
+
+
 def rebuild_from_all_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full build over both deliveries; a later delivery of the same batch wins a tie."""
     pe = tables.pitch_events(spark, data_dir).withColumn("delivery", F.lit(tables.EVENTS_DELIVERY))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seqdex.operators import atbats, conform, reports
 from seqdex.plans import tables
-from seqdex.plans.reference_sql import at_bats_cte, index_cte
+from seqdex.plans.reference_sql import at_bats_cte, conformed_sql_column, index_cte
 from seqdex.schema import INDEX_COLUMNS, MAX_PATTERN_LENGTH, OUTCOMES, PITCH_CODES
 from seqdex.schema import BATCH_COLUMN, INDEX_COLUMN_NAMES, RAW_COLUMN_NAMES
 from seqdex.session import scratch_dir
@@ -19,18 +19,8 @@ def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.conform_columns(tables.pitch_events(spark, data_dir))
 
 
-def _conformed_sql_column(name, dtype) -> str:
-    if name == "game_date":
-        return "CAST(game_date AS DATE) AS game_date"
-    if name == "zone":
-        return "TRY_CAST(trunc(zone) AS INTEGER) AS zone"
-    if dtype.simpleString() == "int":
-        return f"CAST({name} AS INTEGER) AS {name}"
-    return name
-
-
 CONFORM_COLUMNS_SQL = f"""
-SELECT source_batch, {', '.join(_conformed_sql_column(n, t) for n, t in INDEX_COLUMNS)}
+SELECT source_batch, {', '.join(conformed_sql_column(n, t) + ' AS ' + n for n, t in INDEX_COLUMNS)}
 FROM pitch_events
 """
 
@@ -105,11 +95,28 @@ SELECT source_batch, game_pk, at_bat_number, pitch_sequence_text, pitch_sequence
 """
 
 
+INDEX_AT_BATS_SQL = f"""
+WITH {at_bats_cte('pitch_events')}
+SELECT source_batch, game_date, game_pk, at_bat_number, batter, pitcher, inning,
+       pitch_sequence, pitch_sequence_hash, pitch_level_data
+FROM at_bats
+"""
+
+
 def build_season_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season index of ``pitch_events``: newest copy of each at-bat, dated ones only."""
     return tables.events_index(spark, data_dir)
 
 
+_INDEX_SELECT = ("game_date, game_pk, at_bat_number, batter, pitcher, inning, pitch_sequence, "
+                 "pitch_sequence_hash, pitch_level_data, game_year")
+
+BUILD_SEASON_INDEX_SQL = f"""
+WITH {index_cte()}
+SELECT {_INDEX_SELECT} FROM idx
+"""
+
+
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of both deliveries, matched by column name, duplicates kept."""
     pe = tables.raw_columns(tables.pitch_events(spark, data_dir))

@@ -6,6 +6,24 @@ independent, row-at-a-time statements of each job's result in tests.
 
 from __future__ import annotations
 
+from seqdex.schema import INDEX_COLUMNS
+
+
+def conformed_sql_column(name: str, dtype) -> str:
+    """One index column from a raw row, cast as the fold casts it."""
+    if name == "game_date":
+        return "CAST(game_date AS DATE)"
+    if name == "zone":
+        return "TRY_CAST(trunc(zone) AS INTEGER)"
+    if dtype.simpleString() == "int":
+        return f"CAST({name} AS INTEGER)"
+    return name
+
+
+def pitch_record_sql() -> str:
+    """The 34-field pitch record of a raw row, as a DuckDB struct."""
+    return "{" + ", ".join(f"'{n}': {conformed_sql_column(n, t)}" for n, t in INDEX_COLUMNS) + "}"
+
 
 def py_token_sql(col: str) -> str:
     """Python's printing of a token (quotes and backslashes handled), ``None`` for null."""
@@ -38,6 +56,7 @@ def at_bats_cte(table: str, batch: str = "source_batch", prefix: str = "") -> st
            CAST(max(inning) FILTER (WHERE pos = 1) AS INTEGER) AS inning,
            CAST(count(*) AS INTEGER) AS n_pitches,
            list({{'pitch_type': pitch_type, 'description': description}} ORDER BY pos) AS pitch_sequence,
+           list({pitch_record_sql()} ORDER BY pos) AS pitch_level_data,
            '(' || string_agg('(' || {py_token_sql('pitch_type')} || ', ' || {py_token_sql('description')} || ')',
                              ', ' ORDER BY pos)
                || CASE WHEN count(*) = 1 THEN ',' ELSE '' END || ')' AS pitch_sequence_text
@@ -48,12 +67,17 @@ def at_bats_cte(table: str, batch: str = "source_batch", prefix: str = "") -> st
 )"""
 
 
-def index_cte(table: str = "pitch_events", prefix: str = "") -> str:
-    """CTEs ending in ``{prefix}idx``: the season index a full build makes from ``table``."""
+def index_cte(table: str = "pitch_events", prefix: str = "", batch: str = "source_batch") -> str:
+    """CTEs ending in ``{prefix}idx``: the season index a full build makes from ``table``.
+
+    ``batch`` lists the batch columns, most significant first; the copy from
+    the greatest batch wins.
+    """
     p = prefix
-    return at_bats_cte(table, prefix=p) + f""",
+    order = ", ".join(f"{c.strip()} DESC" for c in batch.split(","))
+    return at_bats_cte(table, batch=batch, prefix=p) + f""",
 {p}ranked_copies AS (
-    SELECT *, row_number() OVER (PARTITION BY game_pk, at_bat_number ORDER BY source_batch DESC) AS copy_rank
+    SELECT *, row_number() OVER (PARTITION BY game_pk, at_bat_number ORDER BY {order}) AS copy_rank
     FROM {p}at_bats
 ),
 {p}idx AS (

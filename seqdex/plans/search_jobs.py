@@ -135,6 +135,26 @@ def search_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.enrich_matches(search_matches(spark, data_dir), tables.players(spark, data_dir))
 
 
+SEARCH_SEQUENCE_SQL = f"""
+WITH {index_cte()}, {_DEFAULT_MATCHES_SQL},
+names AS (SELECT key_mlbam, name_first || ' ' || name_last AS n,
+                 {title_case_sql("name_first || ' ' || name_last")} AS t FROM players)
+SELECT m.game_date, m.game_pk, m.at_bat_number, m.batter, m.pitcher, m.inning, m.pitch_sequence,
+       m.pitch_sequence_hash, m.pitch_level_data, m.game_year,
+       p.n AS pitcher_name, b.n AS batter_name,
+       'https://securea.mlb.com/mlb/images/players/head_shot/' || CAST(m.pitcher AS VARCHAR) || '.jpg' AS pitcher_img,
+       'https://securea.mlb.com/mlb/images/players/head_shot/' || CAST(m.batter AS VARCHAR) || '.jpg' AS batter_img,
+       'https://baseballsavant.mlb.com/statcast_search?player_type=pitcher&game_date_gt=' || strftime(m.game_date, '%Y-%m-%d')
+       || '&game_date_lt=' || strftime(m.game_date, '%Y-%m-%d')
+       || '&pitchers_lookup%5B%5D=' || CAST(m.pitcher AS VARCHAR)
+       || '&batters_lookup%5B%5D=' || CAST(m.batter AS VARCHAR)
+       || '&hfInn=' || CAST(m.inning AS VARCHAR) || '%7C&hfSea=' || CAST(year(m.game_date) AS VARCHAR) || '%7C'
+       AS statcast_url,
+       p.t || ' vs ' || b.t || ' — ' || strftime(m.game_date, '%B %d, %Y') AS headline
+FROM matches m LEFT JOIN names p ON p.key_mlbam = m.pitcher LEFT JOIN names b ON b.key_mlbam = m.batter
+"""
+
+
 def distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct pitcher and batter ids of the single search's matches."""
     return search.distinct_players(search_matches(spark, data_dir))

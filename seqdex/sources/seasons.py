@@ -24,14 +24,23 @@ def write_seasons(index: DataFrame, folder: str) -> None:
     holds a large share of a season; hash partitions on the at-bat key never
     concentrate one.
     """
-    (index.sortWithinPartitions("game_year", "pitch_sequence_hash")
+    (_in_index_order(index).sortWithinPartitions("game_year", "pitch_sequence_hash")
      .write.mode("overwrite").options(**WRITE_OPTIONS)
      .partitionBy("game_year").parquet(folder))
 
 
+def _in_index_order(index: DataFrame) -> DataFrame:
+    """Index columns in their standard order, any extra columns after them."""
+    from seqdex.operators.atbats import INDEX_OUTPUT
+
+    if not set(INDEX_OUTPUT) <= set(index.columns):
+        return index
+    return index.select(*INDEX_OUTPUT, *[c for c in index.columns if c not in INDEX_OUTPUT])
+
+
 def read_seasons(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole stored index."""
-    return spark.read.parquet(folder)
+    """The whole stored index, columns in index order."""
+    return _in_index_order(spark.read.parquet(folder))
 
 
 def scan_seasons(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:

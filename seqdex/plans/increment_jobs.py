@@ -233,3 +233,34 @@ def refresh_index(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh(spark, tables.raw_columns(tables.pitch_redeliveries(spark, data_dir)), landing, index_dir,
             REFRESH_AS_OF)
     return read_seasons(spark, index_dir)
+
+
+_LANDED_REDELIVERIES_SQL = f"""
+landed AS (
+    SELECT strftime(game_date, '%Y-%m') AS source_batch, {', '.join(RAW_COLUMN_NAMES[1:])}
+    FROM pitch_redeliveries WHERE game_date IS NOT NULL
+)"""
+
+
+def _appended_sql(condition: str) -> str:
+    """The stored index after upserting landed redelivery rows that meet ``condition``."""
+    return f"""
+WITH {index_cte('pitch_events')},
+{_LANDED_REDELIVERIES_SQL},
+marks AS (SELECT max(game_date) AS d, strftime(max(game_date), '%Y-%m') AS m FROM idx),
+taken AS (SELECT landed.* FROM landed, marks WHERE {condition}),
+{index_cte('taken', prefix='new_')},
+{_UPSERTED_SQL}
+SELECT * FROM upserted
+"""
+
+
+APPEND_BY_MONTH_INDEX_SQL = _appended_sql(
+    "landed.source_batch > marks.m AND CAST(landed.game_date AS DATE) > CAST(marks.m || '-01' AS DATE)")
+
+APPEND_SINCE_INDEX_SQL = _appended_sql(
+    "landed.source_batch >= marks.m AND CAST(landed.game_date AS DATE) >= marks.d")
+
+REFRESH_INDEX_SQL = _appended_sql(
+    "landed.source_batch >= marks.m AND landed.source_batch <= strftime(DATE '" + REFRESH_AS_OF + "', '%Y-%m')"
+    " AND CAST(landed.game_date AS DATE) >= marks.d")

@@ -48,22 +48,31 @@ def py_token_literal(tok: Column) -> Column:
     )
 
 
+def pair_text(pitch_type: Column, description: Column) -> Column:
+    """Python text of one pair, e.g. ``('FF', 'called_strike')``."""
+    return F.concat(F.lit("("), py_token_literal(pitch_type), F.lit(", "),
+                    py_token_literal(description), F.lit(")"))
+
+
+def text_from_items(items: Column) -> Column:
+    """Python text of a tuple from the texts of its items, in order; null stays null."""
+    trailing = F.when(F.size(items) == 1, F.lit(",")).otherwise(F.lit(""))
+    return F.concat(F.lit("("), F.array_join(items, ", "), trailing, F.lit(")"))
+
+
 def sequence_text(seq: Column) -> Column:
     """Python text of an array of ``(pitch_type, description)`` structs; null stays null."""
-    items = F.transform(
-        seq,
-        lambda p: F.concat(
-            F.lit("("), py_token_literal(p["pitch_type"]), F.lit(", "),
-            py_token_literal(p["description"]), F.lit(")"),
-        ),
-    )
-    trailing = F.when(F.size(seq) == 1, F.lit(",")).otherwise(F.lit(""))
-    return F.concat(F.lit("("), F.array_join(items, ", "), trailing, F.lit(")"))
+    return text_from_items(F.transform(seq, lambda p: pair_text(p["pitch_type"], p["description"])))
+
+
+def fingerprint_of_text(text: Column) -> Column:
+    """Lowercase hex SHA-1 of the text's UTF-8 bytes."""
+    return F.sha1(F.encode(text, "UTF-8"))
 
 
 def sequence_fingerprint(seq: Column) -> Column:
     """Lowercase hex SHA-1 of :func:`sequence_text`."""
-    return F.sha1(F.encode(sequence_text(seq), "UTF-8"))
+    return fingerprint_of_text(sequence_text(seq))
 
 
 def literal_fingerprint(pairs) -> str:

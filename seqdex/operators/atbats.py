@@ -16,7 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqdex.functions.fingerprint import sequence_fingerprint, sequence_text
+from seqdex.functions.fingerprint import (
+    fingerprint_of_text, pair_text, sequence_fingerprint, sequence_text, text_from_items,
+)
 from seqdex.operators.conform import ROW_ORDER, conform_columns, has_at_bat_key
 from seqdex.schema import AT_BAT_KEY, BATCH_COLUMN, INDEX_COLUMN_NAMES
 
@@ -69,20 +71,26 @@ def first_pitch_attributes(at_bats: DataFrame) -> DataFrame:
             .withColumn("inning", first["inning"]))
 
 
-def collect_pitches(pitches: DataFrame, batch_cols: Sequence[str] = (BATCH_COLUMN,)) -> DataFrame:
+def collect_pitches(pitches: DataFrame, batch_cols: Sequence[str] = (BATCH_COLUMN,),
+                    with_pair_texts: bool = False) -> DataFrame:
     """Group conformed, keyed pitches into ``pitch_level_data`` arrays in pitch order.
 
     ``pitches`` must carry the 34 index columns; rows with a null key are
-    dropped.  Repeated rows stay, and so does a repeated pitch number.
+    dropped.  Repeated rows stay, and so does a repeated pitch number.  With
+    ``with_pair_texts`` each pitch's fingerprint text is computed as a row
+    expression before grouping (inside generated code, instead of a lambda
+    over the collected array) and returned in order as ``pair_texts``.
     """
     keyed = pitches.where(has_at_bat_key()).repartition(*AT_BAT_KEY)
-    entry = F.struct(F.struct(*pitch_order_key(keyed)).alias("o"),
-                     F.struct(*INDEX_COLUMN_NAMES).alias("r"))
+    fields = [F.struct(*pitch_order_key(keyed)).alias("o"), F.struct(*INDEX_COLUMN_NAMES).alias("r")]
+    if with_pair_texts:
+        fields.append(pair_text(F.col("pitch_type"), F.col("description")).alias("t"))
     grouped = keyed.groupBy(*batch_cols, *AT_BAT_KEY).agg(
-        F.sort_array(F.collect_list(entry)).alias("_entries"))
-    return grouped.select(
-        *batch_cols, *AT_BAT_KEY,
-        F.transform("_entries", lambda e: e["r"]).alias("pitch_level_data"))
+        F.sort_array(F.collect_list(F.struct(*fields))).alias("_entries"))
+    out = [*batch_cols, *AT_BAT_KEY, F.transform("_entries", lambda e: e["r"]).alias("pitch_level_data")]
+    if with_pair_texts:
+        out.append(F.transform("_entries", lambda e: e["t"]).alias("pair_texts"))
+    return grouped.select(*out)
 
 
 def index_at_bats(pitches: DataFrame, batch_cols: Sequence[str] = (BATCH_COLUMN,)) -> DataFrame:
@@ -94,8 +102,9 @@ def index_at_bats(pitches: DataFrame, batch_cols: Sequence[str] = (BATCH_COLUMN,
     """
     extra = [c for c in batch_cols if c != BATCH_COLUMN]
     conformed = conform_columns(pitches, keep_row_order=True, carry=extra)
-    at_bats = with_fingerprint(with_sequence(first_pitch_attributes(
-        collect_pitches(conformed, batch_cols))))
+    folded = collect_pitches(conformed, batch_cols, with_pair_texts=True)
+    at_bats = (with_sequence(first_pitch_attributes(folded))
+               .withColumn("pitch_sequence_hash", fingerprint_of_text(text_from_items(F.col("pair_texts")))))
     return at_bats.select(*batch_cols, "game_date", *AT_BAT_KEY, "batter", "pitcher", "inning",
                           "pitch_sequence", "pitch_sequence_hash", "pitch_level_data")
 

@@ -45,3 +45,15 @@ def test_matches_python_repr(spark, seqs):
                     sequence_fingerprint(F.col("seq")).alias("h")).collect()
     for r in out:
         assert (r.t, r.h) == python_digest(seqs[r.i])
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(pairs.filter(lambda s: len(s) > 0), min_size=1, max_size=40))
+def test_fold_fingerprint_matches_python(spark, seqs):
+    from seqdex.operators.atbats import index_at_bats
+
+    rows = [("2024-04", i, 1, n + 1, t, d) for i, s in enumerate(seqs) for n, (t, d) in enumerate(s)]
+    df = spark.createDataFrame(rows, "source_batch string, game_pk bigint, at_bat_number bigint, "
+                                     "pitch_number bigint, pitch_type string, description string")
+    got = {r.game_pk: r.pitch_sequence_hash for r in index_at_bats(df).collect()}
+    assert got == {i: python_digest(s)[1] for i, s in enumerate(seqs)}

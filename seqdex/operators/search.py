@@ -36,23 +36,29 @@ def _all_listed(values: Column, allowed: list[str]) -> Column:
     return F.forall(values, lambda x: x.isNotNull() & F.array_contains(vocab, x))
 
 
-def pattern_is_valid(pitch_types: Column, outcomes: Column) -> Column:
-    """Both lists present, of equal length 1..10, every token in its vocabulary exactly."""
+def pattern_is_valid(pitch_types: Column, outcomes: Column, strict: bool = True) -> Column:
+    """Both lists present, of equal length 1..10, every token in its vocabulary exactly.
+
+    ``strict=False`` lifts the length limit and the vocabularies, so at-bats
+    with long sequences or unlisted codes can be searched too; the lists must
+    still be present, non-empty and of equal length.
+    """
     n = F.size(pitch_types)
-    ok = (pitch_types.isNotNull() & outcomes.isNotNull()
-          & (n == F.size(outcomes)) & (n >= 1) & (n <= MAX_PATTERN_LENGTH)
-          & _all_listed(pitch_types, PITCH_CODES) & _all_listed(outcomes, OUTCOMES))
+    ok = pitch_types.isNotNull() & outcomes.isNotNull() & (n == F.size(outcomes)) & (n >= 1)
+    if strict:
+        ok = (ok & (n <= MAX_PATTERN_LENGTH)
+              & _all_listed(pitch_types, PITCH_CODES) & _all_listed(outcomes, OUTCOMES))
     return F.coalesce(ok, F.lit(False))
 
 
 def encode_patterns(requests: DataFrame, types_col: str = "pitch_types",
-                    outcomes_col: str = "outcomes") -> DataFrame:
+                    outcomes_col: str = "outcomes", strict: bool = True) -> DataFrame:
     """Add ``pattern``, ``pattern_hash`` and ``is_valid`` to each request row."""
     pt, oc = F.col(types_col), F.col(outcomes_col)
     return (requests
             .withColumn("pattern", pattern_of(pt, oc))
             .withColumn("pattern_hash", sequence_fingerprint(F.col("pattern")))
-            .withColumn("is_valid", pattern_is_valid(pt, oc)))
+            .withColumn("is_valid", pattern_is_valid(pt, oc, strict)))
 
 
 def request_is_valid(start: Column, end: Column) -> Column:
@@ -61,12 +67,12 @@ def request_is_valid(start: Column, end: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def valid_requests(requests: DataFrame) -> DataFrame:
-    enc = encode_patterns(requests)
+def valid_requests(requests: DataFrame, strict: bool = True) -> DataFrame:
+    enc = encode_patterns(requests, strict=strict)
     return enc.where(request_is_valid(F.col("start_date"), F.col("end_date")))
 
 
-def batch_search(index: DataFrame, requests: DataFrame) -> DataFrame:
+def batch_search(index: DataFrame, requests: DataFrame, strict: bool = True) -> DataFrame:
     """Every (request, at-bat) pair where the at-bat's whole sequence equals the pattern.
 
     The requests are exploded into the calendar months their range covers
@@ -74,9 +80,10 @@ def batch_search(index: DataFrame, requests: DataFrame) -> DataFrame:
     compared with requests whose range reaches its month; the range and the
     pair-by-pair sequence check are applied after the equi-join.  Before
     that, the index is cut to the fingerprints any request asks for with a
-    broadcast semi-join, so the index itself is never shuffled.
+    broadcast semi-join, so the index itself is never shuffled.  ``strict``
+    is passed to :func:`pattern_is_valid`.
     """
-    valid = valid_requests(requests)
+    valid = valid_requests(requests, strict)
     req = valid.select("search_id", "pattern", F.col("pattern_hash").alias("pitch_sequence_hash"),
                        "start_date", "end_date",
                        F.explode(month_starts(F.col("start_date"), F.col("end_date"))).alias("month"))

@@ -96,3 +96,22 @@ def test_marks(pitches):
     index = atbats.build_season_index(pitches)
     assert increments.latest_date(index).first()[0] == dt.date(2024, 5, 1)
     assert increments.latest_month(index).first()[0] == "2024-05"
+
+
+def test_strict_false_finds_unlisted_tokens(spark, pitches):
+    index = atbats.build_season_index(pitches)
+    # Invented requests: the first asks for upper-cased outcomes, which only the renamed
+    # index holds and the vocabulary does not list; the second asks for eleven pitches.
+    renamed = index.withColumn("pitch_sequence", F.transform(
+        "pitch_sequence", lambda p: p.withField("description", F.upper(p["description"]))))
+    from seqdex.functions.fingerprint import sequence_fingerprint
+    renamed = renamed.withColumn("pitch_sequence_hash", sequence_fingerprint(F.col("pitch_sequence")))
+    req = spark.createDataFrame(
+        [(1, dt.date(2015, 1, 1), dt.date(2026, 1, 1), ["FF", "FF", "FF"], ["CALLED_STRIKE"] * 3),
+         (2, dt.date(2015, 1, 1), dt.date(2026, 1, 1), ["FF"] * 11, ["ball"] * 11)],
+        "search_id bigint, start_date date, end_date date, pitch_types array<string>, outcomes array<string>")
+    assert search.batch_search(renamed, req).count() == 0
+    loose = search.batch_search(renamed, req, strict=False).collect()
+    assert [(r.search_id, r.game_pk) for r in loose] == [(1, 100)]
+    enc = {r.search_id: r.is_valid for r in search.encode_patterns(req, strict=False).collect()}
+    assert enc == {1: True, 2: True}

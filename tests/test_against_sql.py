@@ -24,3 +24,20 @@ def test_job_matches_sql(spark, data_root, scale, mod, job, sql):
     got = rows_of(getattr(mod, job)(spark, data_dir))
     expected = sql_rows(duck(data_dir), sql)
     assert_same(got, expected, f"{job} at {scale}")
+
+
+DATE_HEAVY = ["normalize_dates", "build_season_index", "misfiled_rows_report", "month_windows",
+              "backfill_months", "filter_since_date", "batch_search", "with_headline"]
+
+
+@pytest.mark.parametrize("job", DATE_HEAVY)
+def test_results_do_not_depend_on_session_zone_or_ansi(spark, data_root, job):
+    other = spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    other.conf.set("spark.sql.ansi.enabled", "false")
+    other.conf.set("spark.sql.shuffle.partitions", "200")
+    data_dir = os.path.join(data_root, "sf0.01")
+    mod = next(m for m in MODULES if hasattr(m, job))
+    got = rows_of(getattr(mod, job)(other, data_dir))
+    expected = sql_rows(duck(data_dir), getattr(mod, f"{job.upper()}_SQL"))
+    assert_same(got, expected, f"{job} in another session")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seqdex.operators import atbats, increments
 from seqdex.plans import tables
-from seqdex.plans.reference_sql import index_cte
+from seqdex.plans.reference_sql import at_bats_cte, index_cte
 from seqdex.plans.upserts import upsert_into
 from seqdex.schema import BATCH_COLUMN, RAW_COLUMN_NAMES
 from seqdex.session import scratch_dir
@@ -264,3 +264,19 @@ APPEND_SINCE_INDEX_SQL = _appended_sql(
 REFRESH_INDEX_SQL = _appended_sql(
     "landed.source_batch >= marks.m AND landed.source_batch <= strftime(DATE '" + REFRESH_AS_OF + "', '%Y-%m')"
     " AND CAST(landed.game_date AS DATE) >= marks.d")
+
+
+def index_new_at_bats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-batch at-bats of the redeliveries whose key the ``pitch_events`` index lacks."""
+    return increments.index_new_at_bats(tables.pitch_redeliveries(spark, data_dir),
+                                        tables.events_index(spark, data_dir))
+
+
+INDEX_NEW_AT_BATS_SQL = f"""
+WITH {index_cte('pitch_events')},
+{at_bats_cte('pitch_redeliveries', prefix='new_')}
+SELECT source_batch, game_date, game_pk, at_bat_number, batter, pitcher, inning,
+       pitch_sequence, pitch_sequence_hash, pitch_level_data
+FROM new_at_bats n
+WHERE NOT EXISTS (SELECT 1 FROM idx WHERE idx.game_pk = n.game_pk AND idx.at_bat_number = n.at_bat_number)
+"""

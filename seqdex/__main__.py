@@ -8,6 +8,8 @@
     python -m seqdex search --index index/ --players players/ --types FF,FF \\
         --outcomes called_strike,hit_into_play --start 2024-01-01 --end 2025-12-31 --out matches/
     python -m seqdex batch-search --index index/ --requests requests/ --out answers/
+    python -m seqdex validate --index index/ [--out broken/]
+    python -m seqdex report --index index/
 
 Paths are anything Spark can read or write.  Reports are printed; search
 results are written as Parquet when ``--out`` is given, else shown.
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 import argparse
 
-from seqdex.operators import search
+from seqdex.operators import reports, search
 from seqdex.plans import upserts
 from seqdex.session import build_session
 from seqdex.sources.seasons import read_seasons, scan_seasons
@@ -47,6 +49,11 @@ def _parser() -> argparse.ArgumentParser:
     for a in ("--index", "--requests"):
         c.add_argument(a, required=True)
     c.add_argument("--out", default=None)
+    c = sub.add_parser("validate")
+    c.add_argument("--index", required=True)
+    c.add_argument("--out", default=None)
+    c = sub.add_parser("report")
+    c.add_argument("--index", required=True)
     return p
 
 
@@ -80,6 +87,14 @@ def main(argv: list[str] | None = None) -> None:
         _emit(search.enrich_matches(hits, spark.read.parquet(args.players)), args.out)
     elif cmd == "batch-search":
         _emit(search.batch_search(read_seasons(spark, args.index), spark.read.parquet(args.requests)), args.out)
+    elif cmd == "validate":
+        _emit(reports.validate_index(read_seasons(spark, args.index)), args.out)
+    elif cmd == "report":
+        index = read_seasons(spark, args.index)
+        reports.season_counts(index).orderBy("game_year").show(100)
+        reports.approx_distinct_sequences(index).orderBy("game_year").show(100)
+        reports.top_sequences_per_season(reports.sequence_frequency(index)).orderBy(
+            "game_year", "rank").show(200, truncate=False)
 
 
 if __name__ == "__main__":

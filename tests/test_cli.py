@@ -16,3 +16,14 @@ def test_build_and_search(spark, sf001, scratch):
           "--start", "2015-01-01", "--end", "2026-12-31", "--out", out])
     got = spark.read.parquet(out)
     assert got.count() > 0 and "headline" in got.columns
+
+
+def test_validate_and_report(spark, sf0001, scratch, capsys):
+    from seqdex.sources.seasons import write_seasons
+
+    index, out = os.path.join(scratch, "index"), os.path.join(scratch, "broken")
+    write_seasons(tables.events_index(spark, sf0001), index)
+    main(["validate", "--index", index, "--out", out])
+    assert spark.read.parquet(out).count() == 0
+    main(["report", "--index", index])
+    assert "at_bats" in capsys.readouterr().out

@@ -3,7 +3,9 @@
 The Parquet file sink commits every micro-batch in its own log under the
 output folder, and the checkpoint records which inbox files were consumed,
 so a stopped and restarted stream neither loses nor doubles rows, and
-readers of the folder see only committed files.
+readers of the folder see only committed files.  Because readers go through
+that log, a folder written by this stream should not also receive batch
+landings (their files would not be listed).
 """
 
 from __future__ import annotations

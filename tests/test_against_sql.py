@@ -21,9 +21,10 @@ def _cases():
 @pytest.mark.parametrize("mod,job,sql", list(_cases()))
 def test_job_matches_sql(spark, data_root, scale, mod, job, sql):
     data_dir = os.path.join(data_root, scale)
-    got = rows_of(getattr(mod, job)(spark, data_dir))
-    expected = sql_rows(duck(data_dir), sql)
-    assert_same(got, expected, f"{job} at {scale}")
+    df = getattr(mod, job)(spark, data_dir)
+    con = duck(data_dir)
+    assert df.columns == [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+    assert_same(rows_of(df), sql_rows(con, sql), f"{job} at {scale}")
 
 
 DATE_HEAVY = ["normalize_dates", "build_season_index", "misfiled_rows_report", "month_windows",

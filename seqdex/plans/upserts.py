@@ -54,7 +54,10 @@ def upsert_into(spark: SparkSession, index_dir: str, incoming: DataFrame) -> Dat
 
 
 def build_index(spark: SparkSession, landing_dir: str, index_dir: str) -> DataFrame:
-    """Rebuild the seasons of every landed batch; seasons absent from the input keep their files."""
+    """Rebuild the seasons of every landed batch; seasons absent from the input keep their files.
+
+    Returns the at-bats per season of the stored index after the build, plus the total.
+    """
     index = atbats.build_season_index(read_pitch_table(spark, landing_dir))
     write_seasons(index, index_dir)
     return reports.season_counts(read_seasons(spark, index_dir))

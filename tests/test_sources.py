@@ -110,3 +110,35 @@ def test_land_monthly_twice_keeps_one_copy(spark, sf0001, scratch):
     assert bad == 0
     months = {d for d in os.listdir(folder) if d.startswith("source_batch=")}
     assert months == {"source_batch=" + r[0] for r in got.select("source_batch").distinct().collect()}
+
+
+def test_missing_index_raises_and_empty_range_does_not(spark, sf0001, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from seqdex.plans import tables
+    from seqdex.sources.seasons import scan_seasons, write_seasons
+
+    with pytest.raises(AnalysisException):
+        scan_seasons(spark, os.path.join(scratch, "nothing-here"), "2020-01-01", "2020-12-31").count()
+    folder = os.path.join(scratch, "index")
+    write_seasons(tables.events_index(spark, sf0001), folder)
+    assert scan_seasons(spark, folder, "2030-01-01", "2031-12-31").count() == 0
+    inside = scan_seasons(spark, folder, "2016-03-01", "2016-06-30")
+    days = [r.game_date for r in inside.select("game_date").collect()]
+    assert days and all(dt.date(2016, 3, 1) <= d <= dt.date(2016, 6, 30) for d in days)
+
+
+def test_landed_batches_of_missing_folder_is_empty(spark, scratch):
+    from seqdex.sources.landing import landed_batches
+
+    assert landed_batches(spark, os.path.join(scratch, "nothing-here")).count() == 0
+
+
+def test_checkpoint_folder_comes_from_the_session(spark):
+    from seqdex.session import checkpoint_base, scratch_dir
+
+    base = checkpoint_base(spark)
+    assert base == spark.conf.get("spark.checkpoint.dir")
+    first, second = scratch_dir(spark, "job"), scratch_dir(spark, "job")
+    assert first.startswith(base.rstrip("/")) and first != second

@@ -124,9 +124,11 @@ def test_missing_index_raises_and_empty_range_does_not(spark, sf0001, scratch):
     folder = os.path.join(scratch, "index")
     write_seasons(tables.events_index(spark, sf0001), folder)
     assert scan_seasons(spark, folder, "2030-01-01", "2031-12-31").count() == 0
-    inside = scan_seasons(spark, folder, "2016-03-01", "2016-06-30")
+    dates = sorted({r.game_date for r in tables.events_index(spark, sf0001).select("game_date").collect()})
+    lo, hi = dates[len(dates) // 3], dates[2 * len(dates) // 3]
+    inside = scan_seasons(spark, folder, lo, hi)
     days = [r.game_date for r in inside.select("game_date").collect()]
-    assert days and all(dt.date(2016, 3, 1) <= d <= dt.date(2016, 6, 30) for d in days)
+    assert sorted(set(days)) == [d for d in dates if lo <= d <= hi]
 
 
 def test_landed_batches_of_missing_folder_is_empty(spark, scratch):

@@ -101,3 +101,20 @@ def test_heavy_sequences_estimate_bound_is_tight(spark):
     df = spark.createDataFrame(rows, "game_year int, pitch_sequence_hash string").repartition(50)
     got = {r.pitch_sequence_hash: r.approx_at_bats for r in reports.heavy_sequences(df).collect()}
     assert set(got) == {"hot"} and 100 - 5 <= got["hot"] <= 100
+
+
+def test_estimates_on_odd_rows(spark, data_root):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    index = tables.events_index(spark, odd)
+    rows = index.select("game_year", "game_pk", "at_bat_number", "pitch_sequence_hash").collect()
+    exact = collections.defaultdict(set)
+    for r in rows:
+        exact[r.game_year].add(r.pitch_sequence_hash)
+    for r in reports.approx_distinct_sequences(index).collect():
+        n = len(exact[r.game_year])
+        assert r.distinct_sequences == n if n < 100 else abs(r.distinct_sequences - n) <= 0.05 * n
+    got = {(r.game_year, r.pitch_sequence_hash): r.approx_at_bats
+           for r in reports.heavy_sequences(index.repartition(11)).collect()}
+    _check_heavy(got, rows)

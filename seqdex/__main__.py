@@ -69,7 +69,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master) if args.master else build_session()
     cmd = args.command
     if cmd == "build":
-        upserts.build_index(spark, args.landing, args.index).show()
+        report = upserts.build_index(spark, args.landing, args.index)
+        if report is None:
+            print("nothing landed")
+        else:
+            report.show()
     elif cmd in ("append-month", "append-since"):
         job = upserts.append_by_month if cmd == "append-month" else upserts.append_since
         extra = {"mark": args.mark} if cmd == "append-since" else {}

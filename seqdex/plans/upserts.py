@@ -28,6 +28,14 @@ def try_read_seasons(spark: SparkSession, index_dir: str) -> DataFrame | None:
         return None
 
 
+def try_read_landed(spark: SparkSession, landing_dir: str) -> DataFrame | None:
+    """The landed pitch rows, or None when nothing has been landed yet."""
+    try:
+        return read_pitch_table(spark, landing_dir)
+    except AnalysisException:
+        return None
+
+
 def upsert_into(spark: SparkSession, index_dir: str, incoming: DataFrame) -> DataFrame:
     """Merge incoming index rows into the seasons they touch and rewrite only those seasons.
 
@@ -53,12 +61,16 @@ def upsert_into(spark: SparkSession, index_dir: str, incoming: DataFrame) -> Dat
     return report
 
 
-def build_index(spark: SparkSession, landing_dir: str, index_dir: str) -> DataFrame:
+def build_index(spark: SparkSession, landing_dir: str, index_dir: str) -> DataFrame | None:
     """Rebuild the seasons of every landed batch; seasons absent from the input keep their files.
 
-    Returns the at-bats per season of the stored index after the build, plus the total.
+    Returns the at-bats per season of the stored index after the build, plus the total,
+    or None (and writes nothing) when nothing has been landed.
     """
-    index = atbats.build_season_index(read_pitch_table(spark, landing_dir))
+    landed = try_read_landed(spark, landing_dir)
+    if landed is None:
+        return None
+    index = atbats.build_season_index(landed)
     write_seasons(index, index_dir)
     return reports.season_counts(read_seasons(spark, index_dir))
 
@@ -68,8 +80,11 @@ def append_by_month(spark: SparkSession, landing_dir: str, index_dir: str) -> Da
     stored = try_read_seasons(spark, index_dir)
     if stored is None:
         return None
+    landed = try_read_landed(spark, landing_dir)
+    if landed is None:
+        return None
     mark = increments.latest_month(stored).first()[0]
-    rows = increments.filter_after_month(read_pitch_table(spark, landing_dir), mark)
+    rows = increments.filter_after_month(landed, mark)
     return upsert_into(spark, index_dir, atbats.build_season_index(rows))
 
 
@@ -78,9 +93,12 @@ def append_since(spark: SparkSession, landing_dir: str, index_dir: str, mark=Non
     stored = try_read_seasons(spark, index_dir)
     if stored is None:
         return None
+    landed = try_read_landed(spark, landing_dir)
+    if landed is None:
+        return None
     if mark is None:
         mark = increments.latest_date(stored).first()[0]
-    rows = increments.filter_since_date(read_pitch_table(spark, landing_dir), mark)
+    rows = increments.filter_since_date(landed, mark)
     return upsert_into(spark, index_dir, atbats.build_season_index(rows))
 
 

@@ -36,7 +36,16 @@ def scan_pitch_files(spark: SparkSession, folder: str) -> DataFrame:
     from its file name, followed by the stored columns unchanged, plus the
     hidden row-order column used to break pitch-number ties.
     """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/*.parquet")
+    from pyspark.errors import AnalysisException
+
+    from seqdex.schema import RAW_SCHEMA
+
+    try:
+        df = spark.read.parquet(f"{folder.rstrip('/')}/*.parquet")
+    except AnalysisException:
+        # No file matches: an empty delivery, in the delivery layout.
+        empty = spark.createDataFrame([], RAW_SCHEMA)
+        return empty.withColumn(ROW_ORDER, F.lit(None).cast("struct<file:bigint,row:bigint>"))
     stored = [F.col(c) for c in df.columns]
     return df.select(batch_from_file_name(), *stored, row_order_column())
 
@@ -122,8 +131,13 @@ def scan_pitch_files_tolerant(spark: SparkSession, folder: str,
     from seqdex.operators.conform import conform_columns
     from seqdex.schema import REQUIRED_COLUMNS
 
+    from pyspark.errors import AnalysisException
+
     required = list(required or REQUIRED_COLUMNS)
-    listing = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.parquet").select("path")
+    try:
+        listing = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.parquet").select("path")
+    except AnalysisException:
+        listing = spark.createDataFrame([], "path string")
     footers = listing.mapInPandas(
         _footer_reader(required),
         "path string, file_name string, signature string, arrow_schema binary, reason string")

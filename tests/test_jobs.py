@@ -125,3 +125,14 @@ def test_append_jobs(spark, sf001):
                     lambda df: increments.filter_after_month(landed(df), month))
     _check_upserted(spark, sf001, increment_jobs.refresh_index(spark, sf001),
                     lambda df: increments.filter_since_date(landed(df), mark))
+
+
+def test_nothing_landed_writes_nothing(spark, sf0001, scratch):
+    from seqdex.sources.seasons import write_seasons
+
+    landing, index = os.path.join(scratch, "landing"), os.path.join(scratch, "index")
+    assert upserts.build_index(spark, landing, index) is None
+    assert not os.path.exists(index)
+    write_seasons(tables.events_index(spark, sf0001), index)
+    assert upserts.append_since(spark, landing, index) is None
+    assert upserts.append_by_month(spark, landing, index) is None

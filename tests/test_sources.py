@@ -144,3 +144,14 @@ def test_checkpoint_folder_comes_from_the_session(spark):
     assert base == spark.conf.get("spark.checkpoint.dir")
     first, second = scratch_dir(spark, "job"), scratch_dir(spark, "job")
     assert first.startswith(base.rstrip("/")) and first != second
+
+
+def test_empty_folder_scans_to_nothing(spark, scratch):
+    folder = os.path.join(scratch, "empty")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("no deliveries yet\n")
+    assert scan_pitch_files(spark, folder).count() == 0
+    pitches, rejected = scan_pitch_files_tolerant(spark, folder)
+    assert pitches.count() == 0 and rejected.count() == 0
+    assert pitches.columns[:35] == ["source_batch", *INDEX_COLUMN_NAMES]

@@ -10,10 +10,6 @@ from seqdex.operators.conform import game_date_as_date
 from seqdex.operators.joins import maybe_broadcast
 from seqdex.schema import AT_BAT_KEY, BATCH_COLUMN, MAX_PATTERN_LENGTH, OUTCOMES, PITCH_CODES
 
-# Buckets a season's sequences are spread over before ranking, so no single
-# task ranks a whole season.
-RANK_BUCKETS = 64
-
 # lgK of the HLL sketches behind the distinct-sequence estimate: relative
 # standard error about 1.04 / sqrt(2^14) = 0.8%, and exact counting for small
 # seasons, where the sketch still lists its items.
@@ -35,23 +31,23 @@ def sequence_frequency(index: DataFrame) -> DataFrame:
                     F.col("at_bats").cast("bigint")))
 
 
-def top_sequences_per_season(frequency: DataFrame, k: int = 10, buckets: int = RANK_BUCKETS) -> DataFrame:
+def top_sequences_per_season(frequency: DataFrame, k: int = 10) -> DataFrame:
     """Each season's sequences with rank <= k, rank = 1 + sequences with more at-bats.
 
-    Ranking a whole season in one window would put the season in one task.
-    Instead sequences are first ranked inside hash buckets of a season: a
-    sequence of global rank <= k has fewer than k better ones in its bucket
-    too, so the bucket top-k (ties kept) holds every answer.  Only those
-    candidates are ranked per season.
+    A rank depends only on the count, so the ranks are computed over the
+    distinct count values of a season (at most about sqrt(2 * at-bats) of
+    them) with the number of sequences at each value, then joined back to
+    the sequences.  No task ever ranks or sorts a season's sequences, however
+    many of them tie.
     """
-    bucket = F.pmod(F.xxhash64("pitch_sequence_hash"), F.lit(buckets))
-    local = Window.partitionBy("game_year", "_bucket").orderBy(F.col("at_bats").desc())
-    cands = (frequency.withColumn("_bucket", bucket)
-             .withColumn("_local_rank", F.rank().over(local))
-             .where(F.col("_local_rank") <= k))
-    season = Window.partitionBy("game_year").orderBy(F.col("at_bats").desc())
-    ranked = cands.withColumn("rank", F.rank().over(season).cast("int")).where(F.col("rank") <= k)
-    return ranked.select("game_year", "rank", "pitch_sequence_hash", "pitch_sequence", "at_bats")
+    by_count = frequency.groupBy("game_year", "at_bats").agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.partitionBy("game_year").orderBy(F.col("at_bats").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranks = (by_count.withColumn("rank", (F.lit(1) + F.coalesce(F.sum("_n").over(higher), F.lit(0))).cast("int"))
+             .where(F.col("rank") <= k).select("game_year", "at_bats", "rank"))
+    small, _ = maybe_broadcast(ranks)
+    return (frequency.join(small, ["game_year", "at_bats"])
+            .select("game_year", "rank", "pitch_sequence_hash", "pitch_sequence", "at_bats"))
 
 
 def approx_distinct_sequences(index: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:

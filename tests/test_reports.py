@@ -58,7 +58,7 @@ def test_top_sequences_keep_ties(spark):
     df = spark.createDataFrame(freq, "game_year int, pitch_sequence_hash string, "
                                "pitch_sequence array<struct<pitch_type:string,description:string>>, at_bats bigint")
     got = sorted((r.game_year, r.rank, r.pitch_sequence_hash)
-                 for r in reports.top_sequences_per_season(df, buckets=3).collect())
+                 for r in reports.top_sequences_per_season(df).collect())
     assert [g for g in got if g[0] == 2020][-3:] == [(2020, 9, "h10"), (2020, 9, "h8"), (2020, 9, "h9")]
     assert len([g for g in got if g[0] == 2020]) == 11
     assert (2021, 1, "x") in got
@@ -118,3 +118,12 @@ def test_estimates_on_odd_rows(spark, data_root):
     got = {(r.game_year, r.pitch_sequence_hash): r.approx_at_bats
            for r in reports.heavy_sequences(index.repartition(11)).collect()}
     _check_heavy(got, rows)
+
+
+def test_top_sequences_with_a_huge_tie(spark):
+    # Invented counts: 5000 sequences of one season all occur once, so all share rank 1.
+    rows = [(2020, f"s{i}", None, 1) for i in range(5000)]
+    df = spark.createDataFrame(rows, "game_year int, pitch_sequence_hash string, "
+                               "pitch_sequence array<struct<pitch_type:string,description:string>>, at_bats bigint")
+    got = reports.top_sequences_per_season(df).collect()
+    assert len(got) == 5000 and {r.rank for r in got} == {1}

@@ -52,3 +52,15 @@ def test_batch_search_never_shuffles_the_index(spark, sf0001):
     assert nodes(plan, "BroadcastHashJoin") == 2
     # The fold's exchange is the only hash shuffle of pitch data.
     assert plan.count("Arguments: hashpartitioning(game_pk") == 1
+
+
+def test_top_sequences_rank_count_values_not_sequences(spark, sf0001):
+    from seqdex.operators import reports
+
+    freq = reports.sequence_frequency(tables.events_index(spark, sf0001))
+    plan = plan_of(reports.top_sequences_per_season(freq))
+    window_args = re.findall(r"^\(\d+\) Window\n(?:.*\n)*?Arguments: (.*)$", plan, re.M)
+    ranking = [a for a in window_args if "game_year" in a and "at_bats" in a]
+    assert len(ranking) == 1 and "sum(_n" in ranking[0]
+    assert not any("rank(" in a for a in window_args)
+    assert nodes(plan, "BroadcastHashJoin") == 1

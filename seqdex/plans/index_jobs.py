@@ -9,7 +9,7 @@ from seqdex.plans import tables
 from seqdex.plans.reference_sql import at_bats_cte, conformed_sql_column, index_cte
 from seqdex.schema import INDEX_COLUMNS, MAX_PATTERN_LENGTH, OUTCOMES, PITCH_CODES
 from seqdex.schema import BATCH_COLUMN, INDEX_COLUMN_NAMES, RAW_COLUMN_NAMES
-from seqdex.session import scratch_dir
+from seqdex.session import checkpoint_base, scratch_dir
 
 _INDEX_COLS = ", ".join(INDEX_COLUMN_NAMES[1:])
 
@@ -209,8 +209,15 @@ FROM idx GROUP BY game_year, pitch_sequence_hash
 
 
 def top_sequences_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each season's ten most frequent sequences, ties kept."""
-    return reports.top_sequences_per_season(reports.sequence_frequency(tables.events_index(spark, data_dir)))
+    """Each season's ten most frequent sequences, ties kept.
+
+    The frequency table feeds both the ranking and the join back, so it is
+    checkpointed to the shared checkpoint folder once; otherwise the index
+    would be folded twice.
+    """
+    checkpoint_base(spark)
+    frequency = reports.sequence_frequency(tables.events_index(spark, data_dir)).checkpoint(eager=True)
+    return reports.top_sequences_per_season(frequency)
 
 
 TOP_SEQUENCES_PER_SEASON_SQL = f"""

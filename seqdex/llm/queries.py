@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqdex.llm import byte_bpe, decontaminate, fingerprints, jaccard_join, quality, secret_scan, token_files
+from seqdex.llm import (
+    byte_bpe,
+    decontaminate,
+    fingerprints,
+    jaccard_join,
+    license_scan,
+    main_text,
+    pii,
+    quality,
+    secret_scan,
+    token_files,
+)
 from seqdex.session import scratch_dir
 
 
@@ -71,6 +82,28 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by known form, a digest of those, and all spans with disclosing words."""
+    found = pii.find_personal_data(read(spark, data_dir, "documents"))
+    of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return (found.withColumn("known", F.filter("spans", lambda s: s["kind"] != "term"))
+            .select("doc_id", of("email"), of("ip"), of("card"), of("phone"),
+                    F.sha2(span_text("known").cast("binary"), 256).alias("base_sha256"), span_text("spans").alias("spans")))
+
+
+def main_text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def licenses_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence wording in every document: how much of it is there, and where."""
+    found = license_scan.find_licenses(read(spark, data_dir, "documents"))
+    return found.select("doc_id", F.size("licenses").cast("long").alias("n_licenses"), "licenses")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learned from the labelled ones that aren't held out."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")

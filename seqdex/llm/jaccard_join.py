@@ -3,9 +3,9 @@
 Three steps, each on distinct shingle sets only, so exact copies cost nothing:
 
 1. *Routing.*  Two similar sets differ in few shingles.  Cut the hash range into
-   more parts than that, and some part holds the very same shingles in both.
-   Sets that share a part, directly or over others, form a family; most sets
-   share none and are done.
+   more parts than that, and several hold the very same shingles in both. Sets
+   with too few shared parts are done, which most are; others that share a part,
+   directly or over more sets, form a family.
 2. *Search.*  In a family, each set asks for those that share at least T of its
    shingles.  The inverted lists of its rarest shingles are merged and counted;
    only what is found often enough there is looked up in the long lists of its
@@ -30,7 +30,7 @@ from seqdex.session import checkpoint_base
 
 #: Sets of a family that are searched together.
 BLOCK_SETS = 4000
-#: Parts beyond the fewest possible, so that empty parts needn't count as shared.
+#: Parts beyond the fewest possible, besides a quarter more: similar sets then share several, while a common passage fills few.
 SPARE_PARTS = 2
 
 
@@ -42,28 +42,33 @@ def size_classes(similarity: float, most: int) -> np.ndarray:
     return np.array(firsts)
 
 
-def part_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
-    """Hashes of the parts of a sorted set; any two different sets that are similar share one of them."""
-    n, keys = len(shingles), []
-    firsts = size_classes(similarity, n)
+def part_keys(shingles: np.ndarray, similarity: float) -> list[tuple[int, np.ndarray]]:
+    """Hashes of the parts of a sorted set, for each class of sizes in which it can have similar sets.
+
+    Any two different sets that are similar share parts in one class: each of
+    them at least as many as the number that stands before its parts there.
+    """
+    n, out = len(shingles), []
+    firsts = size_classes(similarity, 4 * n + 8)
     own = int(np.searchsorted(firsts, n, "right")) - 1
-    firsts = np.r_[firsts, size_classes(similarity, int(firsts[-1]) * 2)[len(firsts):]]
     for size_class in (own, own + 1):
         if size_class > own and n < similarity * firsts[size_class] - 1e-9:
             continue
         most_different = int(2 * (firsts[size_class + 1] - 1) * (1 - similarity) / (1 + similarity) + 1e-9)
         if not most_different:
             continue  # only equal sets are similar
-        parts = most_different + 1 + SPARE_PARTS
-        part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        found, at = np.unique(part, return_index=True)
-        sums = np.add.reduceat(mix(shingles + np.uint64(1)), at)
-        if parts - len(found) > SPARE_PARTS:
-            full, found = found, np.arange(parts, dtype=np.uint64)
-            sums = np.zeros(parts, np.uint64)
-            sums[full.astype(np.int64)] = np.add.reduceat(mix(shingles + np.uint64(1)), at)
-        keys.append(mix(sums + mix(found + np.uint64(size_class << 32))))
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
+        spare = SPARE_PARTS + most_different // 4
+        parts = most_different + 1 + spare
+        found, at = np.unique(((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32), return_index=True)
+        sums, shared = np.add.reduceat(mix(shingles + np.uint64(1)), at), 1 + spare
+        if parts - len(found) <= spare:
+            shared -= parts - len(found)  # the others may be shared by being empty
+        else:
+            full, found = found.astype(np.int64), np.arange(parts, dtype=np.uint64)
+            sums, filled = np.zeros(parts, np.uint64), sums
+            sums[full] = filled
+        out.append((shared, mix(sums + mix(found + np.uint64(size_class << 32)))))
+    return out
 
 
 def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
@@ -153,25 +158,37 @@ def group_similar(docs: DataFrame, shingle_words: int = 5, similarity: float = 0
     checkpoint_base(spark)
     rows = text_rows(docs, id_col, text_col).withColumn("row", F.xxhash64(id_col, text_col))
 
-    def start():
+    def sign():
+        def run(texts):
+            sets = shingle_sets(texts, shingle_words)
+            return [len(s) for s in sets], [set_id(s) if len(s) else None for s in sets]
+        return run
+
+    def route():
         seen = set()  # a task routes each distinct set once
 
         def run(texts):
-            sizes, ids, keys = [], [], []
+            ids, keys = [], []
             for shingles in shingle_sets(texts, shingle_words):
                 i = set_id(shingles) if len(shingles) else None
-                new = i is not None and i not in seen
-                seen.add(i)
-                sizes.append(len(shingles))
                 ids.append(i)
-                keys.append(part_keys(shingles, similarity).view(np.int64) if new else [])
-            return sizes, ids, keys
+                keys.append([] if i is None or i in seen else
+                            [{"shared": n, "parts": k.view(np.int64)} for n, k in part_keys(shingles, similarity)])
+                seen.add(i)
+            return ids, keys
         return run
 
-    signed = add_columns(rows, "n_shingles long, set_id long, keys array<bigint>", start, [text_col]).drop(text_col).checkpoint()
-    by_key = Window.partitionBy("key").orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sharing = (signed.select("set_id", F.explode("keys").alias("key"))
-               .select("set_id", F.first("set_id").over(by_key).alias("leader")).where("leader != set_id").distinct())
+    # the parts are many times larger than the ids, so they are made again rather than stored
+    signed = add_columns(rows, "n_shingles long, set_id long", sign, [text_col]).drop(text_col).checkpoint()
+    routed = add_columns(rows.select(text_col), "set_id long, keys array<struct<shared:int,parts:array<bigint>>>", route, [text_col])
+    by_key = Window.partitionBy("part")
+    parts = (routed.select("set_id", F.posexplode("keys").alias("side", "key"))
+             .select("set_id", "side", "key.shared", F.explode("key.parts").alias("part")))
+    shared = (parts.withColumns({"least": F.min("set_id").over(by_key), "most": F.max("set_id").over(by_key)})
+              .where("least < most").select("set_id", "side", "shared", "part").distinct())
+    enough = shared.withColumn("n", F.count("*").over(Window.partitionBy("set_id", "side"))).where("n >= shared")
+    sharing = (enough.select("set_id", F.min("set_id").over(by_key).alias("leader"))
+               .where("leader < set_id").distinct())
     families = connected_components(sharing)
     families = families.union(families.select("component", "component").distinct()).toDF("set_id", "family")
     n_blocks = F.ceil(F.col("count") / BLOCK_SETS).cast("int")

@@ -96,7 +96,7 @@ def held_out(id_col: str = "doc_id"):
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality", sample_rows: int = 8000) -> DataFrame:
+                  label_col: str = "quality", sample_rows: int = 4000) -> DataFrame:
     """``docs`` with ``held_out``, ``score`` (0 to 1, higher is better) and ``predicted`` (1 from 0.5 on).
 
     The classifier learns from at most ``sample_rows`` labelled documents that

@@ -12,21 +12,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters Python's repr() escapes as \xNN: C0 controls other than tab, newline
-# and carriage return, DEL, the C1 controls, no-break space and soft hyphen.
-_HEX_ESCAPED = [c for c in range(0x00, 0x20) if c not in (0x09, 0x0A, 0x0D)]
-_HEX_ESCAPED += [0x7F] + list(range(0x80, 0xA1)) + [0xAD]
-_NAMED_ESCAPES = [("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")]
-_NEEDS_ESCAPING = "[\\\\'\\t\\n\\r" + "".join(f"\\x{{{c:02x}}}" for c in _HEX_ESCAPED) + "]"
+# What Python's repr() escapes: backslashes, and characters that don't print (controls,
+# formats, unassigned ones, and all separators but the space).
+_UNPRINTABLE = r"[\p{C}\p{Z}&&[^ ]]"
+_NEEDS_ESCAPING = r"['\\\p{C}\p{Z}&&[^ ]]"
+_NAMED_ESCAPES = [("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")]
+
+
+def _escape_character(c: Column) -> Column:
+    code = F.ascii(c)
+    digits = lambda n: F.lpad(F.lower(F.hex(code)), n, "0")
+    out = F.when(c == F.lit(_NAMED_ESCAPES[0][0]), F.lit(_NAMED_ESCAPES[0][1]))
+    for raw, escaped in _NAMED_ESCAPES[1:]:
+        out = out.when(c == F.lit(raw), F.lit(escaped))
+    return (out.when(~c.rlike(_UNPRINTABLE), c)
+            .when(code < 0x100, F.concat(F.lit("\\x"), digits(2)))
+            .when(code < 0x10000, F.concat(F.lit("\\u"), digits(4)))
+            .otherwise(F.concat(F.lit("\\U"), digits(8))))
 
 
 def _escape_body(tok: Column) -> Column:
-    out = F.regexp_replace(tok, F.lit(r"\\"), F.lit(r"\\\\"))
-    for raw, esc in _NAMED_ESCAPES:
-        out = F.replace(out, F.lit(raw), F.lit(esc))
-    for code in _HEX_ESCAPED:
-        out = F.replace(out, F.lit(chr(code)), F.lit(f"\\x{code:02x}"))
-    return out
+    places = F.when(F.char_length(tok) > 0, F.sequence(F.lit(1), F.char_length(tok)))
+    return F.coalesce(F.array_join(F.transform(places, lambda i: _escape_character(F.substring(tok, i, F.lit(1)))), ""), tok)
 
 
 def py_token_literal(tok: Column) -> Column:

@@ -17,9 +17,10 @@ HLL_LG_K = 14
 
 
 def season_counts(index: DataFrame) -> DataFrame:
-    """At-bats per season, plus a total row with a null season."""
-    return (index.rollup("game_year").agg(F.count(F.lit(1)).alias("at_bats"))
-            .select(F.col("game_year").cast("int"), F.col("at_bats").cast("bigint")))
+    """At-bats per season, plus a total row with a null season, which is 0 for an empty index."""
+    seasons = index.groupBy(F.col("game_year").cast("int").alias("game_year")).agg(F.count(F.lit(1)).alias("at_bats"))
+    total = seasons.agg(F.coalesce(F.sum("at_bats"), F.lit(0)).alias("at_bats"))
+    return seasons.unionByName(total.select(F.lit(None).cast("int").alias("game_year"), "at_bats"))
 
 
 def sequence_frequency(index: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seqdex.operators import atbats, increments, reports
 from seqdex.operators.joins import maybe_broadcast
-from seqdex.session import checkpoint_base
+from seqdex.session import checkpoint_base, is_missing
 from seqdex.sources.landing import landed_batches, monthly_rows, write_monthly
 from seqdex.sources.pitch_files import read_pitch_table
 from seqdex.sources.seasons import read_seasons, write_seasons
@@ -24,7 +24,9 @@ def try_read_seasons(spark: SparkSession, index_dir: str) -> DataFrame | None:
     """The stored index, or None when there is none yet."""
     try:
         return read_seasons(spark, index_dir)
-    except AnalysisException:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         return None
 
 
@@ -32,7 +34,9 @@ def try_read_landed(spark: SparkSession, landing_dir: str) -> DataFrame | None:
     """The landed pitch rows, or None when nothing has been landed yet."""
     try:
         return read_pitch_table(spark, landing_dir)
-    except AnalysisException:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         return None
 
 

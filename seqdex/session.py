@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -50,3 +51,8 @@ def checkpoint_base(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint base for one job's outputs."""
     return f"{checkpoint_base(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is nothing at its path, rather than for another reason."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seqdex.operators.conform import ROW_ORDER
 from seqdex.schema import BATCH_COLUMN, RAW_COLUMN_NAMES, RAW_SCHEMA
+from seqdex.session import is_missing
 
 
 def month_of(col) -> F.Column:
@@ -47,5 +48,7 @@ def landed_batches(spark: SparkSession, folder: str) -> DataFrame:
 
     try:
         return spark.read.schema(RAW_SCHEMA).parquet(folder).select(BATCH_COLUMN).distinct()
-    except AnalysisException:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         return spark.createDataFrame([], f"{BATCH_COLUMN} string")

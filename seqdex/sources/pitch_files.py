@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from seqdex.operators.conform import ROW_ORDER
 from seqdex.schema import BATCH_COLUMN
+from seqdex.session import is_missing
 
 
 def row_order_column() -> Column:
@@ -42,7 +43,9 @@ def scan_pitch_files(spark: SparkSession, folder: str) -> DataFrame:
 
     try:
         df = spark.read.parquet(f"{folder.rstrip('/')}/*.parquet")
-    except AnalysisException:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         # No file matches: an empty delivery, in the delivery layout.
         empty = spark.createDataFrame([], RAW_SCHEMA)
         return empty.withColumn(ROW_ORDER, F.lit(None).cast("struct<file:bigint,row:bigint>"))
@@ -136,7 +139,9 @@ def scan_pitch_files_tolerant(spark: SparkSession, folder: str,
     required = list(required or REQUIRED_COLUMNS)
     try:
         listing = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.parquet").select("path")
-    except AnalysisException:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         listing = spark.createDataFrame([], "path string")
     footers = listing.mapInPandas(
         _footer_reader(required),

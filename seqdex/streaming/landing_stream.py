@@ -19,14 +19,17 @@ from seqdex.schema import BATCH_COLUMN, RAW_SCHEMA
 from seqdex.sources.landing import monthly_rows
 from seqdex.sources.pitch_files import row_order_column
 
+ANY_AGE = "36500d"
+
 
 def read_inbox(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The inbox as a stream of immutable Parquet files in delivery layout.
 
     Each row carries its position in its file, so a fold of a micro-batch
-    orders repeated pitch numbers exactly as a batch build does.
+    orders repeated pitch numbers exactly as a batch build does.  Files are read
+    whatever their age, so a late delivery with an old timestamp isn't skipped.
     """
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(inbox).select("*", row_order_column())

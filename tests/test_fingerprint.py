@@ -16,7 +16,7 @@ SEQ_SCHEMA = T.StructType([T.StructField("i", T.IntegerType()),
 token = st.one_of(
     st.none(),
     st.sampled_from(["FF", "SL", "called_strike", "hit_into_play", "UN", "ball"]),
-    st.text(alphabet=st.sampled_from(list("ab'\"\\ _\t\n\r\x00\x1f\x7f\x85\xa0\xadé")), max_size=6),
+    st.text(alphabet=st.sampled_from(list("ab'\"\\ _\t\n\r\x00\x1f\x7f\x85\xa0\xadé\u2028\u3000\ufeff😀\U000e0001")), max_size=6),
 )
 pairs = st.lists(st.tuples(token, token), min_size=0, max_size=5)
 

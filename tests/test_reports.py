@@ -127,3 +127,10 @@ def test_top_sequences_with_a_huge_tie(spark):
                                "pitch_sequence array<struct<pitch_type:string,description:string>>, at_bats bigint")
     got = reports.top_sequences_per_season(df).collect()
     assert len(got) == 5000 and {r.rank for r in got} == {1}
+
+
+def test_season_counts_of_an_empty_index(spark):
+    from seqdex.operators.reports import season_counts
+
+    empty = spark.createDataFrame([], "game_year int")
+    assert [tuple(r) for r in season_counts(empty).collect()] == [(None, 0)]

@@ -32,3 +32,18 @@ def test_stream_restart_and_replay(spark, sf001, scratch):
     want = rd.withColumn("source_batch", F.date_format("game_date", "yyyy-MM"))
     assert 0 < first < len(got)
     assert got == sorted((norm(r) for r in want.collect()), key=repr)
+
+
+def test_late_file_with_an_old_timestamp_lands(spark, sf0001, scratch):
+    rows = pq.read_table(os.path.join(sf0001, "pitch_redeliveries.parquet")).slice(0, 40)
+    rows = rows.filter(pc.is_valid(rows.column("game_date")))
+    inbox, out, ckpt = (os.path.join(scratch, n) for n in ("inbox", "landed", "ckpt"))
+    os.makedirs(inbox)
+    pq.write_table(rows.slice(0, 20), os.path.join(inbox, "first.parquet"))
+    land_inbox(spark, inbox, out, ckpt)
+    late = os.path.join(inbox, "late.parquet")
+    pq.write_table(rows.slice(20), late)
+    month_ago = os.path.getmtime(late) - 30 * 86400
+    os.utime(late, (month_ago, month_ago))
+    land_inbox(spark, inbox, out, ckpt)
+    assert read_landed(spark, out).count() == rows.num_rows

@@ -19,17 +19,22 @@ from pyspark.sql import functions as F
 from seqdex.functions.fingerprint import (
     fingerprint_of_text, pair_text, sequence_fingerprint, sequence_text, text_from_items,
 )
-from seqdex.operators.conform import ROW_ORDER, conform_columns, has_at_bat_key
+from seqdex.operators.conform import ROW_ORDER, ROW_ORDER_TYPE, conform_columns, has_at_bat_key
 from seqdex.schema import AT_BAT_KEY, BATCH_COLUMN, INDEX_COLUMN_NAMES
 
 INDEX_OUTPUT = ["game_date", "game_pk", "at_bat_number", "batter", "pitcher", "inning",
                 "pitch_sequence", "pitch_sequence_hash", "pitch_level_data", "game_year"]
 
 
+FIRST_PITCH_COLUMNS = ["game_date", "batter", "pitcher", "inning"]
+SEQUENCE_COLUMNS = ["pitch_sequence", "pitch_sequence_hash"]
+AT_BAT_COLUMNS = ["game_date", *AT_BAT_KEY, "batter", "pitcher", "inning", *SEQUENCE_COLUMNS, "pitch_level_data"]
+
+
 def _row_order(df: DataFrame) -> Column:
     if ROW_ORDER in df.columns:
         return F.col(ROW_ORDER)
-    return F.lit(None).cast("struct<file:bigint,row:bigint>")
+    return F.lit(None).cast(ROW_ORDER_TYPE)
 
 
 def pitch_order_key(df: DataFrame, pitch_number: str = "pitch_number") -> list[Column]:
@@ -61,28 +66,24 @@ def with_fingerprint(at_bats: DataFrame, with_text: bool = False) -> DataFrame:
     return out.withColumn("pitch_sequence_hash", sequence_fingerprint(F.col("pitch_sequence")))
 
 
-def first_pitch_attributes(at_bats: DataFrame) -> DataFrame:
+def first_pitch_attributes(at_bats: DataFrame, columns: Sequence[str] = FIRST_PITCH_COLUMNS) -> DataFrame:
     """Take date, batter, pitcher and inning from the first record, nulls included."""
     first = F.get(F.col("pitch_level_data"), 0)
-    return (at_bats
-            .withColumn("game_date", first["game_date"])
-            .withColumn("batter", first["batter"])
-            .withColumn("pitcher", first["pitcher"])
-            .withColumn("inning", first["inning"]))
+    return at_bats.withColumns({c: first[c] for c in columns})
 
 
 def collect_pitches(pitches: DataFrame, batch_cols: Sequence[str] = (BATCH_COLUMN,),
-                    with_pair_texts: bool = False) -> DataFrame:
+                    with_pair_texts: bool = False, columns: Sequence[str] = INDEX_COLUMN_NAMES) -> DataFrame:
     """Group conformed, keyed pitches into ``pitch_level_data`` arrays in pitch order.
 
-    ``pitches`` must carry the 34 index columns; rows with a null key are
+    ``columns`` are the fields of a record; rows with a null key are
     dropped.  Repeated rows stay, and so does a repeated pitch number.  With
     ``with_pair_texts`` each pitch's fingerprint text is computed as a row
     expression before grouping (inside generated code, instead of a lambda
     over the collected array) and returned in order as ``pair_texts``.
     """
     keyed = pitches.where(has_at_bat_key()).repartition(*AT_BAT_KEY)
-    fields = [F.struct(*pitch_order_key(keyed)).alias("o"), F.struct(*INDEX_COLUMN_NAMES).alias("r")]
+    fields = [F.struct(*pitch_order_key(keyed)).alias("o"), F.struct(*columns).alias("r")]
     if with_pair_texts:
         fields.append(pair_text(F.col("pitch_type"), F.col("description")).alias("t"))
     grouped = keyed.groupBy(*batch_cols, *AT_BAT_KEY).agg(
@@ -93,20 +94,45 @@ def collect_pitches(pitches: DataFrame, batch_cols: Sequence[str] = (BATCH_COLUM
     return grouped.select(*out)
 
 
-def index_at_bats(pitches: DataFrame, batch_cols: Sequence[str] = (BATCH_COLUMN,)) -> DataFrame:
+def first_pitches(pitches: DataFrame, batch_cols: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``columns`` of each at-bat's first pitch, one row per batch and at-bat.
+
+    The smallest row by pitch order is found before the shuffle, so one row per
+    task and at-bat moves, not every pitch.
+    """
+    keyed = pitches.where(has_at_bat_key())
+    first = F.min(F.struct(F.struct(*pitch_order_key(keyed)).alias("o"), *columns)).alias("_first")
+    return (keyed.groupBy(*batch_cols, *AT_BAT_KEY).agg(first)
+            .select(*batch_cols, *AT_BAT_KEY, *[F.col("_first")[c].alias(c) for c in columns]))
+
+
+def index_at_bats(pitches: DataFrame, batch_cols: Sequence[str] = (BATCH_COLUMN,),
+                  columns: Sequence[str] = AT_BAT_COLUMNS) -> DataFrame:
     """Raw pitch rows -> one fingerprinted row per batch and at-bat.
 
     Columns: the batch columns, ``game_date``, ``game_pk``, ``at_bat_number``,
     ``batter``, ``pitcher``, ``inning``, ``pitch_sequence``,
-    ``pitch_sequence_hash`` and ``pitch_level_data``.
+    ``pitch_sequence_hash`` and ``pitch_level_data``.  With ``columns``, only
+    those (and the keys) are made, from only the pitch columns they need:
+    Spark cannot prune the fields of collected records by itself.
     """
     extra = [c for c in batch_cols if c != BATCH_COLUMN]
     conformed = conform_columns(pitches, keep_row_order=True, carry=extra)
-    folded = collect_pitches(conformed, batch_cols, with_pair_texts=True)
-    at_bats = (with_sequence(first_pitch_attributes(folded))
-               .withColumn("pitch_sequence_hash", fingerprint_of_text(text_from_items(F.col("pair_texts")))))
-    return at_bats.select(*batch_cols, "game_date", *AT_BAT_KEY, "batter", "pitcher", "inning",
-                          "pitch_sequence", "pitch_sequence_hash", "pitch_level_data")
+    first = [c for c in FIRST_PITCH_COLUMNS if c in columns]
+    if "pitch_level_data" in columns:
+        fields = INDEX_COLUMN_NAMES
+    elif set(SEQUENCE_COLUMNS) & set(columns):
+        fields = [*first, "pitch_type", "description"]
+    else:
+        return first_pitches(conformed, batch_cols, first).select(
+            *batch_cols, *[c for c in AT_BAT_COLUMNS if c in first or c in AT_BAT_KEY])
+    hashed = "pitch_sequence_hash" in columns
+    folded = collect_pitches(conformed, batch_cols, with_pair_texts=hashed, columns=fields)
+    at_bats = with_sequence(first_pitch_attributes(folded, first))
+    if hashed:
+        at_bats = at_bats.withColumn("pitch_sequence_hash",
+                                     fingerprint_of_text(text_from_items(F.col("pair_texts"))))
+    return at_bats.select(*batch_cols, *[c for c in AT_BAT_COLUMNS if c in columns or c in AT_BAT_KEY])
 
 
 def dedupe_keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -129,14 +155,17 @@ def latest_copies(at_bats: DataFrame, batch_order: Sequence[str] = (BATCH_COLUMN
 
 def seasonal_index(at_bats: DataFrame) -> DataFrame:
     """Deduped at-bats -> index rows: derive the season, drop undated at-bats."""
-    return with_season(at_bats).where(F.col("game_date").isNotNull()).select(*INDEX_OUTPUT)
+    dated = with_season(at_bats).where(F.col("game_date").isNotNull())
+    return dated.select(*[c for c in INDEX_OUTPUT if c in dated.columns])
 
 
-def build_season_index(pitches: DataFrame, batch_cols: Sequence[str] = (BATCH_COLUMN,)) -> DataFrame:
+def build_season_index(pitches: DataFrame, batch_cols: Sequence[str] = (BATCH_COLUMN,),
+                       columns: Sequence[str] = AT_BAT_COLUMNS) -> DataFrame:
     """Full build: fold every batch, keep each at-bat's newest copy, add the season.
 
     ``batch_cols`` name the batch a row was delivered in, most significant
     first; the copy from the greatest batch wins.  At-bats whose kept copy has
-    no date cannot be placed in a season and are left out.
+    no date cannot be placed in a season and are left out.  ``columns`` limits
+    the work to some columns besides keys, date and season.
     """
-    return seasonal_index(latest_copies(index_at_bats(pitches, batch_cols), batch_cols))
+    return seasonal_index(latest_copies(index_at_bats(pitches, batch_cols, ["game_date", *columns]), batch_cols))

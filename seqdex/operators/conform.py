@@ -13,6 +13,7 @@ from seqdex.schema import BATCH_COLUMN, INDEX_COLUMNS
 # Hidden column carrying each row's position in its file, used to break ties
 # between pitches with the same pitch_number ("table order").
 ROW_ORDER = "_row_order"
+ROW_ORDER_TYPE = "struct<file:string,row:bigint>"
 
 
 def game_date_as_date(df: DataFrame, name: str = "game_date") -> Column:
@@ -70,7 +71,7 @@ def conform_columns(df: DataFrame, keep_row_order: bool = False,
     cols += [F.col(c) for c in carry]
     if keep_row_order:
         cols.append(F.col(ROW_ORDER) if ROW_ORDER in df.columns
-                    else F.lit(None).cast("struct<file:bigint,row:bigint>").alias(ROW_ORDER))
+                    else F.lit(None).cast(ROW_ORDER_TYPE).alias(ROW_ORDER))
     return df.select(*cols)
 
 
@@ -94,12 +95,12 @@ def split_bad_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quarantine_bad_rows(raw: DataFrame, folder: str) -> DataFrame:
     """Write rows without an at-bat key to ``folder`` with a ``reason``; return the good rows.
 
-    The bad rows are written once, as their own Parquet dataset, so a build
-    that continues with the returned rows never sees them and they stay
-    available for inspection.
+    The bad rows are added to their own Parquet dataset, so a build that
+    continues with the returned rows never sees them and they stay available
+    for inspection.
     """
     good, bad = split_bad_rows(raw)
-    bad.write.mode("overwrite").parquet(folder)
+    bad.drop(ROW_ORDER).write.mode("append").parquet(folder)
     return good
 
 

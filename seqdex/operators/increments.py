@@ -29,16 +29,16 @@ def latest_month(index: DataFrame) -> DataFrame:
 def exclude_indexed(pitches: DataFrame, keys: DataFrame) -> DataFrame:
     """Keyed delivery rows whose at-bat key is not among ``keys``.
 
-    The stored keys are first cut to the keys the delivery mentions with a
-    broadcast semi-join (when the delivery's key set is small), so the index
-    is streamed once and never shuffled.
+    ``keys`` are distinct.  They are first cut to the keys the delivery mentions
+    with a broadcast semi-join (when the delivery's key set is small), so the
+    index is streamed once and never shuffled, and what is left of it is no
+    larger than that key set.
     """
     keyed = pitches.where(has_at_bat_key())
     delivered = keyed.select(*AT_BAT_KEY).distinct()
     small, ok = maybe_broadcast(delivered)
-    known = keys.join(small, AT_BAT_KEY, "left_semi") if ok else keys
-    known_side, _ = maybe_broadcast(known) if ok else (known, False)
-    return keyed.join(known_side, AT_BAT_KEY, "left_anti")
+    known = F.broadcast(keys.join(small, AT_BAT_KEY, "left_semi")) if ok else keys
+    return keyed.join(known, AT_BAT_KEY, "left_anti")
 
 
 def filter_after_month(pitches: DataFrame, month: str | None) -> DataFrame:
@@ -76,10 +76,7 @@ def merge_seasons(stored_touched: DataFrame, incoming: DataFrame) -> DataFrame:
 def upsert_change_report(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Each incoming (season, key): ``new``, ``changed`` or ``unchanged`` against the stored index."""
     new = incoming.select(*SEASON_KEY, F.col("pitch_sequence_hash").alias("new_hash"))
-    small, ok = maybe_broadcast(new.select(*SEASON_KEY))
     old = stored.select(*SEASON_KEY, F.col("pitch_sequence_hash").alias("old_hash"))
-    if ok:
-        old = old.join(small, SEASON_KEY, "left_semi")
     status = (F.when(F.col("old_hash").isNull(), F.lit("new"))
               .when(F.col("old_hash") != F.col("new_hash"), F.lit("changed"))
               .otherwise(F.lit("unchanged")))

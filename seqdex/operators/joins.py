@@ -5,29 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast.  A player register
+# Largest size, as JSON text, a side may have to be broadcast.  A player register
 # or a table of search requests sits far below this; beyond it the join
 # falls back to a shuffle.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 100_000_000
 
 # Number of salt values spreading one hot key over several tasks when a
 # lookup cannot be broadcast (one pitcher can throw a large share of pitches).
 LOOKUP_SALTS = 32
 
 
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (default ``BROADCAST_MAX_ROWS``).
+def fits_broadcast(df: DataFrame) -> bool:
+    """True when the rows of ``df`` take at most ``BROADCAST_MAX_BYTES``.
 
-    Reads at most ``max_rows + 1`` rows, so the check costs little even when
-    the answer is no.
+    Each task sends one number.  ``df`` is computed for the check, so it should
+    be a stored table, a checkpoint or cheap to derive from one.
     """
-    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= BROADCAST_MAX_BYTES
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
+def maybe_broadcast(df: DataFrame) -> tuple[DataFrame, bool]:
     """(``broadcast(df)``, True) if it passes the size check, else (``df``, False)."""
-    if fits_broadcast(df, max_rows):
+    if fits_broadcast(df):
         return F.broadcast(df), True
     return df, False
 
@@ -49,8 +49,7 @@ def hot_keys(facts: DataFrame, keys: str | list[str], share: float = HOT_KEY_SHA
 
 
 def skew_safe_join(facts: DataFrame, other: DataFrame, on: list[str], how: str = "inner",
-                   max_rows: int | None = None, salts: int = LOOKUP_SALTS,
-                   salt_cols: list[str] | None = None) -> DataFrame:
+                   salts: int = LOOKUP_SALTS, salt_cols: list[str] | None = None) -> DataFrame:
     """Equi-join on the columns ``on`` (same names on both sides), safe against hot keys.
 
     ``other`` is broadcast when it passes the size check.  Otherwise the key
@@ -59,29 +58,30 @@ def skew_safe_join(facts: DataFrame, other: DataFrame, on: list[str], how: str =
     hot key get a salt from a hash of their own values, the matching rows of
     ``other`` are repeated once per salt, and the join runs on the keys plus
     the salt.  A key with a third of all rows is spread over ``salts`` tasks
-    while every other key joins unsalted.  The salt is a hash, not a random
+    while every other key joins unsalted.  Rows without a key match nothing and
+    are spread as well.  The salt is a hash, not a random
     number, so a retried task sees the same rows; ``salt_cols`` names the
     columns it hashes (default: all of them).  ``how`` is ``inner`` or ``left``.
     """
-    small, ok = maybe_broadcast(other, max_rows)
+    small, ok = maybe_broadcast(other)
     if ok:
         return facts.join(small, on, how)
     hot = F.broadcast(hot_keys(facts, on).withColumn("_hot", F.lit(True)))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_cols or facts.columns)]), F.lit(salts)).cast("int")
+    no_key = F.array_contains(F.array(*[F.col(c).isNull() for c in on]), True)
     salted_facts = (facts.join(hot, on, "left")
-                    .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0))).drop("_hot"))
+                    .withColumn("_salt", F.when(F.col("_hot") | no_key, spread).otherwise(F.lit(0))).drop("_hot"))
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_other = other.join(hot, on, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
     return salted_facts.join(salted_other, [*on, "_salt"], how).drop("_salt")
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                how: str = "left", max_rows: int | None = None,
-                salts: int = LOOKUP_SALTS, salt_cols: list[str] | None = None) -> DataFrame:
+                how: str = "left", salts: int = LOOKUP_SALTS, salt_cols: list[str] | None = None) -> DataFrame:
     """Join facts to a dimension that is unique on ``dim_key``; see :func:`skew_safe_join`.
 
     The dimension's key column is dropped from the result.
     """
     renamed = dim.withColumnRenamed(dim_key, fact_key) if dim_key != fact_key else dim
-    joined = skew_safe_join(facts, renamed, [fact_key], how, max_rows, salts, salt_cols)
+    joined = skew_safe_join(facts, renamed, [fact_key], how, salts, salt_cols)
     return joined.select(*facts.columns, *[c for c in renamed.columns if c != fact_key])

@@ -39,15 +39,15 @@ def top_sequences_per_season(frequency: DataFrame, k: int = 10) -> DataFrame:
     distinct count values of a season (at most about sqrt(2 * at-bats) of
     them) with the number of sequences at each value, then joined back to
     the sequences.  No task ever ranks or sorts a season's sequences, however
-    many of them tie.
+    many of them tie.  At most ``k`` count values of a season are kept, so
+    those ranks are broadcast.
     """
     by_count = frequency.groupBy("game_year", "at_bats").agg(F.count(F.lit(1)).alias("_n"))
     higher = Window.partitionBy("game_year").orderBy(F.col("at_bats").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     ranks = (by_count.withColumn("rank", (F.lit(1) + F.coalesce(F.sum("_n").over(higher), F.lit(0))).cast("int"))
              .where(F.col("rank") <= k).select("game_year", "at_bats", "rank"))
-    small, _ = maybe_broadcast(ranks)
-    return (frequency.join(small, ["game_year", "at_bats"])
+    return (frequency.join(F.broadcast(ranks), ["game_year", "at_bats"])
             .select("game_year", "rank", "pitch_sequence_hash", "pitch_sequence", "at_bats"))
 
 
@@ -107,8 +107,7 @@ def heavy_sequences(index: DataFrame, share: float = 0.01, error: float = 0.001)
     merged = summaries.groupBy("game_year", "pitch_sequence_hash").agg(F.sum("n").alias("n"))
     totals = merged.where(F.col("pitch_sequence_hash").isNull()).select("game_year", F.col("n").alias("total"))
     estimates = merged.where(F.col("pitch_sequence_hash").isNotNull())
-    small, _ = maybe_broadcast(totals)
-    return (estimates.join(small, "game_year")
+    return (estimates.join(F.broadcast(totals), "game_year")
             .where(F.col("n") >= F.lit(share - error) * F.col("total"))
             .select("game_year", "pitch_sequence_hash", F.col("n").cast("bigint").alias("approx_at_bats")))
 

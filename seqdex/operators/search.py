@@ -10,16 +10,11 @@ from seqdex.functions.fingerprint import literal_fingerprint, sequence_fingerpri
 from seqdex.functions.text import (
     full_name, headline, headshot_url, search_link, speed_text, title_case, zone_text,
 )
-from seqdex.operators import joins
 from seqdex.operators.joins import lookup_join, maybe_broadcast, skew_safe_join
 from seqdex.schema import HISTORY_START, MAX_PATTERN_LENGTH, OUTCOMES, PITCH_CODES
 
 MATCH_COLUMNS = ["game_pk", "at_bat_number", "game_date", "pitcher", "batter"]
 
-# Request rows (one per request and month) carry a pattern of up to ten
-# pairs, a few hundred bytes; this many stay well under 100 MB when broadcast.
-REQUEST_BROADCAST_ROWS = 200_000
-
 
 def pattern_of(pitch_types: Column, outcomes: Column) -> Column:
     """Pairs ``(pitch_types[i], outcomes[i])`` up to the shorter list; null if either is null."""
@@ -72,6 +67,12 @@ def valid_requests(requests: DataFrame, strict: bool = True) -> DataFrame:
     return enc.where(request_is_valid(F.col("start_date"), F.col("end_date")))
 
 
+def _requested(index: DataFrame, valid: DataFrame) -> DataFrame:
+    """At-bats whose fingerprint any of the encoded requests asks for."""
+    wanted, _ = maybe_broadcast(valid.select(F.col("pattern_hash").alias("pitch_sequence_hash")).distinct())
+    return index.join(wanted, "pitch_sequence_hash", "left_semi")
+
+
 def batch_search(index: DataFrame, requests: DataFrame, strict: bool = True) -> DataFrame:
     """Every (request, at-bat) pair where the at-bat's whole sequence equals the pattern.
 
@@ -87,21 +88,30 @@ def batch_search(index: DataFrame, requests: DataFrame, strict: bool = True) ->
     req = valid.select("search_id", "pattern", F.col("pattern_hash").alias("pitch_sequence_hash"),
                        "start_date", "end_date",
                        F.explode(month_starts(F.col("start_date"), F.col("end_date"))).alias("month"))
-    wanted, _ = maybe_broadcast(valid.select(F.col("pattern_hash").alias("pitch_sequence_hash")).distinct())
-    cand = (index.select(*MATCH_COLUMNS, "pitch_sequence", "pitch_sequence_hash")
-            .join(wanted, "pitch_sequence_hash", "left_semi")
+    cand = (_requested(index, valid).select(*MATCH_COLUMNS, "pitch_sequence", "pitch_sequence_hash")
             .withColumn("month", F.trunc("game_date", "MM")))
     joined = skew_safe_join(cand, req, ["pitch_sequence_hash", "month"], "inner",
-                            max_rows=min(REQUEST_BROADCAST_ROWS, joins.BROADCAST_MAX_ROWS),
                             salt_cols=["game_pk", "at_bat_number"])
     hits = joined.where((F.col("game_date") >= F.col("start_date")) & (F.col("game_date") <= F.col("end_date"))
                         & (F.col("pitch_sequence") == F.col("pattern")))
     return hits.select(F.col("search_id").cast("bigint").alias("search_id"), *MATCH_COLUMNS)
 
 
-def search_match_counts(requests: DataFrame, matches: DataFrame) -> DataFrame:
-    """One row per request: validity and number of matches (0 when none or invalid)."""
-    counts = matches.groupBy("search_id").agg(F.count(F.lit(1)).alias("matches"))
+def search_match_counts(index: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row per request: validity and number of matches (0 when none or invalid).
+
+    At-bats are first counted per sequence and day, so thousands of requests for
+    one popular pattern meet its playing days, not each of its at-bats.
+    """
+    valid = valid_requests(requests)
+    days = (_requested(index, valid).groupBy("pitch_sequence_hash", "pitch_sequence", "game_date")
+            .agg(F.count(F.lit(1)).alias("_n")))
+    asked = valid.select("search_id", "start_date", "end_date", "pattern",
+                         F.col("pattern_hash").alias("pitch_sequence_hash"))
+    met = skew_safe_join(days, asked, ["pitch_sequence_hash"]).where(
+        F.col("game_date").between(F.col("start_date"), F.col("end_date"))
+        & (F.col("pitch_sequence") == F.col("pattern")))
+    counts = met.groupBy("search_id").agg(F.sum("_n").alias("matches"))
     enc = encode_patterns(requests).select(
         "search_id", request_is_valid(F.col("start_date"), F.col("end_date")).alias("is_valid"))
     return (enc.join(counts, "search_id", "left")
@@ -192,9 +202,11 @@ def distinct_players(matches: DataFrame) -> DataFrame:
 
 
 def lookup_players(players: DataFrame, ids: DataFrame) -> DataFrame:
-    """Register rows whose ``key_mlbam`` is among ``ids.player_id``, unchanged."""
-    small, _ = maybe_broadcast(ids)
-    return players.join(small, players["key_mlbam"] == small["player_id"], "left_semi")
+    """Register rows whose ``key_mlbam`` is among ``ids.player_id``, unchanged.
+
+    Spark picks the join by the size the ids turn out to have.
+    """
+    return players.join(ids, players["key_mlbam"] == ids["player_id"], "left_semi")
 
 
 def explode_pitches(at_bats: DataFrame) -> DataFrame:

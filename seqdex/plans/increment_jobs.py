@@ -16,7 +16,7 @@ from seqdex.sources.seasons import read_seasons, write_seasons
 
 def existing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """At-bat keys already in the index."""
-    return increments.existing_keys(tables.events_index(spark, data_dir))
+    return increments.existing_keys(tables.events_index(spark, data_dir, "game_date"))
 
 
 EXISTING_KEYS_SQL = f"""
@@ -27,7 +27,7 @@ SELECT DISTINCT game_pk, at_bat_number FROM idx
 
 def latest_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily high-water mark of the index."""
-    return increments.latest_date(tables.events_index(spark, data_dir))
+    return increments.latest_date(tables.events_index(spark, data_dir, "game_date"))
 
 
 LATEST_DATE_SQL = f"""
@@ -38,7 +38,7 @@ SELECT max(game_date) AS latest_date FROM idx
 
 def latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly high-water mark of the index."""
-    return increments.latest_month(tables.events_index(spark, data_dir))
+    return increments.latest_month(tables.events_index(spark, data_dir, "game_date"))
 
 
 LATEST_MONTH_SQL = f"""
@@ -49,7 +49,7 @@ SELECT strftime(max(game_date), '%Y-%m') AS latest_month FROM idx
 
 def exclude_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redelivered rows of at-bats the index does not hold yet."""
-    keys = increments.existing_keys(tables.events_index(spark, data_dir))
+    keys = increments.existing_keys(tables.events_index(spark, data_dir, "game_date"))
     rd = tables.raw_columns(tables.pitch_redeliveries(spark, data_dir))
     return increments.exclude_indexed(rd, keys).select(*RAW_COLUMN_NAMES)
 
@@ -70,7 +70,7 @@ def _all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_after_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rows the monthly append would take: batches after the mark month."""
-    mark = increments.latest_month(tables.events_index(spark, data_dir)).first()[0]
+    mark = increments.latest_month(tables.events_index(spark, data_dir, "game_date")).first()[0]
     return increments.filter_after_month(_all_deliveries(spark, data_dir), mark).select(*RAW_COLUMN_NAMES)
 
 
@@ -85,7 +85,7 @@ WHERE rows.source_batch > mark.m AND CAST(rows.game_date AS DATE) > CAST(mark.m
 
 def filter_since_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rows the daily append would take: from the mark date on."""
-    mark = increments.latest_date(tables.events_index(spark, data_dir)).first()[0]
+    mark = increments.latest_date(tables.events_index(spark, data_dir, "game_date")).first()[0]
     return increments.filter_since_date(_all_deliveries(spark, data_dir), mark).select(*RAW_COLUMN_NAMES)
 
 
@@ -166,8 +166,8 @@ def rebuild_from_all_landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, changed and unchanged at-bats of the redelivery upsert."""
-    return increments.upsert_change_report(tables.events_index(spark, data_dir),
-                                           tables.incoming_index(spark, data_dir))
+    return increments.upsert_change_report(tables.events_index(spark, data_dir, "pitch_sequence_hash"),
+                                           tables.incoming_index(spark, data_dir, "pitch_sequence_hash"))
 
 
 UPSERT_CHANGE_REPORT_SQL = f"""
@@ -269,7 +269,7 @@ REFRESH_INDEX_SQL = _appended_sql(
 def index_new_at_bats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-batch at-bats of the redeliveries whose key the ``pitch_events`` index lacks."""
     return increments.index_new_at_bats(tables.pitch_redeliveries(spark, data_dir),
-                                        tables.events_index(spark, data_dir))
+                                        tables.events_index(spark, data_dir, "game_date"))
 
 
 INDEX_NEW_AT_BATS_SQL = f"""

@@ -60,7 +60,7 @@ def index_at_bats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_pitch_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date, batter, pitcher and inning of each batch's at-bat, from its first pitch."""
-    return tables.events_at_bats(spark, data_dir).select(
+    return tables.events_at_bats(spark, data_dir, *atbats.FIRST_PITCH_COLUMNS).select(
         BATCH_COLUMN, "game_pk", "at_bat_number", "game_date", "batter", "pitcher", "inning")
 
 
@@ -72,7 +72,7 @@ SELECT source_batch, game_pk, at_bat_number, game_date, batter, pitcher, inning
 
 def with_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's at-bat reduced to its ordered (pitch type, outcome) pairs."""
-    return tables.events_at_bats(spark, data_dir).select(
+    return tables.events_at_bats(spark, data_dir, "pitch_sequence").select(
         BATCH_COLUMN, "game_pk", "at_bat_number", "pitch_sequence")
 
 
@@ -84,7 +84,7 @@ SELECT source_batch, game_pk, at_bat_number, pitch_sequence FROM at_bats
 
 def with_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's at-bat with its fingerprint text and SHA-1."""
-    ab = atbats.with_fingerprint(tables.events_at_bats(spark, data_dir), with_text=True)
+    ab = atbats.with_fingerprint(tables.events_at_bats(spark, data_dir, "pitch_sequence"), with_text=True)
     return ab.select(BATCH_COLUMN, "game_pk", "at_bat_number", "pitch_sequence_text",
                      "pitch_sequence_hash")
 
@@ -171,7 +171,7 @@ FROM d GROUP BY source_batch
 
 def overlapping_at_bats(spark: SparkSession, data_dir: str) -> DataFrame:
     """At-bats delivered in several monthly files, whether copies differ, which one is kept."""
-    return reports.overlapping_at_bats(tables.events_at_bats(spark, data_dir))
+    return reports.overlapping_at_bats(tables.events_at_bats(spark, data_dir, "pitch_sequence_hash"))
 
 
 OVERLAPPING_AT_BATS_SQL = f"""
@@ -185,7 +185,7 @@ FROM at_bats GROUP BY game_pk, at_bat_number HAVING count(*) >= 2
 
 def season_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """At-bats per season of the index, plus the total."""
-    return reports.season_counts(tables.events_index(spark, data_dir))
+    return reports.season_counts(tables.events_index(spark, data_dir, "game_date"))
 
 
 SEASON_COUNTS_SQL = f"""
@@ -198,7 +198,7 @@ SELECT NULL, count(*) FROM idx
 
 def sequence_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """At-bats per season and exact sequence."""
-    return reports.sequence_frequency(tables.events_index(spark, data_dir))
+    return reports.sequence_frequency(tables.events_index(spark, data_dir, *atbats.SEQUENCE_COLUMNS))
 
 
 SEQUENCE_FREQUENCY_SQL = f"""
@@ -216,7 +216,7 @@ def top_sequences_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
     would be folded twice.
     """
     checkpoint_base(spark)
-    frequency = reports.sequence_frequency(tables.events_index(spark, data_dir)).checkpoint(eager=True)
+    frequency = reports.sequence_frequency(tables.events_index(spark, data_dir, *atbats.SEQUENCE_COLUMNS)).checkpoint(eager=True)
     return reports.top_sequences_per_season(frequency)
 
 
@@ -235,17 +235,17 @@ SELECT game_year, rank, pitch_sequence_hash, pitch_sequence, at_bats FROM ranked
 
 def approx_distinct_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """At-bats and estimated distinct sequences per season."""
-    return reports.approx_distinct_sequences(tables.events_index(spark, data_dir))
+    return reports.approx_distinct_sequences(tables.events_index(spark, data_dir, "pitch_sequence_hash"))
 
 
 def approx_top_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequences holding at least 1% of their season's at-bats."""
-    return reports.heavy_sequences(tables.events_index(spark, data_dir), share=0.01)
+    return reports.heavy_sequences(tables.events_index(spark, data_dir, "pitch_sequence_hash"), share=0.01)
 
 
 def unsearchable_at_bats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indexed at-bats no valid search can find, with the reason."""
-    return reports.unsearchable_at_bats(tables.events_index(spark, data_dir))
+    return reports.unsearchable_at_bats(tables.events_index(spark, data_dir, "pitch_sequence"))
 
 
 _CODES_SQL = ", ".join(f"'{c}'" for c in PITCH_CODES)
@@ -270,7 +270,7 @@ FROM flags WHERE n_pitches > {MAX_PATTERN_LENGTH} OR any_null OR any_unlisted
 
 def unknown_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index player ids missing from the register, with their at-bat counts."""
-    return reports.unknown_players(tables.events_index(spark, data_dir), tables.players(spark, data_dir))
+    return reports.unknown_players(tables.events_index(spark, data_dir, "batter", "pitcher"), tables.players(spark, data_dir))
 
 
 UNKNOWN_PLAYERS_SQL = f"""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seqdex.operators import conform, increments, search
+from seqdex.operators import conform, search
+from seqdex.operators.atbats import SEQUENCE_COLUMNS
 from seqdex.plans import tables
 from seqdex.plans.reference_sql import (
     display_rows_sql, index_cte, pitch_rows_cte, sequence_text_sql, title_case_sql,
@@ -46,7 +48,7 @@ FROM enc
 
 def batch_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored request answered at once against the index."""
-    return search.batch_search(tables.events_index(spark, data_dir),
+    return search.batch_search(tables.events_index(spark, data_dir, *search.MATCH_COLUMNS, "pitch_sequence", "pitch_sequence_hash"),
                                tables.sequence_searches(spark, data_dir))
 
 
@@ -81,8 +83,7 @@ SELECT * FROM hits
 def search_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity and match count of every stored request."""
     requests = tables.sequence_searches(spark, data_dir)
-    matches = search.batch_search(tables.events_index(spark, data_dir), requests)
-    return search.search_match_counts(requests, matches)
+    return search.search_match_counts(tables.events_index(spark, data_dir, *SEQUENCE_COLUMNS), requests)
 
 
 SEARCH_MATCH_COUNTS_SQL = f"""
@@ -93,16 +94,15 @@ GROUP BY r.search_id, r.is_valid
 """
 
 
-def search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def _searchable_index(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The index from the start of the searchable history to its latest game."""
+    index = tables.events_index(spark, data_dir, *columns)
+    return index.where(F.col("game_date") >= F.lit(HISTORY_START).cast("date"))
+
+
+def search_matches(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Index rows matching the default request (before names and links)."""
-    index = tables.events_index(spark, data_dir)
-    end = increments.latest_date(index).first()[0]
-    if end is None:
-        return index.limit(0)
-    start = HISTORY_START
-    types = [t for t, _ in DEFAULT_PATTERN]
-    outcomes = [o for _, o in DEFAULT_PATTERN]
-    return search.search(index, types, outcomes, start, end)
+    return search.filter_sequence(_searchable_index(spark, data_dir, *columns), *zip(*DEFAULT_PATTERN))
 
 
 _DEFAULT_MATCHES_SQL = f"""
@@ -155,14 +155,18 @@ FROM matches m LEFT JOIN names p ON p.key_mlbam = m.pitcher LEFT JOIN names b ON
 """
 
 
+def _matched_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search_matches(spark, data_dir, "batter", "pitcher", *SEQUENCE_COLUMNS)
+
+
 def distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct pitcher and batter ids of the single search's matches."""
-    return search.distinct_players(search_matches(spark, data_dir))
+    return search.distinct_players(_matched_players(spark, data_dir))
 
 
 def lookup_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register rows of the players in the single search's matches."""
-    ids = search.distinct_players(search_matches(spark, data_dir))
+    ids = search.distinct_players(_matched_players(spark, data_dir))
     return search.lookup_players(tables.players(spark, data_dir), ids)
 
 
@@ -173,7 +177,7 @@ def search_pitch_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every indexed at-bat with its pitcher's and batter's full names."""
-    named = search.attach_names(tables.events_index(spark, data_dir), tables.players(spark, data_dir))
+    named = search.attach_names(tables.events_index(spark, data_dir, "batter", "pitcher"), tables.players(spark, data_dir))
     return named.select("game_pk", "at_bat_number", "pitcher", "batter", "pitcher_name", "batter_name")
 
 
@@ -198,7 +202,7 @@ SELECT key_mlbam, name_first || ' ' || name_last AS full_name FROM players
 
 def with_headshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pitcher and batter image links of every indexed at-bat."""
-    return search.with_headshots(tables.events_index(spark, data_dir)).select(
+    return search.with_headshots(tables.events_index(spark, data_dir, "batter", "pitcher")).select(
         "game_pk", "at_bat_number", "pitcher_img", "batter_img")
 
 
@@ -213,7 +217,7 @@ FROM idx
 
 def with_search_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pitch-search link of every indexed at-bat."""
-    return search.with_search_link(tables.events_index(spark, data_dir)).select(
+    return search.with_search_link(tables.events_index(spark, data_dir, "batter", "pitcher", "inning")).select(
         "game_pk", "at_bat_number", "statcast_url")
 
 
@@ -232,7 +236,7 @@ FROM idx
 
 def with_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline of every indexed at-bat: title-cased names and the long date."""
-    named = search.attach_names(tables.events_index(spark, data_dir), tables.players(spark, data_dir),
+    named = search.attach_names(tables.events_index(spark, data_dir, "batter", "pitcher"), tables.players(spark, data_dir),
                                 titles=True)
     return search.with_headline(named).select("game_pk", "at_bat_number", "headline")
 

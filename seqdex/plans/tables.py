@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqdex.operators.atbats import build_season_index, index_at_bats
+from seqdex.operators.atbats import AT_BAT_COLUMNS, build_season_index, index_at_bats
 from seqdex.schema import RAW_COLUMN_NAMES
 from seqdex.sources.pitch_files import read_pitch_table
 
@@ -41,16 +41,17 @@ def raw_columns(df: DataFrame) -> DataFrame:
     return df.select(*RAW_COLUMN_NAMES)
 
 
-def events_at_bats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-batch at-bats folded from ``pitch_events``."""
-    return index_at_bats(pitch_events(spark, data_dir))
+def events_at_bats(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Per-batch at-bats folded from ``pitch_events``; with ``columns``, only those and the keys."""
+    return index_at_bats(pitch_events(spark, data_dir), columns=columns or AT_BAT_COLUMNS)
 
 
-def events_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The season index a full build makes from ``pitch_events``."""
-    return build_season_index(pitch_events(spark, data_dir))
+def events_index(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The season index a full build makes from ``pitch_events``; with ``columns``, only those,
+    the keys, the date and the season."""
+    return build_season_index(pitch_events(spark, data_dir), columns=columns or AT_BAT_COLUMNS)
 
 
-def incoming_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def incoming_index(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The at-bats an upsert of ``pitch_redeliveries`` brings, newest copy per key."""
-    return build_season_index(pitch_redeliveries(spark, data_dir))
+    return build_season_index(pitch_redeliveries(spark, data_dir), columns=columns or AT_BAT_COLUMNS)

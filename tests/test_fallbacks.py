@@ -7,7 +7,7 @@ from tests.compare import rows_of
 
 def _both(fn, monkeypatch):
     broadcast = rows_of(fn())
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 0)
     shuffled = rows_of(fn())
     return broadcast, shuffled
 
@@ -56,7 +56,7 @@ def test_salted_lookup_with_a_hot_key(spark, monkeypatch):
     facts = spark.createDataFrame([(i, 1 if i % 3 == 0 else (999 if i % 97 == 0 else 2 + i % 399))
                                    for i in range(3000)], "id long, k long")
     dim = spark.createDataFrame([(k, f"name{k}") for k in range(1, 401)], "key long, name string")
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 0)
     got = sorted(tuple(r) for r in joins.lookup_join(facts, dim, "k", "key", salt_cols=["id"])
                  .select("id", "k", "name").collect())
     want = sorted((i, k, None if k == 999 else f"name{k}")

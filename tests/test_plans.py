@@ -64,3 +64,29 @@ def test_top_sequences_rank_count_values_not_sequences(spark, sf0001):
     assert len(ranking) == 1 and "sum(_n" in ranking[0]
     assert not any("rank(" in a for a in window_args)
     assert nodes(plan, "BroadcastHashJoin") == 1
+
+
+def test_latest_date_reads_only_what_it_needs(spark, sf0001):
+    from seqdex.plans import increment_jobs
+
+    schema = re.search(r"ReadSchema: struct<(.*)>", plan_of(increment_jobs.latest_date(spark, sf0001))).group(1)
+    assert {c.split(":")[0] for c in schema.split(",")} == {
+        "source_batch", "game_pk", "at_bat_number", "pitch_number", "game_date"}
+
+
+def test_match_counts_join_days_not_at_bats(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up index and requests: 300 equal at-bats over 3 days, and 50 requests for them.
+    index = spark.range(300).select(
+        F.array(F.struct(F.lit("FF").alias("pitch_type"), F.lit("ball").alias("description"))).alias("pitch_sequence"),
+        F.date_add(F.lit("2024-05-01").cast("date"), (F.col("id") % 3).cast("int")).alias("game_date"))
+    from seqdex.operators.atbats import with_fingerprint
+
+    requests = spark.range(50).select(
+        F.col("id").alias("search_id"), F.array(F.lit("FF")).alias("pitch_types"), F.array(F.lit("ball")).alias("outcomes"),
+        F.lit("2024-05-02").cast("date").alias("start_date"),
+        F.when(F.col("id") == 0, F.lit("2024-05-01")).otherwise(F.lit("2024-05-03")).cast("date").alias("end_date"))
+    got = {r.search_id: (r.is_valid, r.matches)
+           for r in search.search_match_counts(with_fingerprint(index), requests).collect()}
+    assert got == {0: (False, 0)} | {i: (True, 200) for i in range(1, 50)}

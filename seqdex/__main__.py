@@ -1,17 +1,19 @@
 """Command line for the maintenance and search jobs.
 
-    python -m seqdex build --landing landing/ --index index/
+    python -m seqdex build --landing landing/ --index index/ [--quarantine bad/]
     python -m seqdex append-month --landing landing/ --index index/
     python -m seqdex append-since --landing landing/ --index index/ [--mark 2026-07-01]
-    python -m seqdex refresh --feed feed/ --landing landing/ --index index/ --as-of 2026-10-31
-    python -m seqdex backfill --feed feed/ --landing landing/ --start 2015-01-01 --as-of 2026-10-31
+    python -m seqdex refresh --feed feed/ --landing landing/ --index index/ --as-of 2026-10-31 --delivery feed
+    python -m seqdex backfill --feed feed/ --landing landing/ --start 2015-01-01 --as-of 2026-10-31 --delivery feed
     python -m seqdex search --index index/ --players players/ --types FF,FF \\
         --outcomes called_strike,hit_into_play --start 2024-01-01 --end 2025-12-31 --out matches/
     python -m seqdex batch-search --index index/ --requests requests/ --out answers/
     python -m seqdex validate --index index/ [--out broken/]
     python -m seqdex report --index index/
 
-Paths are anything Spark can read or write.  Reports are printed; search
+Paths are anything Spark can read or write; ``landing/`` may also hold files
+named by month.  ``--delivery`` names what is landed: landing it again replaces
+it, and leaves other deliveries.  Reports are printed; search
 results are written as Parquet when ``--out`` is given, else shown.
 """
 
@@ -22,6 +24,7 @@ import argparse
 from seqdex.operators import reports, search
 from seqdex.plans import upserts
 from seqdex.session import build_session
+from seqdex.sources.pitch_files import read_pitch_table
 from seqdex.sources.seasons import read_seasons, scan_seasons
 
 
@@ -33,13 +36,15 @@ def _parser() -> argparse.ArgumentParser:
         c = sub.add_parser(name)
         c.add_argument("--landing", required=True)
         c.add_argument("--index", required=True)
+        if name == "build":
+            c.add_argument("--quarantine", default=None, help="folder for unreadable files' names and unusable rows")
         if name == "append-since":
             c.add_argument("--mark", default=None)
     c = sub.add_parser("refresh")
-    for a in ("--feed", "--landing", "--index", "--as-of"):
+    for a in ("--feed", "--landing", "--index", "--as-of", "--delivery"):
         c.add_argument(a, required=True)
     c = sub.add_parser("backfill")
-    for a in ("--feed", "--landing", "--start", "--as-of"):
+    for a in ("--feed", "--landing", "--start", "--as-of", "--delivery"):
         c.add_argument(a, required=True)
     c = sub.add_parser("search")
     for a in ("--index", "--players", "--types", "--outcomes", "--start", "--end"):
@@ -59,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _emit(df, out: str | None) -> None:
     if out:
-        df.write.mode("overwrite").parquet(out)
+        df.write.parquet(out)
     else:
         df.show(truncate=False)
 
@@ -69,7 +74,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master) if args.master else build_session()
     cmd = args.command
     if cmd == "build":
-        report = upserts.build_index(spark, args.landing, args.index)
+        report = upserts.build_index(spark, args.landing, args.index, args.quarantine)
         if report is None:
             print("nothing landed")
         else:
@@ -80,11 +85,11 @@ def main(argv: list[str] | None = None) -> None:
         report = job(spark, args.landing, args.index, **extra)
         print("no index yet" if report is None else report.collect())
     elif cmd == "refresh":
-        feed = spark.read.parquet(args.feed)
-        report = upserts.refresh(spark, feed, args.landing, args.index, args.as_of)
+        feed = read_pitch_table(spark, args.feed)
+        report = upserts.refresh(spark, feed, args.landing, args.index, args.as_of, args.delivery)
         print("no index yet" if report is None else report.collect())
     elif cmd == "backfill":
-        upserts.backfill(spark, spark.read.parquet(args.feed), args.landing, args.start, args.as_of)
+        upserts.backfill(spark, read_pitch_table(spark, args.feed), args.landing, args.start, args.as_of, args.delivery)
     elif cmd == "search":
         index = scan_seasons(spark, args.index, args.start, args.end)
         hits = search.search(index, args.types.split(","), args.outcomes.split(","), args.start, args.end)

@@ -205,7 +205,7 @@ def append_by_month_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     index_dir, landing = _stored_events_index(spark), scratch_dir(spark, "landing")
     write_seasons(tables.events_index(spark, data_dir), index_dir)
-    land_rows(tables.raw_columns(tables.pitch_redeliveries(spark, data_dir)), landing)
+    land_rows(tables.pitch_redeliveries(spark, data_dir), landing, "redelivery")
     append_by_month(spark, landing, index_dir)
     return read_seasons(spark, index_dir)
 
@@ -218,7 +218,7 @@ def append_since_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     index_dir, landing = _stored_events_index(spark), scratch_dir(spark, "landing")
     write_seasons(tables.events_index(spark, data_dir), index_dir)
-    land_rows(tables.raw_columns(tables.pitch_redeliveries(spark, data_dir)), landing)
+    land_rows(tables.pitch_redeliveries(spark, data_dir), landing, "redelivery")
     append_since(spark, landing, index_dir)
     return read_seasons(spark, index_dir)
 
@@ -230,8 +230,7 @@ def refresh_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     index_dir, landing = _stored_events_index(spark), scratch_dir(spark, "landing")
     write_seasons(tables.events_index(spark, data_dir), index_dir)
-    refresh(spark, tables.raw_columns(tables.pitch_redeliveries(spark, data_dir)), landing, index_dir,
-            REFRESH_AS_OF)
+    refresh(spark, tables.pitch_redeliveries(spark, data_dir), landing, index_dir, REFRESH_AS_OF, "redelivery")
     return read_seasons(spark, index_dir)
 
 

@@ -19,7 +19,7 @@ DELIVERY_AS_OF = "2026-10-31"
 def land_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the redeliveries under the month of their game date and read them back."""
     folder = scratch_dir(spark, "landing")
-    land_rows_monthly(tables.raw_columns(tables.pitch_redeliveries(spark, data_dir)), folder)
+    land_rows_monthly(tables.pitch_redeliveries(spark, data_dir), folder, "redelivery")
     return read_landed(spark, folder)
 
 
@@ -76,8 +76,8 @@ def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land redelivered rows for every month ``pitch_events`` has no batch for; read them back."""
     folder = scratch_dir(spark, "backfill")
     landed = tables.pitch_events(spark, data_dir).select("source_batch")
-    feed = tables.raw_columns(tables.pitch_redeliveries(spark, data_dir))
-    backfill(spark, feed, folder, HISTORY_START, DELIVERY_AS_OF, landed=landed)
+    feed = tables.pitch_redeliveries(spark, data_dir)
+    backfill(spark, feed, folder, HISTORY_START, DELIVERY_AS_OF, "redelivery", landed=landed)
     return read_landed(spark, folder)
 
 

@@ -7,19 +7,25 @@ seasons or months ever reach the Spark driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqdex.operators import atbats, increments, reports
-from seqdex.operators.joins import maybe_broadcast
+from seqdex.operators.conform import quarantine_bad_rows
+from seqdex.schema import BATCH_COLUMN, DELIVERY_COLUMN
 from seqdex.session import checkpoint_base, is_missing
 from seqdex.sources.landing import landed_batches, monthly_rows, write_monthly
-from seqdex.sources.pitch_files import read_pitch_table
+from seqdex.sources.pitch_files import holds_monthly_files, read_pitch_table, scan_pitch_files_tolerant
 from seqdex.sources.seasons import read_seasons, write_seasons
 from seqdex.functions.calendar import month_starts
 
 
+log = logging.getLogger(__name__)
+
+
 def try_read_seasons(spark: SparkSession, index_dir: str) -> DataFrame | None:
     """The stored index, or None when there is none yet."""
     try:
@@ -30,14 +36,35 @@ def try_read_seasons(spark: SparkSession, index_dir: str) -> DataFrame | None:
         return None
 
 
-def try_read_landed(spark: SparkSession, landing_dir: str) -> DataFrame | None:
-    """The landed pitch rows, or None when nothing has been landed yet."""
-    try:
-        return read_pitch_table(spark, landing_dir)
-    except AnalysisException as e:
-        if not is_missing(e):
-            raise
-        return None
+def try_read_landed(spark: SparkSession, landing_dir: str, quarantine_dir: str | None = None) -> DataFrame | None:
+    """The landed pitch rows, or None when nothing has been landed yet.
+
+    ``landing_dir`` is a landing folder or a folder of files named by month
+    (``2024-05.parquet``), whose schemas may differ.  Monthly files that cannot be
+    read are left out, and logged.  With ``quarantine_dir`` they are also listed
+    in its ``files``, and rows without an at-bat key are written to its ``rows``.
+    """
+    if holds_monthly_files(spark, landing_dir):
+        landed, rejected = scan_pitch_files_tolerant(spark, landing_dir)
+        if n := rejected.count():
+            log.warning("%d files of %s cannot be read and are left out", n, landing_dir)
+            if quarantine_dir:
+                rejected.write.mode("append").parquet(f"{quarantine_dir}/files")
+    else:
+        try:
+            landed = read_pitch_table(spark, landing_dir)
+        except AnalysisException as e:
+            if not is_missing(e):
+                raise
+            return None
+    if DELIVERY_COLUMN in landed.columns:
+        landed = landed.withColumn(DELIVERY_COLUMN, F.col(DELIVERY_COLUMN).cast("string"))
+    return quarantine_bad_rows(landed, f"{quarantine_dir}/rows") if quarantine_dir else landed
+
+
+def index_landed(landed: DataFrame) -> DataFrame:
+    """The index rows of landed pitches: each at-bat from the newest month and delivery holding it."""
+    return atbats.build_season_index(landed, [c for c in (BATCH_COLUMN, DELIVERY_COLUMN) if c in landed.columns])
 
 
 def upsert_into(spark: SparkSession, index_dir: str, incoming: DataFrame) -> DataFrame:
@@ -65,17 +92,19 @@ def upsert_into(spark: SparkSession, index_dir: str, incoming: DataFrame) -> Dat
     return report
 
 
-def build_index(spark: SparkSession, landing_dir: str, index_dir: str) -> DataFrame | None:
+def build_index(spark: SparkSession, landing_dir: str, index_dir: str,
+                quarantine_dir: str | None = None) -> DataFrame | None:
     """Rebuild the seasons of every landed batch; seasons absent from the input keep their files.
 
+    See :func:`try_read_landed` for the folders it reads and what goes to ``quarantine_dir``.
+
     Returns the at-bats per season of the stored index after the build, plus the total,
     or None (and writes nothing) when nothing has been landed.
     """
-    landed = try_read_landed(spark, landing_dir)
+    landed = try_read_landed(spark, landing_dir, quarantine_dir)
     if landed is None:
         return None
-    index = atbats.build_season_index(landed)
-    write_seasons(index, index_dir)
+    write_seasons(index_landed(landed), index_dir)
     return reports.season_counts(read_seasons(spark, index_dir))
 
 
@@ -89,7 +118,7 @@ def append_by_month(spark: SparkSession, landing_dir: str, index_dir: str) -> Da
         return None
     mark = increments.latest_month(stored).first()[0]
     rows = increments.filter_after_month(landed, mark)
-    return upsert_into(spark, index_dir, atbats.build_season_index(rows))
+    return upsert_into(spark, index_dir, index_landed(rows))
 
 
 def append_since(spark: SparkSession, landing_dir: str, index_dir: str, mark=None) -> DataFrame | None:
@@ -103,7 +132,7 @@ def append_since(spark: SparkSession, landing_dir: str, index_dir: str, mark=Non
     if mark is None:
         mark = increments.latest_date(stored).first()[0]
     rows = increments.filter_since_date(landed, mark)
-    return upsert_into(spark, index_dir, atbats.build_season_index(rows))
+    return upsert_into(spark, index_dir, index_landed(rows))
 
 
 def month_windows(spark: SparkSession, start, end) -> DataFrame:
@@ -119,14 +148,13 @@ def missing_months(months: DataFrame, landed: DataFrame) -> DataFrame:
     return months.join(landed.select("source_batch").distinct(), "source_batch", "left_anti")
 
 
-def land_months(feed: DataFrame, months: DataFrame, landing_dir: str) -> None:
-    """Land the feed rows dated in ``months``, one partition per month that has rows."""
-    rows = monthly_rows(feed)
-    wanted, _ = maybe_broadcast(months.select("source_batch"))
-    write_monthly(rows.join(wanted, "source_batch", "left_semi"), landing_dir)
+def land_months(feed: DataFrame, months: DataFrame, landing_dir: str, delivery: str) -> None:
+    """Land the feed rows dated in ``months`` (one row per calendar month, hence broadcast)."""
+    wanted = F.broadcast(months.select("source_batch"))
+    write_monthly(monthly_rows(feed).join(wanted, "source_batch", "left_semi"), landing_dir, delivery)
 
 
-def backfill(spark: SparkSession, feed: DataFrame, landing_dir: str, start, as_of,
+def backfill(spark: SparkSession, feed: DataFrame, landing_dir: str, start, as_of, delivery: str,
              landed: DataFrame | None = None) -> None:
     """Land every month from ``start`` to ``as_of`` that has no landed batch yet.
 
@@ -136,14 +164,16 @@ def backfill(spark: SparkSession, feed: DataFrame, landing_dir: str, start, as_o
     """
     if landed is None:
         landed = landed_batches(spark, landing_dir)
-    land_months(feed, missing_months(month_windows(spark, start, as_of), landed), landing_dir)
+    land_months(feed, missing_months(month_windows(spark, start, as_of), landed), landing_dir, delivery)
 
 
-def refresh(spark: SparkSession, feed: DataFrame, landing_dir: str, index_dir: str, as_of) -> DataFrame | None:
+def refresh(spark: SparkSession, feed: DataFrame, landing_dir: str, index_dir: str, as_of,
+            delivery: str) -> DataFrame | None:
     """Catch the index up: land the feed from the mark's month to ``as_of`` again, then append since the mark.
 
     Months from the mark on are landed again even if present, because the
-    month holding the mark may have been landed before it was complete.
+    month holding the mark may have been landed before it was complete.  They
+    replace what ``delivery`` landed in them before, and nothing else.
     """
     stored = try_read_seasons(spark, index_dir)
     if stored is None:
@@ -151,5 +181,5 @@ def refresh(spark: SparkSession, feed: DataFrame, landing_dir: str, index_dir: s
     mark = increments.latest_date(stored).first()[0]
     if mark is None:
         return None
-    land_months(feed, month_windows(spark, mark, as_of), landing_dir)
+    land_months(feed, month_windows(spark, mark, as_of), landing_dir, delivery)
     return append_since(spark, landing_dir, index_dir, mark)

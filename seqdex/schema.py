@@ -49,6 +49,8 @@ REQUIRED_COLUMNS = ["game_date", "game_pk", "at_bat_number", "pitch_number",
 
 AT_BAT_KEY = ["game_pk", "at_bat_number"]
 BATCH_COLUMN = "source_batch"
+# The delivery that landed a row, where a landing folder holds several.
+DELIVERY_COLUMN = "delivery"
 
 # The raw delivery layout: batch name plus the 52 columns of a monthly file.
 RAW_COLUMNS: list[tuple[str, T.DataType]] = [

@@ -1,12 +1,15 @@
-"""The landing folder: raw pitch rows partitioned by calendar month."""
+"""The landing folder: raw pitch rows partitioned by calendar month and delivery.
+
+A later delivery may repeat some at-bats of a month and lack others, so each
+delivery keeps its own partition; builds take an at-bat from the newest one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqdex.operators.conform import ROW_ORDER
-from seqdex.schema import BATCH_COLUMN, RAW_COLUMN_NAMES, RAW_SCHEMA
+from seqdex.schema import BATCH_COLUMN, DELIVERY_COLUMN, RAW_COLUMN_NAMES, RAW_SCHEMA
 from seqdex.session import is_missing
 
 
@@ -15,26 +18,33 @@ def month_of(col) -> F.Column:
 
 
 def monthly_rows(pitches: DataFrame) -> DataFrame:
-    """Rows with a game date, their ``source_batch`` replaced by the date's month."""
-    rows = pitches.drop(ROW_ORDER).where(F.col("game_date").isNotNull())
+    """Rows with a game date, their ``source_batch`` replaced by the date's month.
+
+    Their position in the delivery, where known, is kept: it orders pitches with equal numbers.
+    """
+    rows = pitches.where(F.col("game_date").isNotNull())
     return rows.withColumn(BATCH_COLUMN, month_of(F.col("game_date")))
 
 
-def write_monthly(rows: DataFrame, folder: str) -> None:
-    """Write rows that already carry their month, one folder partition per month.
+def write_monthly(rows: DataFrame, folder: str, delivery: str) -> None:
+    """Write rows that already carry their month, one folder partition per month and delivery.
 
-    Dynamic overwrite replaces only the months being written, so running the
-    same landing twice leaves one copy of each row.  Rows are not shuffled by
+    Dynamic overwrite replaces only the months of this delivery, so running the
+    same landing twice leaves one copy of each row and other deliveries stay.  Rows are not shuffled by
     month: a delivery is already grouped by month, and a hot month must not
     end up in one task.
     """
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(folder))
+    (rows.withColumn(DELIVERY_COLUMN, F.lit(delivery)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH_COLUMN, DELIVERY_COLUMN).parquet(folder))
 
 
-def land_monthly(pitches: DataFrame, folder: str) -> None:
-    """Land every dated row under the month of its game date, keeping every column."""
-    write_monthly(monthly_rows(pitches), folder)
+def land_monthly(pitches: DataFrame, folder: str, delivery: str) -> None:
+    """Land every dated row under the month of its game date, keeping every column.
+
+    ``delivery`` names what is landed.  Of two deliveries of an at-bat, a build
+    takes the one whose name sorts last, so a date is a good name.
+    """
+    write_monthly(monthly_rows(pitches), folder, delivery)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:

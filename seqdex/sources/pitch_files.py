@@ -6,23 +6,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seqdex.operators.conform import ROW_ORDER
+from seqdex.operators.conform import ROW_ORDER, ROW_ORDER_TYPE
 from seqdex.schema import BATCH_COLUMN
-from seqdex.session import is_missing
+from seqdex.session import checkpoint_base, is_missing
 
 
 def row_order_column() -> Column:
-    """Position of a row in its file, as (hash of the file path, row index).
+    """Position of a row in its table, as (file name, row index).
 
-    Must be selected directly on a Parquet scan, where ``_metadata`` exists.
+    Spark numbers the files of a table in row order, and a name, unlike a path,
+    stays the same when the folder is copied elsewhere.  Must be selected directly on a Parquet scan, where ``_metadata`` exists.
     """
-    return F.struct(F.xxhash64(F.col("_metadata.file_path")).alias("file"),
+    return F.struct(F.col("_metadata.file_name").alias("file"),
                     F.col("_metadata.row_index").alias("row")).alias(ROW_ORDER)
 
 
 def read_pitch_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of raw pitch rows that already carries ``source_batch``."""
-    return spark.read.parquet(path).select("*", row_order_column())
+    """A Parquet table of raw pitch rows that already carries ``source_batch``.
+
+    Positions stored when the rows were landed are kept.
+    """
+    df = spark.read.parquet(path)
+    if ROW_ORDER not in df.columns:
+        return df.select("*", row_order_column())
+    stored = F.coalesce(F.col(ROW_ORDER), row_order_column()).alias(ROW_ORDER)
+    return df.select(*[c for c in df.columns if c != ROW_ORDER], stored)
+
+
+def holds_monthly_files(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds files named by month (``2024-05.parquet``); no file is opened."""
+    from pyspark.errors import AnalysisException
+
+    month = "[0-9][0-9][0-9][0-9]-[0-9][0-9]"
+    try:
+        spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/{month}.parquet")
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
+        return False
+    return True
 
 
 def batch_from_file_name() -> Column:
@@ -48,7 +70,7 @@ def scan_pitch_files(spark: SparkSession, folder: str) -> DataFrame:
             raise
         # No file matches: an empty delivery, in the delivery layout.
         empty = spark.createDataFrame([], RAW_SCHEMA)
-        return empty.withColumn(ROW_ORDER, F.lit(None).cast("struct<file:bigint,row:bigint>"))
+        return empty.withColumn(ROW_ORDER, F.lit(None).cast(ROW_ORDER_TYPE))
     stored = [F.col(c) for c in df.columns]
     return df.select(batch_from_file_name(), *stored, row_order_column())
 
@@ -129,7 +151,8 @@ def scan_pitch_files_tolerant(spark: SparkSession, folder: str,
     that has all required columns; ``rejected`` lists the other files with a
     reason.  Footers are read in Spark tasks; files are then grouped by
     schema, each group is scanned with its own schema and conformed, and the
-    groups are unioned.  Only one row per file reaches the driver.
+    groups are unioned.  Each distinct schema reaches the driver once, with the
+    paths to read by it.
     """
     from seqdex.operators.conform import conform_columns
     from seqdex.schema import REQUIRED_COLUMNS
@@ -146,19 +169,14 @@ def scan_pitch_files_tolerant(spark: SparkSession, folder: str,
     footers = listing.mapInPandas(
         _footer_reader(required),
         "path string, file_name string, signature string, arrow_schema binary, reason string")
-    files = footers.collect()
-    rejected = spark.createDataFrame(
-        [(r.file_name, r.path, r.reason) for r in files if r.reason is not None],
-        "file_name string, path string, reason string")
-    groups: dict[str, list[str]] = {}
-    schemas: dict[str, bytes] = {}
-    for r in files:
-        if r.reason is None:
-            groups.setdefault(r.signature, []).append(r.path)
-            schemas[r.signature] = bytes(r.arrow_schema)
+    checkpoint_base(spark)
+    footers = footers.checkpoint()
+    rejected = footers.where("reason IS NOT NULL").select("file_name", "path", "reason")
+    groups = (footers.where("reason IS NULL").groupBy("signature")
+              .agg(F.any_value("arrow_schema").alias("arrow_schema"), F.collect_list("path").alias("paths")).collect())
     parts = []
-    for signature, paths in groups.items():
-        df = spark.read.schema(_read_schema(schemas[signature])).parquet(*paths)
+    for group in groups:
+        df = spark.read.schema(_read_schema(bytes(group.arrow_schema))).parquet(*group.paths)
         df = df.select(batch_from_file_name(), *[F.col(c) for c in df.columns], row_order_column())
         parts.append(conform_columns(df, keep_row_order=True))
     if not parts:

@@ -11,11 +11,13 @@ landings (their files would not be listed).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seqdex.operators import atbats
 from seqdex.plans.upserts import upsert_into
-from seqdex.schema import BATCH_COLUMN, RAW_SCHEMA
+from seqdex.operators.conform import ROW_ORDER
+from seqdex.schema import BATCH_COLUMN, DELIVERY_COLUMN, RAW_SCHEMA
 from seqdex.sources.landing import monthly_rows
 from seqdex.sources.pitch_files import row_order_column
 
@@ -37,9 +39,11 @@ def read_inbox(spark: SparkSession, inbox: str, max_files_per_trigger: int | Non
 
 def start_landing_stream(spark: SparkSession, inbox: str, folder: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Land every dated inbox row under its month; runs until the inbox is caught up."""
+    """Land every dated inbox row under its month, each file as a delivery of its own;
+    runs until the inbox is caught up."""
     rows = monthly_rows(read_inbox(spark, inbox, max_files_per_trigger))
-    return (rows.writeStream.format("parquet").partitionBy(BATCH_COLUMN)
+    rows = rows.withColumn(DELIVERY_COLUMN, F.col(ROW_ORDER)["file"])
+    return (rows.writeStream.format("parquet").partitionBy(BATCH_COLUMN, DELIVERY_COLUMN)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start(folder))
 

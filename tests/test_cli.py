@@ -9,7 +9,7 @@ from seqdex.sources.landing import land_monthly
 
 def test_build_and_search(spark, sf001, scratch):
     landing, index, out = (os.path.join(scratch, n) for n in ("landing", "index", "out"))
-    land_monthly(tables.raw_columns(tables.pitch_events(spark, sf001)), landing)
+    land_monthly(tables.raw_columns(tables.pitch_events(spark, sf001)), landing, "feed")
     main(["build", "--landing", landing, "--index", index])
     main(["search", "--index", index, "--players", os.path.join(sf001, "players.parquet"),
           "--types", "FF,FF", "--outcomes", "called_strike,hit_into_play",
@@ -38,10 +38,11 @@ def test_refresh_backfill_and_batch_search(spark, sf001, scratch):
     feed = os.path.join(sf001, "pitch_redeliveries.parquet")
     early = tables.raw_columns(tables.pitch_events(spark, sf001)).where(
         F.col("game_date") < F.lit("2020-01-01").cast("timestamp_ntz"))
-    land_monthly(early, landing)
+    land_monthly(early, landing, "feed")
     main(["build", "--landing", landing, "--index", index])
-    main(["refresh", "--feed", feed, "--landing", landing, "--index", index, "--as-of", "2026-10-31"])
-    main(["backfill", "--feed", feed, "--landing", landing, "--start", "2015-01-01", "--as-of", "2026-10-31"])
+    main(["refresh", "--feed", feed, "--landing", landing, "--index", index, "--as-of", "2026-10-31", "--delivery", "feed"])
+    main(["backfill", "--feed", feed, "--landing", landing, "--start", "2015-01-01", "--as-of", "2026-10-31",
+          "--delivery", "feed"])
     months = {r[0] for r in read_landed(spark, landing).select("source_batch").distinct().collect()}
     assert "2026-08" in months and "2016-04" in months
     main(["batch-search", "--index", index, "--requests", os.path.join(sf001, "sequence_searches.parquet"),

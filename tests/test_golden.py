@@ -42,7 +42,7 @@ def pitches(spark):
     types = {f.name: f.dataType for f in RAW_SCHEMA.fields}
     schema = ", ".join(f"{c} {types[c].simpleString()}" for c in cols)
     df = spark.createDataFrame(rows, schema)
-    return df.withColumn(ROW_ORDER, F.struct(F.lit(0).cast("bigint").alias("file"),
+    return df.withColumn(ROW_ORDER, F.struct(F.lit("").alias("file"),
                                              F.monotonically_increasing_id().alias("row")))
 
 

@@ -23,12 +23,12 @@ def test_build_then_appends(spark, sf001, scratch):
     assert upserts.append_since(spark, landing, index) is None
     pe = tables.raw_columns(tables.pitch_events(spark, sf001))
     early = pe.where(F.col("game_date") < F.lit("2025-01-01").cast("timestamp_ntz"))
-    land_monthly(early, landing)
+    land_monthly(early, landing, "feed")
     report = upserts.build_index(spark, landing, index)
     built = read_seasons(spark, index)
     assert report.where(F.col("game_year").isNull()).first().at_bats == built.count()
     assert increments.latest_date(built).first()[0].year == 2024
-    land_monthly(pe, landing)
+    land_monthly(pe, landing, "feed")
     upserts.append_since(spark, landing, index)
     caught_up = _keys(read_seasons(spark, index))
     full = os.path.join(scratch, "full")
@@ -39,10 +39,10 @@ def test_build_then_appends(spark, sf001, scratch):
 def test_refresh_lands_and_appends(spark, sf001, scratch):
     landing, index = os.path.join(scratch, "landing"), os.path.join(scratch, "index")
     feed = tables.raw_columns(tables.pitch_events(spark, sf001))
-    assert upserts.refresh(spark, feed, landing, index, "2026-10-31") is None
-    land_monthly(feed.where(F.col("game_date") < F.lit("2024-01-01").cast("timestamp_ntz")), landing)
+    assert upserts.refresh(spark, feed, landing, index, "2026-10-31", "feed") is None
+    land_monthly(feed.where(F.col("game_date") < F.lit("2024-01-01").cast("timestamp_ntz")), landing, "feed")
     upserts.build_index(spark, landing, index)
-    upserts.refresh(spark, feed, landing, index, "2026-10-31")
+    upserts.refresh(spark, feed, landing, index, "2026-10-31", "feed")
     assert read_landed(spark, landing).count() == feed.where(F.col("game_date").isNotNull()).count()
     full = os.path.join(scratch, "full")
     upserts.build_index(spark, landing, full)
@@ -52,9 +52,9 @@ def test_refresh_lands_and_appends(spark, sf001, scratch):
 def test_backfill_lands_only_missing_months(spark, sf001, scratch):
     landing = os.path.join(scratch, "landing")
     feed = tables.raw_columns(tables.pitch_redeliveries(spark, sf001))
-    land_monthly(feed.where(F.col("source_batch") == "2026-08"), landing)
+    land_monthly(feed.where(F.col("source_batch") == "2026-08"), landing, "feed")
     before = read_landed(spark, landing).where(F.col("source_batch") == "2026-08").count()
-    upserts.backfill(spark, feed, landing, "2015-01-01", "2026-10-31")
+    upserts.backfill(spark, feed, landing, "2015-01-01", "2026-10-31", "feed")
     landed = read_landed(spark, landing)
     assert landed.where(F.col("source_batch") == "2026-08").count() == before
     months = {r[0] for r in landed.select("source_batch").distinct().collect()}
@@ -136,3 +136,66 @@ def test_nothing_landed_writes_nothing(spark, sf0001, scratch):
     write_seasons(tables.events_index(spark, sf0001), index)
     assert upserts.append_since(spark, landing, index) is None
     assert upserts.append_by_month(spark, landing, index) is None
+
+
+def test_deliveries_are_kept_apart(spark, sf0001, scratch):
+    landing, index = os.path.join(scratch, "landing"), os.path.join(scratch, "index")
+    pe, rd = tables.pitch_events(spark, sf0001), tables.pitch_redeliveries(spark, sf0001)
+    for _ in range(2):
+        land_monthly(pe, landing, "2026-09-01")
+        land_monthly(rd, landing, "2026-10-01")
+    dated = lambda df: df.where(F.col("game_date").isNotNull()).count()
+    assert read_landed(spark, landing).count() == dated(pe) + dated(rd)
+    # An at-bat in both deliveries of a month is taken from one of them, not joined from both.
+    upserts.build_index(spark, landing, index)
+    pitches = lambda df: {tuple(r)[:2]: r[2] for r in df.selectExpr(
+        "game_pk", "at_bat_number", "size(pitch_level_data)").collect()}
+    most = {}
+    for df in (pe, rd):
+        counts = df.groupBy("game_pk", "at_bat_number", "source_batch").count()
+        for r in counts.collect():
+            most[r[0], r[1]] = most.get((r[0], r[1]), 0) + r[3]
+    both = {(r[0], r[1]) for r in pe.join(rd.select("game_pk", "at_bat_number").distinct(), ["game_pk", "at_bat_number"],
+                                          "left_semi").select("game_pk", "at_bat_number").distinct().collect()}
+    built = pitches(read_seasons(spark, index))
+    assert both & built.keys() and all(built[k] < most[k] for k in both & built.keys())
+
+
+def test_equal_pitch_numbers_keep_table_order_in_any_folder(spark, scratch):
+    from seqdex.operators.atbats import build_season_index
+    from seqdex.sources.pitch_files import read_pitch_table
+
+    # Made-up pitches, all numbered 1, in four files.
+    rows = spark.range(0, 12, 1, 4).selectExpr(
+        "'2024-05' AS source_batch", "timestamp_ntz'2024-05-03' AS game_date", "1L AS game_pk", "1L AS at_bat_number",
+        "1L AS pitch_number", "concat('T', id) AS pitch_type", "'ball' AS description")
+    for n in range(3):
+        folder = os.path.join(scratch, f"copy-{n}")
+        rows.write.parquet(folder)
+        landing = os.path.join(scratch, f"landing-{n}")
+        land_monthly(read_pitch_table(spark, folder), landing, "feed")
+        for path in (folder, landing):
+            index = build_season_index(read_pitch_table(spark, path))
+            assert [p.pitch_type for p in index.first().pitch_sequence] == [f"T{i}" for i in range(12)]
+
+
+def test_build_from_monthly_files_reports_a_damaged_one(spark, sf0001, scratch):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    folder, index, bad = (os.path.join(scratch, n) for n in ("monthly", "index", "bad"))
+    os.makedirs(folder)
+    table = pq.read_table(os.path.join(sf0001, "pitch_events.parquet"))
+    months = sorted(set(table["source_batch"].to_pylist()))[-3:]
+    for month in months:
+        pq.write_table(table.filter(pc.equal(table["source_batch"], month)).drop(["source_batch"]),
+                       os.path.join(folder, f"{month}.parquet"))
+    with open(os.path.join(folder, f"{months[0]}.parquet"), "wb") as f:
+        f.write(b"damaged for this test")
+    upserts.build_index(spark, folder, index, bad)
+    assert [r.file_name for r in spark.read.parquet(f"{bad}/files").collect()] == [f"{months[0]}.parquet"]
+    good = tables.pitch_events(spark, sf0001).where(F.col("source_batch").isin(months[1:]))
+    assert spark.read.parquet(f"{bad}/rows").count() == good.where("game_pk IS NULL OR at_bat_number IS NULL").count()
+    from seqdex.operators.atbats import build_season_index
+
+    assert _keys(read_seasons(spark, index)) == _keys(build_season_index(good))

@@ -70,7 +70,8 @@ def test_latest_date_reads_only_what_it_needs(spark, sf0001):
     from seqdex.plans import increment_jobs
 
     schema = re.search(r"ReadSchema: struct<(.*)>", plan_of(increment_jobs.latest_date(spark, sf0001))).group(1)
-    assert {c.split(":")[0] for c in schema.split(",")} == {
+    # Spark makes the row's position in its file; it isn't stored.
+    assert {c.split(":")[0] for c in schema.split(",")} - {"_tmp_metadata_row_index"} == {
         "source_batch", "game_pk", "at_bat_number", "pitch_number", "game_date"}
 
 

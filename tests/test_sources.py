@@ -101,8 +101,8 @@ def test_conform_fills_absent_and_drops_extra(spark):
 def test_land_monthly_twice_keeps_one_copy(spark, sf0001, scratch):
     folder = os.path.join(scratch, "landed")
     rd = spark.read.parquet(os.path.join(sf0001, "pitch_redeliveries.parquet"))
-    land_monthly(rd, folder)
-    land_monthly(rd, folder)
+    land_monthly(rd, folder, "feed")
+    land_monthly(rd, folder, "feed")
     got = read_landed(spark, folder)
     assert got.columns == RAW_COLUMN_NAMES
     assert got.count() == rd.where(F.col("game_date").isNotNull()).count()

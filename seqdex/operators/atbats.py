@@ -107,28 +107,31 @@ def first_pitches(pitches: DataFrame, batch_cols: Sequence[str], columns: Sequen
 
 
 def index_at_bats(pitches: DataFrame, batch_cols: Sequence[str] = (BATCH_COLUMN,),
-                  columns: Sequence[str] = AT_BAT_COLUMNS) -> DataFrame:
+                  columns: Sequence[str] = AT_BAT_COLUMNS,
+                  record_fields: Sequence[str] = INDEX_COLUMN_NAMES) -> DataFrame:
     """Raw pitch rows -> one fingerprinted row per batch and at-bat.
 
     Columns: the batch columns, ``game_date``, ``game_pk``, ``at_bat_number``,
     ``batter``, ``pitcher``, ``inning``, ``pitch_sequence``,
     ``pitch_sequence_hash`` and ``pitch_level_data``.  With ``columns``, only
     those (and the keys) are made, from only the pitch columns they need:
-    Spark cannot prune the fields of collected records by itself.
+    Spark cannot prune the fields of collected records by itself.  Records of
+    ``pitch_level_data`` hold at least ``record_fields``.
     """
     extra = [c for c in batch_cols if c != BATCH_COLUMN]
     conformed = conform_columns(pitches, keep_row_order=True, carry=extra)
     first = [c for c in FIRST_PITCH_COLUMNS if c in columns]
-    if "pitch_level_data" in columns:
-        fields = INDEX_COLUMN_NAMES
-    elif set(SEQUENCE_COLUMNS) & set(columns):
-        fields = [*first, "pitch_type", "description"]
-    else:
+    paired, hashed = not set(SEQUENCE_COLUMNS).isdisjoint(columns), "pitch_sequence_hash" in columns
+    if not paired and "pitch_level_data" not in columns:
         return first_pitches(conformed, batch_cols, first).select(
             *batch_cols, *[c for c in AT_BAT_COLUMNS if c in first or c in AT_BAT_KEY])
-    hashed = "pitch_sequence_hash" in columns
-    folded = collect_pitches(conformed, batch_cols, with_pair_texts=hashed, columns=fields)
-    at_bats = with_sequence(first_pitch_attributes(folded, first))
+    needed = {*first, *(record_fields if "pitch_level_data" in columns else ()),
+              *(("pitch_type", "description") if paired else ())}
+    folded = collect_pitches(conformed, batch_cols, with_pair_texts=hashed,
+                             columns=[c for c in INDEX_COLUMN_NAMES if c in needed])
+    at_bats = first_pitch_attributes(folded, first)
+    if paired:
+        at_bats = with_sequence(at_bats)
     if hashed:
         at_bats = at_bats.withColumn("pitch_sequence_hash",
                                      fingerprint_of_text(text_from_items(F.col("pair_texts"))))
@@ -160,12 +163,15 @@ def seasonal_index(at_bats: DataFrame) -> DataFrame:
 
 
 def build_season_index(pitches: DataFrame, batch_cols: Sequence[str] = (BATCH_COLUMN,),
-                       columns: Sequence[str] = AT_BAT_COLUMNS) -> DataFrame:
+                       columns: Sequence[str] = AT_BAT_COLUMNS,
+                       record_fields: Sequence[str] = INDEX_COLUMN_NAMES) -> DataFrame:
     """Full build: fold every batch, keep each at-bat's newest copy, add the season.
 
     ``batch_cols`` name the batch a row was delivered in, most significant
     first; the copy from the greatest batch wins.  At-bats whose kept copy has
     no date cannot be placed in a season and are left out.  ``columns`` limits
-    the work to some columns besides keys, date and season.
+    the work to some columns besides keys, date and season, ``record_fields``
+    to some fields of the pitch records.
     """
-    return seasonal_index(latest_copies(index_at_bats(pitches, batch_cols, ["game_date", *columns]), batch_cols))
+    at_bats = index_at_bats(pitches, batch_cols, ["game_date", *columns], record_fields)
+    return seasonal_index(latest_copies(at_bats, batch_cols))

@@ -85,6 +85,21 @@ def upsert_change_report(stored: DataFrame, incoming: DataFrame) -> DataFrame:
                     "old_hash", "new_hash"))
 
 
+def append_report(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per season with incoming at-bats: how many arrived, are new to the stored index, and replace one of it.
+
+    ``incoming`` holds every delivered copy of an at-bat and ``stored`` the index
+    before the upsert.  Copies are counted before they meet the index.
+    """
+    copies = incoming.groupBy(*SEASON_KEY).agg(F.count(F.lit(1)).alias("_copies"))
+    held = stored.select(*SEASON_KEY, F.lit(True).alias("_held")).distinct()
+    return (copies.join(held, SEASON_KEY, "left").groupBy("game_year")
+            .agg(F.sum("_copies").alias("incoming_at_bats"),
+                 F.count(F.when(F.col("_held").isNull(), 1)).alias("new_at_bats"),
+                 F.count("_held").alias("replaced_at_bats"))
+            .withColumn("game_year", F.col("game_year").cast("int")))
+
+
 def compare_indexes(upserted: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """(season, key) rows present on one side only, or with different fingerprints."""
     a = upserted.select(*SEASON_KEY, F.col("pitch_sequence_hash").alias("hash_upsert"))

@@ -196,3 +196,21 @@ def validate_index(index: DataFrame) -> DataFrame:
              .where(F.col("n") > 1).select(*keys, F.lit("duplicate_key").alias("rule")))
     return row_rules.unionByName(dupes).distinct().select(
         F.col("game_year").cast("int"), *AT_BAT_KEY, "rule")
+
+
+def distorted_at_bats(index: DataFrame) -> DataFrame:
+    """At-bats whose pitch numbers repeat, leave gaps or are missing.
+
+    Their stored sequence may differ from the true one, so a search for that can
+    miss them.  ``skipped`` counts the numbers from 1 to the greatest one that
+    don't occur.
+    """
+    numbers = F.transform("pitch_level_data", lambda p: p["pitch_number"])
+    known = F.filter("_numbers", lambda n: n.isNotNull())
+    counted = F.filter(F.array_distinct("_numbers"), lambda n: n > 0)
+    return (index.select(*AT_BAT_KEY, "game_year", numbers.alias("_numbers"))
+            .select(*AT_BAT_KEY, F.col("game_year").cast("int"), F.size("_numbers").alias("n_pitches"),
+                    (F.size(known) - F.size(F.array_distinct(known))).alias("repeated"),
+                    (F.coalesce(F.array_max(counted), F.lit(0)) - F.size(counted)).alias("skipped"),
+                    (F.size("_numbers") - F.size(known)).alias("unnumbered"))
+            .where("repeated > 0 OR skipped > 0 OR unnumbered > 0"))

@@ -13,6 +13,9 @@ from seqdex.functions.text import (
 from seqdex.operators.joins import lookup_join, maybe_broadcast, skew_safe_join
 from seqdex.schema import HISTORY_START, MAX_PATTERN_LENGTH, OUTCOMES, PITCH_CODES
 
+# What a user who asks for nothing in particular gets: a strikeout on three fastballs.
+FIRST_REQUEST = [("FF", "called_strike")] * 3
+
 MATCH_COLUMNS = ["game_pk", "at_bat_number", "game_date", "pitcher", "batter"]
 
 
@@ -118,6 +121,32 @@ def search_match_counts(index: DataFrame, requests: DataFrame) -> DataFrame:
             .select("search_id", "is_valid", F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches")))
 
 
+def next_pitch_report(index: DataFrame, requests: DataFrame) -> DataFrame:
+    """What followed each valid request's pattern in the at-bats that begin with it, and how often.
+
+    One row per request and continuation: the next pitch's type and outcome, or
+    ``at_bat_over``.  Each at-bat is taken apart into its beginnings, those that
+    no request asks for are dropped before the shuffle, and the others are
+    counted per day and continuation before they meet the requests.
+    """
+    asked = valid_requests(requests).select("search_id", "pattern", "start_date", "end_date")
+    wanted, _ = maybe_broadcast(asked.select("pattern").distinct())
+    pitches = F.col("pitch_sequence")
+    beginnings = F.transform(
+        F.sequence(F.lit(1), F.least(F.size(pitches), F.lit(MAX_PATTERN_LENGTH))),
+        lambda n: F.struct(F.slice(pitches, F.lit(1), n).alias("pattern"), (n == F.size(pitches)).alias("at_bat_over"),
+                           F.get(pitches, n).alias("_next")))
+    days = (index.where(F.size(pitches) > 0).select("game_date", F.inline(beginnings))
+            .join(wanted, "pattern", "left_semi")
+            .groupBy("pattern", "game_date", "at_bat_over", "_next").agg(F.count(F.lit(1)).alias("_n")))
+    met = skew_safe_join(days, asked, ["pattern"]).where(
+        F.col("game_date").between(F.col("start_date"), F.col("end_date")))
+    return (met.groupBy(F.col("search_id").cast("bigint").alias("search_id"), "at_bat_over",
+                        F.col("_next.pitch_type").alias("next_pitch_type"),
+                        F.col("_next.description").alias("next_description"))
+            .agg(F.sum("_n").alias("at_bats")))
+
+
 def filter_date_range(index: DataFrame, start, end) -> DataFrame:
     """At-bats with ``start <= game_date <= end``, both inclusive.
 

@@ -279,3 +279,24 @@ SELECT source_batch, game_date, game_pk, at_bat_number, batter, pitcher, inning,
 FROM new_at_bats n
 WHERE NOT EXISTS (SELECT 1 FROM idx WHERE idx.game_pk = n.game_pk AND idx.at_bat_number = n.at_bat_number)
 """
+
+
+def append_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season: at-bats the redelivery upsert receives, adds and replaces."""
+    copies = atbats.index_at_bats(tables.pitch_redeliveries(spark, data_dir), columns=["game_date"])
+    return increments.append_report(tables.events_index(spark, data_dir, "game_date"), atbats.seasonal_index(copies))
+
+
+APPEND_REPORT_SQL = f"""
+WITH {index_cte('pitch_events')},
+{at_bats_cte('pitch_redeliveries', prefix='new_')},
+incoming AS (
+    SELECT CAST(year(game_date) AS INTEGER) AS game_year, game_pk, at_bat_number, count(*) AS copies
+    FROM new_at_bats WHERE game_date IS NOT NULL GROUP BY ALL
+)
+SELECT n.game_year, CAST(sum(n.copies) AS BIGINT) AS incoming_at_bats,
+       count(*) - count(o.game_pk) AS new_at_bats, count(o.game_pk) AS replaced_at_bats
+FROM incoming n LEFT JOIN idx o
+  ON o.game_year = n.game_year AND o.game_pk = n.game_pk AND o.at_bat_number = n.at_bat_number
+GROUP BY n.game_year
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seqdex.operators import atbats, conform, reports
 from seqdex.plans import tables
-from seqdex.plans.reference_sql import at_bats_cte, conformed_sql_column, index_cte
+from seqdex.plans.reference_sql import at_bats_cte, conformed_sql_column, index_cte, pitch_rows_cte
 from seqdex.schema import INDEX_COLUMNS, MAX_PATTERN_LENGTH, OUTCOMES, PITCH_CODES
 from seqdex.schema import BATCH_COLUMN, INDEX_COLUMN_NAMES, RAW_COLUMN_NAMES
 from seqdex.session import checkpoint_base, scratch_dir
@@ -282,3 +282,21 @@ SELECT player_id, count(*) AS at_bats FROM ids
 WHERE player_id IS NOT NULL AND player_id NOT IN (SELECT key_mlbam FROM players)
 GROUP BY player_id
 """
+
+
+def distorted_at_bats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indexed at-bats whose pitch numbers repeat, leave gaps or are missing."""
+    return reports.distorted_at_bats(tables.events_records(spark, data_dir, "pitch_number"))
+
+
+DISTORTED_AT_BATS_SQL = f"""
+WITH {index_cte()}, {pitch_rows_cte()}
+SELECT p.game_pk, p.at_bat_number, i.game_year, count(*) AS n_pitches,
+       count(p.pitch_number) - count(DISTINCT p.pitch_number) AS repeated,
+       coalesce(max(p.pitch_number) FILTER (p.pitch_number > 0), 0)
+         - count(DISTINCT p.pitch_number) FILTER (p.pitch_number > 0) AS skipped,
+       count(*) - count(p.pitch_number) AS unnumbered
+FROM pitch_rows p JOIN idx i ON i.game_pk = p.game_pk AND i.at_bat_number = p.at_bat_number
+GROUP BY p.game_pk, p.at_bat_number, i.game_year
+HAVING repeated > 0 OR skipped > 0 OR unnumbered > 0
+"""

@@ -29,6 +29,21 @@ FROM pitch_redeliveries WHERE game_date IS NOT NULL
 """
 
 
+def land_repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the first delivery, then the redeliveries twice, in one folder; every dated row is there once."""
+    folder = scratch_dir(spark, "landing")
+    land_rows_monthly(tables.pitch_events(spark, data_dir), folder, "events")
+    for _ in range(2):
+        land_rows_monthly(tables.pitch_redeliveries(spark, data_dir), folder, "redelivery")
+    return read_landed(spark, folder)
+
+
+LAND_REPEATED_DELIVERIES_SQL = f"""
+SELECT strftime(game_date, '%Y-%m') AS source_batch, {', '.join(RAW_COLUMN_NAMES[1:])}
+FROM (SELECT * FROM pitch_events UNION ALL SELECT * FROM pitch_redeliveries) WHERE game_date IS NOT NULL
+"""
+
+
 def month_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months from the first delivered game to the last redelivered one."""
     pe = tables.pitch_events(spark, data_dir).select(F.to_date("game_date").alias("s"),

@@ -12,6 +12,8 @@ from seqdex.plans.reference_sql import (
     display_rows_sql, index_cte, pitch_rows_cte, sequence_text_sql, title_case_sql,
 )
 from seqdex.schema import CODED_PITCH_LABELS, HISTORY_START, OUTCOMES, PITCH_CODES, PLAIN_PITCH_LABELS
+from seqdex.session import scratch_dir
+from seqdex.sources.seasons import read_seasons, scan_seasons, write_seasons
 
 # The single search's request: a called strike on a four-seam fastball, then
 # a four-seam fastball put in play, over the whole searchable history up to
@@ -52,7 +54,7 @@ def batch_search(spark: SparkSession, data_dir: str) -> DataFrame:
                                tables.sequence_searches(spark, data_dir))
 
 
-_VALID_REQUESTS_SQL = f"""
+VALID_REQUESTS_CTE = f"""
 req AS (
     SELECT search_id, start_date, end_date, pitch_types, outcomes,
            coalesce(pitch_types IS NOT NULL AND outcomes IS NOT NULL
@@ -75,7 +77,7 @@ hits AS (
 )"""
 
 BATCH_SEARCH_SQL = f"""
-WITH {index_cte()}, {_VALID_REQUESTS_SQL}
+WITH {index_cte()}, {VALID_REQUESTS_CTE}
 SELECT * FROM hits
 """
 
@@ -87,13 +89,33 @@ def search_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SEARCH_MATCH_COUNTS_SQL = f"""
-WITH {index_cte()}, {_VALID_REQUESTS_SQL}
+WITH {index_cte()}, {VALID_REQUESTS_CTE}
 SELECT r.search_id, r.is_valid, count(h.search_id) AS matches
 FROM req r LEFT JOIN hits h ON h.search_id = r.search_id
 GROUP BY r.search_id, r.is_valid
 """
 
 
+def next_pitch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pitch followed each stored request's sequence, and how often."""
+    return search.next_pitch_report(tables.events_index(spark, data_dir, "pitch_sequence"),
+                                    tables.sequence_searches(spark, data_dir))
+
+
+NEXT_PITCH_REPORT_SQL = f"""
+WITH {index_cte()}, {VALID_REQUESTS_CTE},
+begun AS (
+    SELECT v.search_id, len(i.pitch_sequence) = len(v.pattern) AS at_bat_over,
+           i.pitch_sequence[len(v.pattern) + 1] AS follower
+    FROM valid v JOIN idx i
+      ON i.pitch_sequence[1:len(v.pattern)] = v.pattern AND i.game_date BETWEEN v.start_date AND v.end_date
+)
+SELECT search_id, at_bat_over, follower.pitch_type AS next_pitch_type, follower.description AS next_description,
+       count(*) AS at_bats
+FROM begun GROUP BY ALL
+"""
+
+
 def _searchable_index(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The index from the start of the searchable history to its latest game."""
     index = tables.events_index(spark, data_dir, *columns)
@@ -135,8 +157,7 @@ def search_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.enrich_matches(search_matches(spark, data_dir), tables.players(spark, data_dir))
 
 
-SEARCH_SEQUENCE_SQL = f"""
-WITH {index_cte()}, {_DEFAULT_MATCHES_SQL},
+_ENRICHED_SQL = f"""
 names AS (SELECT key_mlbam, name_first || ' ' || name_last AS n,
                  {title_case_sql("name_first || ' ' || name_last")} AS t FROM players)
 SELECT m.game_date, m.game_pk, m.at_bat_number, m.batter, m.pitcher, m.inning, m.pitch_sequence,
@@ -154,6 +175,37 @@ SELECT m.game_date, m.game_pk, m.at_bat_number, m.batter, m.pitcher, m.inning, m
 FROM matches m LEFT JOIN names p ON p.key_mlbam = m.pitcher LEFT JOIN names b ON b.key_mlbam = m.batter
 """
 
+SEARCH_SEQUENCE_SQL = f"""
+WITH {index_cte()}, {_DEFAULT_MATCHES_SQL}, {_ENRICHED_SQL}
+"""
+
+
+def search_recent(spark: SparkSession, path: str, pattern: list[tuple[str, str]] = search.FIRST_REQUEST,
+                  years: int = 2) -> DataFrame:
+    """At-bats of a stored index that match ``pattern`` in the years up to its latest game."""
+    latest = F.max("game_date")
+    start, end = read_seasons(spark, path).agg(F.add_months(latest, -12 * years), latest).first()
+    return search.search(scan_seasons(spark, path, start, end), *map(list, zip(*pattern)), start, end)
+
+
+def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search a user starts with, on a stored index: :data:`seqdex.operators.search.FIRST_REQUEST`
+    over the two years up to the latest game, enriched."""
+    folder = scratch_dir(spark, "season-index")
+    write_seasons(tables.events_index(spark, data_dir), folder)
+    return search.enrich_matches(search_recent(spark, folder), tables.players(spark, data_dir))
+
+
+SEARCH_STORED_INDEX_SQL = f"""
+WITH {index_cte()},
+mark AS (SELECT max(game_date) AS d FROM idx),
+matches AS (
+    SELECT idx.* FROM idx, mark
+    WHERE idx.pitch_sequence = [{', '.join("{'pitch_type': '%s', 'description': '%s'}" % p for p in search.FIRST_REQUEST)}]
+      AND idx.game_date BETWEEN mark.d - INTERVAL 2 YEAR AND mark.d
+), {_ENRICHED_SQL}
+"""
+
 
 def _matched_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_matches(spark, data_dir, "batter", "pitcher", *SEQUENCE_COLUMNS)
@@ -252,7 +304,7 @@ FROM idx i LEFT JOIN names p ON p.key_mlbam = i.pitcher LEFT JOIN names b ON b.k
 
 def explode_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-pitch display rows of every indexed at-bat."""
-    return search.explode_pitches(tables.events_index(spark, data_dir))
+    return search.explode_pitches(tables.events_records(spark, data_dir, "pitch_type", "release_speed", "zone"))
 
 
 EXPLODE_PITCHES_SQL = f"""

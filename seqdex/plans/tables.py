@@ -52,6 +52,11 @@ def events_index(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return build_season_index(pitch_events(spark, data_dir), columns=columns or AT_BAT_COLUMNS)
 
 
+def events_records(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """That index with its pitch records only, and of these at least ``fields``."""
+    return build_season_index(pitch_events(spark, data_dir), columns=["pitch_level_data"], record_fields=fields)
+
+
 def incoming_index(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The at-bats an upsert of ``pitch_redeliveries`` brings, newest copy per key."""
     return build_season_index(pitch_redeliveries(spark, data_dir), columns=columns or AT_BAT_COLUMNS)

@@ -115,3 +115,78 @@ def test_strict_false_finds_unlisted_tokens(spark, pitches):
     assert [(r.search_id, r.game_pk) for r in loose] == [(1, 100)]
     enc = {r.search_id: r.is_valid for r in search.encode_patterns(req, strict=False).collect()}
     assert enc == {1: True, 2: True}
+
+
+def test_next_pitch_report(spark, pitches):
+    always = dt.date(2015, 1, 1), dt.date(2026, 1, 1)
+    # Invented requests: a first pitch, a whole at-bat, a range without games, and an unlisted code.
+    rows = [(1, *always, ["FF"], ["called_strike"]), (2, *always, ["SL"], ["ball"]),
+            (3, *always, ["FF"] * 3, ["called_strike"] * 3), (4, dt.date(2020, 1, 1), dt.date(2020, 2, 1), ["SL"], ["ball"]),
+            (5, *always, ["XX"], ["ball"]), (6, *always, ["FF"], ["hit_into_play"])]
+    requests = spark.createDataFrame(
+        rows, "search_id bigint, start_date date, end_date date, pitch_types array<string>, outcomes array<string>")
+    got = {tuple(r) for r in search.next_pitch_report(atbats.build_season_index(pitches), requests).collect()}
+    assert got == {(1, False, "FF", "called_strike", 1), (2, False, "FF", "hit_into_play", 1),
+                   (3, True, None, None, 1), (6, True, None, None, 1)}
+
+
+def test_distorted_at_bats(spark):
+    from seqdex.operators.reports import distorted_at_bats
+
+    numbers = {1: [1, 2, 2, 5, None], 2: [1, 2, 3], 3: [0], 4: [None], 5: [2]}
+    index = spark.createDataFrame([(7, n, 2024, [(x,) for x in v]) for n, v in numbers.items()],
+                                  "game_pk bigint, at_bat_number bigint, game_year int, pitch_level_data array<struct<pitch_number:int>>")
+    assert {tuple(r)[1:] for r in distorted_at_bats(index).collect()} == {
+        (1, 2024, 5, 1, 2, 1), (4, 2024, 1, 0, 0, 1), (5, 2024, 1, 0, 1, 0)}
+
+
+def test_append_report(spark):
+    from seqdex.operators.increments import append_report
+
+    keys = "game_year int, game_pk bigint, at_bat_number bigint"
+    stored = spark.createDataFrame([(2024, 1, 1), (2024, 1, 2), (2022, 5, 5)], keys)
+    incoming = spark.createDataFrame([(2024, 1, 1), (2024, 1, 1), (2024, 2, 1), (2023, 1, 1)], keys)
+    assert {tuple(r) for r in append_report(stored, incoming).collect()} == {(2024, 3, 1, 1), (2023, 1, 1, 0)}
+
+
+def test_players_display_rows_and_unsearchable(pitches, players):
+    from seqdex.operators.reports import unsearchable_at_bats
+
+    index = atbats.build_season_index(pitches)
+    ids = search.distinct_players(index.where("game_pk = 200"))
+    assert {r[0] for r in ids.collect()} == {12, 22, 99}
+    assert {r.key_mlbam for r in search.lookup_players(players, ids).collect()} == {12, 22}
+    shown = search.explode_pitches(index.where("game_pk = 100")).orderBy("position").collect()
+    assert [tuple(r)[2:] for r in shown] == [
+        (1, "FF", "95.0 mph", "Zone 2"), (2, "FF", "95.4 mph", None), (3, "FF", "96.1 mph", "Zone 5")]
+    assert [(r.game_pk, r.at_bat_number, r.reason) for r in unsearchable_at_bats(index).collect()] == [(200, 2, "null_token")]
+
+
+def test_search_of_the_last_years_of_a_stored_index(spark, pitches, scratch):
+    from seqdex.plans.search_jobs import search_recent
+    from seqdex.sources.seasons import write_seasons
+
+    write_seasons(atbats.build_season_index(pitches), scratch + "/index")
+    assert [r.game_pk for r in search_recent(spark, scratch + "/index").collect()] == [100]
+    assert search_recent(spark, scratch + "/index", years=0).collect() == []
+
+
+def test_alerts_come_once(spark, pitches, scratch):
+    from seqdex.streaming.search_alerts import read_alerts, start_alert_stream
+
+    inbox, alerts, checkpoint = (f"{scratch}/{n}" for n in ("inbox", "alerts", "checkpoint"))
+    always = dt.date(2015, 1, 1), dt.date(2026, 1, 1)
+    requests = spark.createDataFrame(
+        [(1, *always, ["FF"] * 3, ["called_strike"] * 3), (2, *always, ["FF"], ["hit_into_play"]),
+         (3, *always, ["SL", "FF"], ["ball", "hit_into_play"])],
+        "search_id bigint, start_date date, end_date date, pitch_types array<string>, outcomes array<string>")
+    answered = spark.createDataFrame([(2, 200, 1)], "search_id bigint, game_pk bigint, at_bat_number bigint")
+    # The first file is delivered again after a restart.
+    for wave in (["2023-09", "2024-04"], ["2023-09", "2024-05"]):
+        for batch in wave:
+            pitches.where(F.col("source_batch") == batch).drop(ROW_ORDER).coalesce(1).write.mode("append").parquet(inbox)
+        query = start_alert_stream(spark, inbox, requests, answered, alerts, checkpoint, max_files_per_trigger=1)
+        query.awaitTermination()
+        assert query.exception() is None
+    got = sorted(tuple(r)[:3] for r in read_alerts(spark, alerts).collect())
+    assert got == [(1, 100, 1), (3, 300, 1)]

@@ -13,7 +13,9 @@
 
 Paths are anything Spark can read or write; ``landing/`` may also hold files
 named by month.  ``--delivery`` names what is landed: landing it again replaces
-it, and leaves other deliveries.  Reports are printed; search
+it, and leaves other deliveries.  Without types and outcomes, ``search`` looks for three
+called strikes on four-seam fastballs; without dates, in the two years up to the
+index's latest game.  Reports are printed; search
 results are written as Parquet when ``--out`` is given, else shown.
 """
 
@@ -23,6 +25,7 @@ import argparse
 
 from seqdex.operators import reports, search
 from seqdex.plans import upserts
+from seqdex.plans.search_jobs import search_recent
 from seqdex.session import build_session
 from seqdex.sources.pitch_files import read_pitch_table
 from seqdex.sources.seasons import read_seasons, scan_seasons
@@ -47,8 +50,11 @@ def _parser() -> argparse.ArgumentParser:
     for a in ("--feed", "--landing", "--start", "--as-of", "--delivery"):
         c.add_argument(a, required=True)
     c = sub.add_parser("search")
-    for a in ("--index", "--players", "--types", "--outcomes", "--start", "--end"):
+    for a in ("--index", "--players"):
         c.add_argument(a, required=True)
+    for a, b in (("--types", "--outcomes"), ("--start", "--end")):
+        c.add_argument(a, default=None, help=f"with {b}; see above for the default")
+        c.add_argument(b, default=None)
     c.add_argument("--out", default=None)
     c = sub.add_parser("batch-search")
     for a in ("--index", "--requests"):
@@ -91,8 +97,16 @@ def main(argv: list[str] | None = None) -> None:
     elif cmd == "backfill":
         upserts.backfill(spark, read_pitch_table(spark, args.feed), args.landing, args.start, args.as_of, args.delivery)
     elif cmd == "search":
-        index = scan_seasons(spark, args.index, args.start, args.end)
-        hits = search.search(index, args.types.split(","), args.outcomes.split(","), args.start, args.end)
+        for a, b in (("types", "outcomes"), ("start", "end")):
+            if (getattr(args, a) is None) != (getattr(args, b) is None):
+                raise SystemExit(f"--{a} and --{b} go together")
+        types, outcomes = ((args.types.split(","), args.outcomes.split(",")) if args.types is not None
+                           else map(list, zip(*search.FIRST_REQUEST)))
+        if args.start is None:
+            hits = search_recent(spark, args.index, types, outcomes)
+        else:
+            index = scan_seasons(spark, args.index, args.start, args.end)
+            hits = search.search(index, types, outcomes, args.start, args.end)
         _emit(search.enrich_matches(hits, spark.read.parquet(args.players)), args.out)
     elif cmd == "batch-search":
         _emit(search.batch_search(read_seasons(spark, args.index), spark.read.parquet(args.requests)), args.out)

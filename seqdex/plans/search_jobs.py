@@ -180,12 +180,12 @@ WITH {index_cte()}, {_DEFAULT_MATCHES_SQL}, {_ENRICHED_SQL}
 """
 
 
-def search_recent(spark: SparkSession, path: str, pattern: list[tuple[str, str]] = search.FIRST_REQUEST,
+def search_recent(spark: SparkSession, folder: str, pitch_types: list[str], outcomes: list[str],
                   years: int = 2) -> DataFrame:
-    """At-bats of a stored index that match ``pattern`` in the years up to its latest game."""
+    """At-bats of a stored index with exactly this sequence, in the years up to its latest game."""
     latest = F.max("game_date")
-    start, end = read_seasons(spark, path).agg(F.add_months(latest, -12 * years), latest).first()
-    return search.search(scan_seasons(spark, path, start, end), *map(list, zip(*pattern)), start, end)
+    start, end = read_seasons(spark, folder).agg(F.add_months(latest, -12 * years), latest).first()
+    return search.search(scan_seasons(spark, folder, start, end), pitch_types, outcomes, start, end)
 
 
 def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +193,7 @@ def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
     over the two years up to the latest game, enriched."""
     folder = scratch_dir(spark, "season-index")
     write_seasons(tables.events_index(spark, data_dir), folder)
-    return search.enrich_matches(search_recent(spark, folder), tables.players(spark, data_dir))
+    return search.enrich_matches(search_recent(spark, folder, *map(list, zip(*search.FIRST_REQUEST))), tables.players(spark, data_dir))
 
 
 SEARCH_STORED_INDEX_SQL = f"""

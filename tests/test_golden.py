@@ -167,8 +167,9 @@ def test_search_of_the_last_years_of_a_stored_index(spark, pitches, scratch):
     from seqdex.sources.seasons import write_seasons
 
     write_seasons(atbats.build_season_index(pitches), scratch + "/index")
-    assert [r.game_pk for r in search_recent(spark, scratch + "/index").collect()] == [100]
-    assert search_recent(spark, scratch + "/index", years=0).collect() == []
+    request = ["FF"] * 3, ["called_strike"] * 3
+    assert [r.game_pk for r in search_recent(spark, scratch + "/index", *request).collect()] == [100]
+    assert search_recent(spark, scratch + "/index", *request, years=0).collect() == []
 
 
 def test_alerts_come_once(spark, pitches, scratch):

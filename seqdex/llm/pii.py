@@ -88,7 +88,7 @@ def _mentions(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
 
 
 def _document_frequency(docs: DataFrame, text_col: str, terms: DataFrame) -> DataFrame:
-    """In how many of all documents each of the terms occurs: ``term``, ``n_docs``.
+    """In how many different texts each of the terms occurs: ``term``, ``n_docs``.
 
     Tasks count only words whose hash falls into one of a million slots that a
     term falls into, so what they are told of the terms has a fixed size.
@@ -107,7 +107,8 @@ def _document_frequency(docs: DataFrame, text_col: str, terms: DataFrame) -> Dat
             return [[np.unique(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]]
         return run
 
-    found = add_columns(docs.select(text_col), "terms array<bigint>", start, [text_col]).select(F.explode("terms").alias("term"))
+    texts = docs.select(text_col, F.xxhash64(text_col).alias("copy"))
+    found = add_columns(texts, "terms array<bigint>", start, [text_col]).select("copy", F.explode("terms").alias("term")).distinct()
     return found.groupBy("term").agg(F.count("*").alias("n_docs")).join(terms.select("term").distinct(), "term", "left_semi")
 
 
@@ -118,11 +119,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Spans come by :data:`KINDS`, then by start. A word near a value is a ``term``
     if the two stand together in ``least_contexts`` different surroundings (so
     copies of a document count once) and it discloses at least the share
-    ``disclosure`` of the value, by counts over all documents. ``row`` is a hash
+    ``disclosure`` of the value, by counts over all different texts. ``row`` is a hash
     of id and text. A null or empty text has no spans; repeated rows stay.
     """
     checkpoint_base(docs.sparkSession)
-    rows = docs.select(id_col, text_col, F.xxhash64(id_col, text_col).alias("row"))
+    rows = docs.select(id_col, text_col, F.xxhash64(id_col, text_col).alias("row"), F.xxhash64(text_col).alias("copy"))
 
     def start():
         def run(texts):
@@ -136,7 +137,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     of_value = said.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_value"))
     together = (said.select("entity", "term", "context").distinct().groupBy("entity", "term")
                 .agg(F.count("*").alias("n_both")).where(F.col("n_both") >= least_contexts).checkpoint())
-    n = F.lit(float(known.count()))
+    n = F.lit(float(known.select("copy").distinct().count()))
     told = F.log2(F.col("n_both") * n / (F.col("n_value") * F.col("n_docs"))) / F.log2(n / F.col("n_value"))
     disclosing = (together.join(of_value, "entity").join(_document_frequency(docs, text_col, together), "term")
                   .where(F.col("n_value") < n).where(told >= disclosure).select("entity", "term"))

@@ -174,6 +174,15 @@ def test_personal_data_and_disclosing_words(spark, odd, empty):
     assert pii.remove_personal_data(empty).count() == 0
 
 
+def test_copies_of_a_text_hide_no_disclosing_word(spark):
+    # made-up people and addresses
+    texts = [f"filler{i} words here. Ask Zebulon about it{i} jo@ex.org today{i}." for i in range(4)]
+    texts += [texts[0]] * 200 + [f"plain text number{i} follows here about words today" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = {r.doc_id: r.text for r in pii.remove_personal_data(docs, disclosure=0.75).collect()}
+    assert not any("Zebulon" in t for t in cleaned.values()) and cleaned[3].count("[EMAIL]") == 1
+
+
 def test_emails_equal_the_plain_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for text in ["a@b a@b.c@d.e x@@y.z", "@.a@b.c.", "a.b@c-d.e.f+g@h.i", "é@b.c ü.x@y.z"]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqdex.operators import atbats, increments, reports
-from seqdex.operators.conform import quarantine_bad_rows
+from seqdex.operators.conform import conform_columns, quarantine_bad_rows, union_batches
 from seqdex.schema import BATCH_COLUMN, DELIVERY_COLUMN
 from seqdex.session import checkpoint_base, is_missing
 from seqdex.sources.landing import landed_batches, monthly_rows, write_monthly
@@ -40,25 +40,33 @@ def try_read_landed(spark: SparkSession, landing_dir: str, quarantine_dir: str |
     """The landed pitch rows, or None when nothing has been landed yet.
 
     ``landing_dir`` is a landing folder or a folder of files named by month
-    (``2024-05.parquet``), whose schemas may differ.  Monthly files that cannot be
-    read are left out, and logged.  With ``quarantine_dir`` they are also listed
+    (``2024-05.parquet``), whose schemas may differ, or both in one: of an at-bat in
+    a month's file and in a later landing of that month, the landed one is the newer.
+    Monthly files that cannot be read are left out, and logged.  With ``quarantine_dir`` they are also listed
     in its ``files``, and rows without an at-bat key are written to its ``rows``.
     """
-    if holds_monthly_files(spark, landing_dir):
-        landed, rejected = scan_pitch_files_tolerant(spark, landing_dir)
+    monthly = holds_monthly_files(spark, landing_dir)
+    try:
+        landed = read_pitch_table(spark, landing_dir, only_months=monthly)
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
+        landed = None
+    if landed is not None and DELIVERY_COLUMN in landed.columns:
+        landed = landed.withColumn(DELIVERY_COLUMN, F.col(DELIVERY_COLUMN).cast("string"))
+    if monthly:
+        files, rejected = scan_pitch_files_tolerant(spark, landing_dir)
         if n := rejected.count():
             log.warning("%d files of %s cannot be read and are left out", n, landing_dir)
             if quarantine_dir:
                 rejected.write.mode("append").parquet(f"{quarantine_dir}/files")
-    else:
-        try:
-            landed = read_pitch_table(spark, landing_dir)
-        except AnalysisException as e:
-            if not is_missing(e):
-                raise
-            return None
-    if DELIVERY_COLUMN in landed.columns:
-        landed = landed.withColumn(DELIVERY_COLUMN, F.col(DELIVERY_COLUMN).cast("string"))
+        if landed is None:
+            landed = files
+        else:
+            carry = [c for c in (DELIVERY_COLUMN,) if c in landed.columns]
+            landed = union_batches(files, conform_columns(landed, keep_row_order=True, carry=carry))
+    if landed is None:
+        return None
     return quarantine_bad_rows(landed, f"{quarantine_dir}/rows") if quarantine_dir else landed
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seqdex.schema import BATCH_COLUMN, DELIVERY_COLUMN, RAW_COLUMN_NAMES, RAW_SCHEMA
 from seqdex.session import is_missing
+from seqdex.sources.pitch_files import holds_monthly_files, read_pitch_table, scan_pitch_files_tolerant
 
 
 def month_of(col) -> F.Column:
@@ -53,12 +54,22 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct ``source_batch`` values already landed in ``folder`` (none if it does not exist)."""
+    """Distinct ``source_batch`` values already landed in ``folder`` (none if it does not exist).
+
+    Readable files named by month count as landed, too.
+    """
     from pyspark.errors import AnalysisException
 
+    monthly = holds_monthly_files(spark, folder)
     try:
-        return spark.read.schema(RAW_SCHEMA).parquet(folder).select(BATCH_COLUMN).distinct()
+        if monthly:
+            landed = read_pitch_table(spark, folder, only_months=True).select(F.col(BATCH_COLUMN).cast("string"))
+        else:
+            landed = spark.read.schema(RAW_SCHEMA).parquet(folder).select(BATCH_COLUMN)
     except AnalysisException as e:
         if not is_missing(e):
             raise
-        return spark.createDataFrame([], f"{BATCH_COLUMN} string")
+        landed = spark.createDataFrame([], f"{BATCH_COLUMN} string")
+    if monthly:
+        landed = landed.union(scan_pitch_files_tolerant(spark, folder)[0].select(BATCH_COLUMN))
+    return landed.distinct()

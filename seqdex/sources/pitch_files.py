@@ -21,12 +21,15 @@ def row_order_column() -> Column:
                     F.col("_metadata.row_index").alias("row")).alias(ROW_ORDER)
 
 
-def read_pitch_table(spark: SparkSession, path: str) -> DataFrame:
+def read_pitch_table(spark: SparkSession, path: str, only_months: bool = False) -> DataFrame:
     """A Parquet table of raw pitch rows that already carries ``source_batch``.
 
-    Positions stored when the rows were landed are kept.
+    Positions stored when the rows were landed are kept.  With ``only_months``
+    only its subfolders by month are read, not files beside them.
     """
-    df = spark.read.parquet(path)
+    folder = path.rstrip("/")
+    df = (spark.read.option("basePath", folder).parquet(f"{folder}/{BATCH_COLUMN}=*") if only_months
+          else spark.read.parquet(path))
     if ROW_ORDER not in df.columns:
         return df.select("*", row_order_column())
     stored = F.coalesce(F.col(ROW_ORDER), row_order_column()).alias(ROW_ORDER)

@@ -179,6 +179,33 @@ def test_equal_pitch_numbers_keep_table_order_in_any_folder(spark, scratch):
             assert [p.pitch_type for p in index.first().pitch_sequence] == [f"T{i}" for i in range(12)]
 
 
+def test_refresh_and_backfill_a_folder_that_starts_with_monthly_files(spark, sf001, scratch):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from seqdex.sources.landing import landed_batches, monthly_rows
+
+    folder, index, full = (os.path.join(scratch, n) for n in ("monthly", "index", "full"))
+    os.makedirs(folder)
+    table = pq.read_table(os.path.join(sf001, "pitch_events.parquet"))
+    table = table.set_column(table.column_names.index("source_batch"), "source_batch", pc.strftime(table["game_date"], "%Y-%m"))
+    months = sorted(set(table["source_batch"].to_pylist()) - {None})
+    early = months[len(months) // 2:-2]
+    for month in early:
+        pq.write_table(table.filter(pc.equal(table["source_batch"], month)).drop(["source_batch"]),
+                       os.path.join(folder, f"{month}.parquet"))
+    feed = monthly_rows(tables.pitch_events(spark, sf001))
+    upserts.build_index(spark, folder, index)
+    upserts.refresh(spark, feed, folder, index, f"{months[-1]}-28", "feed")
+    known = feed.where(F.col("source_batch") >= early[0])
+    assert _keys(read_seasons(spark, index)) == _keys(atbats.build_season_index(known))
+    upserts.backfill(spark, feed, folder, f"{months[0]}-01", f"{months[-1]}-28", "feed")
+    assert sorted(r[0] for r in landed_batches(spark, folder).collect()) == months
+    assert not any(os.path.exists(os.path.join(folder, f"source_batch={m}")) for m in early[:-1])
+    upserts.build_index(spark, folder, full)
+    assert _keys(read_seasons(spark, full)) == _keys(atbats.build_season_index(feed))
+
+
 def test_build_from_monthly_files_reports_a_damaged_one(spark, sf0001, scratch):
     import pyarrow.compute as pc
     import pyarrow.parquet as pq

@@ -23,6 +23,8 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements whose content isn't markup.
 RAW = frozenset("script style textarea title noscript template iframe svg select".split())
+#: Those that hide the rest of the page if they have no end tag; of others only the tag is skipped then.
+TO_THE_END = frozenset("script style textarea".split())
 #: Elements that never belong to an article.
 APART = frozenset("nav footer header aside form menu button dialog".split())
 #: Words in an element's class, id or role that say the same.
@@ -62,6 +64,7 @@ def blocks_of(page: str) -> list[tuple[Element, str]]:
     """The page's blocks of text in order, each with the element it stands in; parts set apart are left out."""
     now = Element("html", None, False)
     out, text, linked, in_link, at, button = [], [], 0, False, 0, 0
+    endless = set()  # names with no end tag in the rest of the page
 
     def close() -> None:
         nonlocal text, linked
@@ -89,8 +92,14 @@ def blocks_of(page: str) -> list[tuple[Element, str]]:
         say(page[at:tag.start()])
         at, name, ends = tag.end(), (tag[2] or "").lower(), bool(tag[1])
         if name in RAW and not ends:
-            end = re.compile(f"</{name}\\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else at if name == "title" else len(page)
+            if name == "svg" and tag[3].endswith("/") or name in endless:
+                continue
+            if end := re.compile(f"</{name}\\b[^>]*>", re.I).search(page, at):
+                at = end.end()
+            elif name in TO_THE_END:
+                at = len(page)
+            else:
+                endless.add(name)
         elif name == "a":
             in_link = not ends
         elif name == "button":

@@ -196,6 +196,9 @@ def test_emails_equal_the_plain_pattern():
     ("<div class=sidebar><p>see, also, this</p></div><div id=c><p>A long, long story.</p><p>Its end.</p>"
      "<div class='comments'><p>Nice, one, indeed!</p></div><form>Sign up</form></div><script>if (a<b) '<p>no</p>'</script>",
      "A long, long story. Its end."),
+    ("<article><p>One <svg viewBox='0 0 1 1'/>two <svg><text>no</text></svg>three.</p></article>", "One two three."),
+    ("<article><p>One.</p><svg class=x><p>Two.</p><iframe src=x><p>Three.</p><iframe><noscript><p>Four.</p></article>",
+     "One. Two. Three. Four."),
     ("<article><p>cut off <", "cut off <"), ("<article><p>cut off <a href='", "cut off")])
 def test_main_text(page, text):
     assert main_text.main_text(page) == text

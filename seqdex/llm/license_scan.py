@@ -51,6 +51,15 @@ def align(wording: np.ndarray, words: np.ndarray, shift: int, band: int = BAND)
     return max(best.values(), key=lambda x: (x[0], x[1] - x[2]), default=empty)
 
 
+def most_matches(wording: np.ndarray, words: np.ndarray, shift: int, band: int = BAND) -> int:
+    """How many words :func:`align` can match at most: those that stand somewhere in their part of the band."""
+    near = np.zeros(len(wording) + 2 * band, np.uint64)
+    low = shift - band
+    part = words[max(0, low):max(0, low + len(near))]
+    near[max(0, -low):max(0, -low) + len(part)] = part
+    return np.count_nonzero((np.lib.stride_tricks.sliding_window_view(near, 2 * band + 1) == wording[:, None]).any(axis=1))
+
+
 class LicenseIndex:
     """Winnowed fingerprints of all wordings."""
 
@@ -77,6 +86,8 @@ class LicenseIndex:
             if number == done[0] and shift < done[1]:
                 continue  # within the occurrence just found
             wording = self._words[number]
+            if most_matches(wording, words, shift) < least * len(wording):
+                continue
             low = max(0, shift - BAND)
             part = words[low:max(0, shift) + len(wording) + BAND + 1]
             matched, first, end = align(wording, part, shift - low)

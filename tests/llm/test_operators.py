@@ -221,6 +221,17 @@ def test_licenses_are_found_changed_and_unchanged(spark, odd, empty):
     assert license_scan.find_licenses(empty).count() == 0
 
 
+def test_whole_licenses_are_covered_and_told_apart():
+    index = license_scan.LicenseIndex(LICENSE_TEXTS)
+    ends = {"MIT": "DEALINGS IN THE SOFTWARE.", "ISC": "PERFORMANCE OF THIS SOFTWARE.", "BSD-2-Clause": "POSSIBILITY OF SUCH DAMAGE.",
+            "BSD-3-Clause": "POSSIBILITY OF SUCH DAMAGE.", "Apache-2.0": "END OF TERMS AND CONDITIONS"}
+    for name, end in ends.items():
+        wording = max((w for n, w in LICENSE_TEXTS if n == name), key=len)
+        assert " ".join(wording.split()).endswith(end)
+        words = license_scan.texts_words([f"Some words before. {wording} And after."], license_scan.NOT_WORD)[0]
+        assert index.find(words, .8) == [(name, 1.0, 3, len(words) - 2)]
+
+
 def test_quality_on_held_out_rows(spark, odd, empty, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     scored = quality.score_quality(docs, labels).join(labels, "doc_id").where("held_out")

@@ -27,9 +27,7 @@ KINDS = ("assign", "access", "hex", "random")
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
 _HARMLESS = re.compile(
     r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"       # UUID
-    r"|[0-9+/_=-]+"                                              # numbers, dates, rules
-    r"|([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})([_/+=-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[_/+=-]*"  # snake_case, paths
-    r"|[A-Za-z][a-z]+([A-Z][a-z]+)*[0-9]{0,4}")                  # camelCase
+    r"|[0-9+/_=-]+")                                             # numbers, dates, rules
 
 
 def known_spans(text: str) -> list[tuple[int, str, int]]:

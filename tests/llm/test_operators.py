@@ -135,6 +135,15 @@ def test_secrets(odd, empty):
     assert secret_scan.find_secrets(empty, vocabulary("byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_random_letters_and_joined_groups_are_secrets(spark):
+    keys = ["XKQZ-4821-PLVW-9034-TRNB", "qzxkvjwpfhgbqxzjkvwmtrpqxgzvbnkj", "QZXKVJWPFHGBQXZJKVWMTRPQXGZVBNKJ"]  # made up, not credentials
+    plain = ["some_longer_snake_case_name", "internationalization", "HttpRequestHandlerFactory2", "usr/share/doc/packages/readme"]
+    docs = spark.createDataFrame(list(enumerate(keys + plain)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets]
+             for r in secret_scan.find_secrets(docs, vocabulary("byte_bpe_50k.tiktoken")).collect()}
+    assert [found[i] for i in range(7)] == [[("random", 0, len(k))] for k in keys] + [[]] * 4
+
+
 def test_fingerprints_follow_the_next_document(odd, empty):
     rows = texts_in_order(odd)
     texts = [t for _, t in rows]

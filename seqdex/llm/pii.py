@@ -2,9 +2,9 @@
 
 Addresses and numbers are found by their form.  Leaving out an address hides
 little if a name beside it always comes with it, so the corpus is asked how much
-a nearby word tells about a protected value: the pointwise mutual information of
-the two, as a share of the information in the value itself.  A word that
-discloses more than a threshold is protected too.
+a word of the same text tells about a protected value: the pointwise mutual
+information of the two, as a share of the information in the value itself.  A
+word that discloses more than a threshold is protected too.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqdex.llm.hashing import NOT_WORD, texts_words, word_hashes
@@ -28,13 +28,13 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 
-#: Characters on each side of a value whose words count as said with it.
-CONTEXT_CHARS = 120
+#: Each word counts as if it stood in so many more texts, which hold a value no more often than others: a rare pair tells less.
+PRIOR_TEXTS = 4
 #: Protected spans of documents that are sent to all tasks; more are joined by shuffling.
 BROADCAST_ROWS = 100_000
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
-MENTIONS = "array<struct<entity:bigint,context:bigint,term:bigint,start:int,end:int>>"
+WORDS = "array<struct<term:bigint,start:int,end:int>>"
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -70,57 +70,99 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
     return out + [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
 
 
-def _mentions(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """The words near each value, with hashes of the value, of its surroundings and of the word."""
-    out = []
-    for kind, start, end in spans:
-        sides = (max(0, start - CONTEXT_CHARS), start), (end, min(len(text), end + CONTEXT_CHARS))
-        near = [m for a, b in sides for m in _WORD.finditer(text, a, b)
-                if (m.start() > a or not a or a == end) and (m.end() < b or b in (start, len(text)))
-                and not any(m.start() < e and m.end() > s for _, s, e in spans)]
-        if near:
-            entity = word_hashes(re.sub(r"[^0-9a-z]+", "_", f"{kind} {text[start:end]}".lower()).encode(), NOT_WORD.replace(b"_", b""))[0]
-            terms = word_hashes("\n".join(m[0] for m in near).encode(), NOT_WORD)[0]
-            context = np.bitwise_xor.reduce(terms * np.arange(1, 2 * len(terms), 2, dtype=np.uint64)).view(np.int64)
-            out += [{"entity": int(entity.view(np.int64)[0]), "context": int(context), "term": t, "start": m.start(), "end": m.end()}
-                    for m, t in zip(near, terms.view(np.int64).tolist(), strict=True)]
-    return out
+def _values(text: str, spans: list[tuple[str, int, int]]) -> list[int]:
+    """Hashes of the different values in a text, however they are punctuated."""
+    names = "\n".join(re.sub(r"[^0-9a-z]+", "_", f"{kind} {text[a:b]}".lower()) for kind, a, b in spans)
+    return np.unique(word_hashes(names.encode(), NOT_WORD.replace(b"_", b""))[0].view(np.int64)).tolist()
 
 
-def _document_frequency(docs: DataFrame, text_col: str, terms: DataFrame) -> DataFrame:
-    """In how many different texts each of the terms occurs: ``term``, ``n_docs``.
+def _other_words(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
+    """All words outside the spans, with their hashes."""
+    found, at = [], 0
+    for start, end in [*sorted(s[1:] for s in spans), (len(text), len(text))]:
+        if start > at:
+            found += _WORD.finditer(text, at, start)
+        at = max(at, end)
+    terms = word_hashes("\n".join(m[0] for m in found).encode(), NOT_WORD)[0].view(np.int64).tolist()
+    return [{"term": t, "start": m.start(), "end": m.end()} for m, t in zip(found, terms, strict=True)]
 
-    Tasks count only words whose hash falls into one of a million slots that a
-    term falls into, so what they are told of the terms has a fixed size.
-    """
+
+def _slots(hashes: DataFrame) -> np.ndarray:
+    """Which of a million slots the hashes in the first column fall into: what tasks are told of them has a fixed size."""
     slots = np.zeros(1 << 20, bool)
-    slots[[r[0] for r in terms.select(F.shiftrightunsigned("term", 44)).distinct().collect()]] = True
-    wanted = docs.sparkSession.sparkContext.broadcast(slots)
+    slots[[r[0] for r in hashes.select(F.shiftrightunsigned(hashes.columns[0], 44)).distinct().collect()]] = True
+    return slots
+
+
+def _document_frequency(docs: DataFrame, text_col: str, terms: DataFrame, repeated: DataFrame) -> DataFrame:
+    """In how many different texts each of the terms, and maybe other words, occurs: ``term``, ``n_docs``.
+
+    ``repeated`` has the hashes of texts that occur more than once; only words of
+    those are counted text by text, others at once.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast((_slots(terms), _slots(repeated)))
 
     def start():
-        def run(texts):
+        of_terms, of_texts = wanted.value
+
+        def run(texts, copies):
             words, _, _, first, _ = texts_words(texts, NOT_WORD)
-            keep = wanted.value[words >> np.uint64(44)]
+            keep = of_terms[words >> np.uint64(44)]
             doc = np.repeat(np.arange(len(texts)), np.diff(first))[keep]
             words = words[keep].view(np.int64)
             bounds = np.searchsorted(doc, np.arange(len(texts) + 1))
-            return [[np.unique(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]]
+            again = of_texts[np.array(copies, np.int64).view(np.uint64) >> np.uint64(44)]
+            return ([np.unique(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)],
+                    [c if x else None for c, x in zip(copies, again, strict=True)])
         return run
 
     texts = docs.select(text_col, F.xxhash64(text_col).alias("copy"))
-    found = add_columns(texts, "terms array<bigint>", start, [text_col]).select("copy", F.explode("terms").alias("term")).distinct()
-    return found.groupBy("term").agg(F.count("*").alias("n_docs")).join(terms.select("term").distinct(), "term", "left_semi")
-
-
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       disclosure: float = 0.8, least_contexts: int = 3) -> DataFrame:
+    found = add_columns(texts, "terms array<bigint>, same bigint", start, [text_col, "copy"])
+    counts = found.select("same", F.explode("terms").alias("term")).groupBy("term", "same").agg(F.count("*").alias("n"))
+    return counts.groupBy("term").agg(F.sum(F.when(F.col("same").isNull(), F.col("n")).otherwise(1)).alias("n_docs"))
+
+
+def _disclosing_words(known: DataFrame, docs: DataFrame, text_col: str, disclosure: float) -> DataFrame:
+    """The words of each text that disclose a value in it: ``copy`` (the text's hash), ``terms``."""
+    copies = known.groupBy("copy").count().checkpoint()
+    n = float(copies.count())
+    said = known.where(F.size("values") > 0)
+    values = said.select("copy", F.explode("values").alias("value")).distinct()
+    # values that stand in the very same texts are told by the same words, so they are judged as one
+    of_value = values.groupBy("value").agg(F.count("*").alias("n_value"), F.bit_xor(F.xxhash64("copy")).alias("texts")).checkpoint()
+    most = of_value.agg(F.max("n_value")).first()[0]
+    if most is None or n < 2:
+        return known.sparkSession.createDataFrame([], "copy bigint, terms array<bigint>")
+    groups = values.join(of_value, "value").where(F.col("n_value") < n).select("copy", "texts", "n_value").distinct()
+    terms = said.select("copy", F.explode("words.term").alias("term")).distinct().checkpoint()
+
+    def told(n_both):
+        """The share of a value's information that a word gives if they stand together in ``n_both`` texts."""
+        rate = F.col("n_value") / n
+        return F.log2((n_both + PRIOR_TEXTS * rate) / (F.col("n_docs") + PRIOR_TEXTS) / rate) / -F.log2(rate)
+
+    # words too common to tell even of the most common value go before the join
+    most_docs = (most + PRIOR_TEXTS * most / n) / (most / n) ** (1 - disclosure) - PRIOR_TEXTS
+    rare = (_document_frequency(docs, text_col, terms.select("term"), copies.where("count > 1"))
+            .where(F.col("n_docs") <= most_docs + 1e-6))
+    pairs = (terms.join(rare, "term").join(groups, "copy")
+             .where(told(F.least("n_value", "n_docs")) >= disclosure)
+             .withColumn("n_both", F.count("*").over(Window.partitionBy("texts", "n_value", "term"))))
+    return pairs.where(told(F.col("n_both")) >= disclosure).groupBy("copy").agg(F.collect_set("term").alias("terms"))
+
+
+def _broadcast_if_few(df: DataFrame) -> DataFrame:
+    df = df.checkpoint()
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", disclosure: float = 0.8) -> DataFrame:
     """``id_col``, ``row`` and ``spans`` of every document: structs of ``kind``, ``start``, ``end`` (code points, end exclusive).
 
-    Spans come by :data:`KINDS`, then by start. A word near a value is a ``term``
-    if the two stand together in ``least_contexts`` different surroundings (so
-    copies of a document count once) and it discloses at least the share
-    ``disclosure`` of the value, by counts over all different texts. ``row`` is a hash
-    of id and text. A null or empty text has no spans; repeated rows stay.
+    Spans come by :data:`KINDS`, then by start. Any word of a text with a value
+    is a ``term`` if it discloses at least the share ``disclosure`` of the value,
+    by counts over all different texts (see :data:`PRIOR_TEXTS` for rare words).
+    ``row`` is a hash of id and text. A null or empty text has no spans; repeated rows stay.
     """
     checkpoint_base(docs.sparkSession)
     rows = docs.select(id_col, text_col, F.xxhash64(id_col, text_col).alias("row"), F.xxhash64(text_col).alias("copy"))
@@ -129,23 +171,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         def run(texts):
             found = [known_spans(t or "") for t in texts]
             return ([[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in found],
-                    [_mentions(t, s) if s else [] for t, s in zip(texts, found, strict=True)])
+                    [_values(t, s) if s else [] for t, s in zip(texts, found, strict=True)],
+                    [_other_words(t, s) if s else [] for t, s in zip(texts, found, strict=True)])
         return run
 
-    known = add_columns(rows, f"spans {SPANS}, mentions {MENTIONS}", start, [text_col]).drop(text_col).checkpoint()
-    said = known.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
-    of_value = said.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_value"))
-    together = (said.select("entity", "term", "context").distinct().groupBy("entity", "term")
-                .agg(F.count("*").alias("n_both")).where(F.col("n_both") >= least_contexts).checkpoint())
-    n = F.lit(float(known.select("copy").distinct().count()))
-    told = F.log2(F.col("n_both") * n / (F.col("n_value") * F.col("n_docs"))) / F.log2(n / F.col("n_value"))
-    disclosing = (together.join(of_value, "entity").join(_document_frequency(docs, text_col, together), "term")
-                  .where(F.col("n_value") < n).where(told >= disclosure).select("entity", "term"))
-    terms = (said.join(disclosing, ["entity", "term"])
-             .select("row", F.struct(F.lit("term").alias("kind"), "start", "end").alias("span"))
-             .groupBy("row").agg(F.sort_array(F.collect_set("span")).alias("terms")))
-    return (known.join(terms, "row", "left")
-            .select(id_col, "row", F.concat("spans", F.coalesce("terms", F.array().cast(SPANS))).alias("spans")))
+    known = add_columns(rows, f"spans {SPANS}, values array<bigint>, words {WORDS}", start, [text_col]).drop(text_col).checkpoint()
+    found = known.join(_broadcast_if_few(_disclosing_words(known, docs, text_col, disclosure)), "copy", "left")
+    disclosing = F.filter("words", lambda w: F.array_contains("terms", w["term"]))
+    terms = F.transform(disclosing, lambda w: F.struct(F.lit("term").alias("kind"), w["start"].alias("start"), w["end"].alias("end")))
+    return found.select(id_col, "row", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", terms)).alias("spans"))
 
 
 def _general(kind: str, found: str) -> str:
@@ -172,10 +206,8 @@ def remove_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str
     :func:`find_personal_data` for the settings.
     """
     found = (find_personal_data(docs, id_col, text_col, **settings).where(F.size("spans") > 0)
-             .select(F.col("row").alias("_row"), F.col("spans").alias("_spans")).dropDuplicates(["_row"]).checkpoint())
-    if found.count() <= BROADCAST_ROWS:
-        found = F.broadcast(found)
-    rows = docs.withColumn("_row", F.xxhash64(id_col, text_col)).join(found, "_row", "left")
+             .select(F.col("row").alias("_row"), F.col("spans").alias("_spans")).dropDuplicates(["_row"]))
+    rows = docs.withColumn("_row", F.xxhash64(id_col, text_col)).join(_broadcast_if_few(found), "_row", "left")
 
     def start():
         return lambda texts, spans: [[redact(t, s) if s else t for t, s in zip(texts, spans, strict=True)]]

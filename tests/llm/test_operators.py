@@ -192,6 +192,16 @@ def test_copies_of_a_text_hide_no_disclosing_word(spark):
     assert not any("Zebulon" in t for t in cleaned.values()) and cleaned[3].count("[EMAIL]") == 1
 
 
+def test_a_name_is_found_far_from_an_address_that_occurs_once(spark):
+    # made-up people and addresses
+    texts = [f"Plain text number{i % 50} follows here about words today, version{i}" for i in range(6000)]
+    texts[7] = "Zebulon follows here. " + "Plain text about words today. " * 20 + "Write to zq@ex.org today"
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = {r.doc_id: r.text for r in pii.remove_personal_data(docs).collect()}
+    assert cleaned[7].startswith("[NAME] follows here. Plain text about words today.") and "[EMAIL] today" in cleaned[7]
+    assert all(cleaned[i] == t for i, t in enumerate(texts) if i != 7)
+
+
 def test_emails_equal_the_plain_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for text in ["a@b a@b.c@d.e x@@y.z", "@.a@b.c.", "a.b@c-d.e.f+g@h.i", "é@b.c ü.x@y.z"]:

@@ -142,7 +142,7 @@ def main_text(page: str | None) -> str:
     while outer is not None and outer.tag not in ("article", "main"):
         outer = outer.parent
     if outer is not None:
-        return " ".join(text for element, text in blocks if element.within({outer}))
+        best = outer
     enough = max(3.0, best.score() / 5)
     kept = {best} | {e for e in scored if e.parent is best.parent and e.parent is not None
                      and (e.score() >= enough or e.tag in ("p", "h1", "h2", "h3") and 2 * e.link_chars < e.chars)}

@@ -218,6 +218,8 @@ def test_emails_equal_the_plain_pattern():
     ("<article><p>One <svg viewBox='0 0 1 1'/>two <svg><text>no</text></svg>three.</p></article>", "One two three."),
     ("<article><p>One.</p><svg class=x><p>Two.</p><iframe src=x><p>Three.</p><iframe><noscript><p>Four.</p></article>",
      "One. Two. Three. Four."),
+    ("<main><article><p>" + "One, two, three, four. " * 9 + "</p></article><article><p>" + "Five, six, seven. " * 9 + "</p></article></main>",
+     ("One, two, three, four. " * 9 + "Five, six, seven. " * 9).strip()),
     ("<article><p>cut off <", "cut off <"), ("<article><p>cut off <a href='", "cut off")])
 def test_main_text(page, text):
     assert main_text.main_text(page) == text

@@ -5,8 +5,8 @@ monthly file holds whole at-bats, but the same at-bat can arrive again in
 another file, and merging two copies would double its pitches.  Copies are
 reconciled afterwards by keeping the one from the greatest batch.
 
-Only one shuffle is needed: rows are hash-partitioned on the at-bat key, the
-per-batch grouping and the per-key dedupe both reuse that partitioning.
+Only one shuffle is needed: rows are hash-partitioned by game, and the per-batch
+grouping, the per-key dedupe and the index's buckets of games all reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def collect_pitches(pitches: DataFrame, batch_cols: Sequence[str] = (BATCH_COLUM
     expression before grouping (inside generated code, instead of a lambda
     over the collected array) and returned in order as ``pair_texts``.
     """
-    keyed = pitches.where(has_at_bat_key()).repartition(*AT_BAT_KEY)
+    keyed = pitches.where(has_at_bat_key()).repartition("game_pk")
     fields = [F.struct(*pitch_order_key(keyed)).alias("o"), F.struct(*columns).alias("r")]
     if with_pair_texts:
         fields.append(pair_text(F.col("pitch_type"), F.col("description")).alias("t"))
@@ -175,3 +175,13 @@ def build_season_index(pitches: DataFrame, batch_cols: Sequence[str] = (BATCH_CO
     """
     at_bats = index_at_bats(pitches, batch_cols, ["game_date", *columns], record_fields)
     return seasonal_index(latest_copies(at_bats, batch_cols))
+
+
+def versioned_index(pitches: DataFrame, batch_cols: Sequence[str] = (BATCH_COLUMN,)) -> DataFrame:
+    """The rows of :func:`build_season_index` with the batch columns of their copy, for a stored index.
+
+    At-bats whose newest copy has no date are kept, without a season: merged
+    into an index, they outdate older copies just as they do in a full build.
+    """
+    newest = latest_copies(index_at_bats(pitches, batch_cols), batch_cols)
+    return with_season(newest).select(*INDEX_OUTPUT, *batch_cols)

@@ -60,17 +60,16 @@ def filter_since_date(pitches: DataFrame, mark) -> DataFrame:
     return pitches.where((F.col(BATCH_COLUMN) >= F.lit(month)) & day.isNotNull() & (day >= mark_d))
 
 
-def merge_seasons(stored_touched: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Stored rows of the touched seasons without the incoming keys, plus all incoming rows.
+def newest_copies(held: DataFrame, incoming: DataFrame, version: list[str]) -> DataFrame:
+    """Incoming at-bats that no copy in ``held`` outdates.
 
-    Incoming rows win per (season, key) and nothing is deleted.  The stored
-    seasons are anti-joined against the broadcast incoming keys when those
-    are small, so a large season is streamed, not shuffled.
+    Copies compare by the columns ``version``, most significant first, nulls
+    lowest.  At equal versions the incoming copy counts as the newer one, so an upsert
+    that runs again takes the same rows.
     """
-    inc_keys = incoming.select(*SEASON_KEY)
-    small, _ = maybe_broadcast(inc_keys)
-    kept = stored_touched.join(small, SEASON_KEY, "left_anti")
-    return kept.unionByName(incoming.select(*stored_touched.columns))
+    newest = held.groupBy(*AT_BAT_KEY).agg(F.max(F.struct(*version)).alias("_held"))
+    return (incoming.join(newest, AT_BAT_KEY, "left")
+            .where(F.col("_held").isNull() | (F.struct(*version) >= F.col("_held"))).drop("_held"))
 
 
 def upsert_change_report(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from seqdex.functions.fingerprint import sequence_fingerprint
 from seqdex.operators.conform import game_date_as_date
 from seqdex.operators.joins import maybe_broadcast
 from seqdex.schema import AT_BAT_KEY, BATCH_COLUMN, MAX_PATTERN_LENGTH, OUTCOMES, PITCH_CODES
+from seqdex.session import checkpoint_base
 
 # lgK of the HLL sketches behind the distinct-sequence estimate: relative
 # standard error about 1.04 / sqrt(2^14) = 0.8%, and exact counting for small
@@ -104,7 +105,8 @@ def heavy_sequences(index: DataFrame, share: float = 0.01, error: float = 0.001)
     pairs = index.select(F.col("game_year").cast("int").alias("game_year"), "pitch_sequence_hash")
     summaries = pairs.mapInPandas(_local_summaries(error),
                                   "game_year int, pitch_sequence_hash string, n bigint")
-    merged = summaries.groupBy("game_year", "pitch_sequence_hash").agg(F.sum("n").alias("n"))
+    checkpoint_base(index.sparkSession)
+    merged = summaries.groupBy("game_year", "pitch_sequence_hash").agg(F.sum("n").alias("n")).checkpoint()
     totals = merged.where(F.col("pitch_sequence_hash").isNull()).select("game_year", F.col("n").alias("total"))
     estimates = merged.where(F.col("pitch_sequence_hash").isNotNull())
     return (estimates.join(F.broadcast(totals), "game_year")

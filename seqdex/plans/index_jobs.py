@@ -134,11 +134,11 @@ SELECT {', '.join(RAW_COLUMN_NAMES)} FROM pitch_redeliveries
 def quarantine_pitch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows without an at-bat key, written to a quarantine folder with a reason and read back.
 
-    ``conform.quarantine_bad_rows`` hands the good rows on; a build folds only those.
+    The other rows are passed on and indexed.
     """
-    raw = tables.raw_columns(tables.pitch_events(spark, data_dir))
     folder = scratch_dir(spark, "quarantine")
-    conform.quarantine_bad_rows(raw, folder)
+    good = conform.quarantine_bad_rows(tables.pitch_events(spark, data_dir), folder)
+    write_seasons(atbats.versioned_index(good), scratch_dir(spark, "season-index"))
     return spark.read.parquet(folder).select(*RAW_COLUMN_NAMES, "reason")
 
 

@@ -13,7 +13,7 @@ from seqdex.plans.reference_sql import (
 )
 from seqdex.schema import CODED_PITCH_LABELS, HISTORY_START, OUTCOMES, PITCH_CODES, PLAIN_PITCH_LABELS
 from seqdex.session import scratch_dir
-from seqdex.sources.seasons import read_seasons, scan_seasons, write_seasons
+from seqdex.sources.seasons import latest_stored_date, scan_seasons, write_seasons
 
 # The single search's request: a called strike on a four-seam fastball, then
 # a four-seam fastball put in play, over the whole searchable history up to
@@ -183,8 +183,8 @@ WITH {index_cte()}, {_DEFAULT_MATCHES_SQL}, {_ENRICHED_SQL}
 def search_recent(spark: SparkSession, folder: str, pitch_types: list[str], outcomes: list[str],
                   years: int = 2) -> DataFrame:
     """At-bats of a stored index with exactly this sequence, in the years up to its latest game."""
-    latest = F.max("game_date")
-    start, end = read_seasons(spark, folder).agg(F.add_months(latest, -12 * years), latest).first()
+    end = latest_stored_date(spark, folder)
+    start = spark.range(1).select(F.add_months(F.lit(end).cast("date"), -12 * years)).first()[0]
     return search.search(scan_seasons(spark, folder, start, end), pitch_types, outcomes, start, end)
 
 

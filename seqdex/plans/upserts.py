@@ -14,28 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqdex.operators import atbats, increments, reports
-from seqdex.operators.conform import conform_columns, quarantine_bad_rows, union_batches
-from seqdex.schema import BATCH_COLUMN, DELIVERY_COLUMN
+from seqdex.operators.conform import conform_columns, game_date_as_date, quarantine_bad_rows, union_batches
+from seqdex.operators.joins import maybe_broadcast
+from seqdex.schema import AT_BAT_KEY, BATCH_COLUMN, DELIVERY_COLUMN
 from seqdex.session import checkpoint_base, is_missing
 from seqdex.sources.landing import landed_batches, monthly_rows, write_monthly
 from seqdex.sources.pitch_files import holds_monthly_files, read_pitch_table, scan_pitch_files_tolerant
-from seqdex.sources.seasons import read_seasons, write_seasons
+from seqdex.sources.seasons import (
+    BUCKET_COLUMN, DEFAULT_BUCKETS, PARTITION_COLUMNS, VERSION_COLUMNS, in_partitions, latest_stored_date,
+    partitions_of, read_seasons, read_stored, replace_partitions, stored_buckets, stored_form, write_seasons,
+)
 from seqdex.functions.calendar import month_starts
 
 
 log = logging.getLogger(__name__)
 
 
-def try_read_seasons(spark: SparkSession, index_dir: str) -> DataFrame | None:
-    """The stored index, or None when there is none yet."""
-    try:
-        return read_seasons(spark, index_dir)
-    except AnalysisException as e:
-        if not is_missing(e):
-            raise
-        return None
-
-
 def try_read_landed(spark: SparkSession, landing_dir: str, quarantine_dir: str | None = None) -> DataFrame | None:
     """The landed pitch rows, or None when nothing has been landed yet.
 
@@ -47,7 +41,7 @@ def try_read_landed(spark: SparkSession, landing_dir: str, quarantine_dir: str |
     """
     monthly = holds_monthly_files(spark, landing_dir)
     try:
-        landed = read_pitch_table(spark, landing_dir, only_months=monthly)
+        landed = read_pitch_table(spark, landing_dir, only_months=monthly).where(F.col("game_date").isNotNull())
     except AnalysisException as e:
         if not is_missing(e):
             raise
@@ -71,40 +65,51 @@ def try_read_landed(spark: SparkSession, landing_dir: str, quarantine_dir: str |
 
 
 def index_landed(landed: DataFrame) -> DataFrame:
-    """The index rows of landed pitches: each at-bat from the newest month and delivery holding it."""
-    return atbats.build_season_index(landed, [c for c in (BATCH_COLUMN, DELIVERY_COLUMN) if c in landed.columns])
+    """The versioned index rows of landed pitches: each at-bat from the newest month and delivery holding it."""
+    return atbats.versioned_index(landed, [c for c in VERSION_COLUMNS if c in landed.columns])
 
 
 def upsert_into(spark: SparkSession, index_dir: str, incoming: DataFrame) -> DataFrame:
-    """Merge incoming index rows into the seasons they touch and rewrite only those seasons.
+    """Merge incoming index rows into the stored index, rewriting only the buckets of games they touch.
+
+    Rows with a batch (from :func:`versioned_index`) are compared with the stored
+    copy of their at-bat, in whichever season that lies, and the newer copy stays.  So the
+    order and grouping of upserts don't matter: the index ends up as a full build of everything would.
+    Rows without a batch replace the stored at-bat of their season whatever its age.
 
-    Incoming rows win per (season, key); stored rows of other keys stay.
-    The merged seasons are checkpointed to the shared checkpoint folder
-    before the write, because dynamic overwrite replaces the very folders
-    they were read from.  Running the same upsert twice gives the same index.
+    Stored rows stream past the incoming keys, which are broadcast while small, and
+    each is written once.  Running the same upsert twice gives the same index.
     Returns the incoming at-bats per season.
     """
     checkpoint_base(spark)
-    incoming = incoming.checkpoint(eager=True)
-    seasons = [r[0] for r in incoming.select("game_year").distinct().collect()]
-    report = reports.season_counts(incoming)
-    if not seasons:
-        return report
-    stored = try_read_seasons(spark, index_dir)
+    stored, versioned = read_stored(spark, index_dir), BATCH_COLUMN in incoming.columns
+    buckets = DEFAULT_BUCKETS if stored is None else stored_buckets(stored)
+    incoming = stored_form(incoming, buckets).checkpoint(eager=True)
+    report = reports.season_counts(incoming.where(F.col("game_year").isNotNull()))
     if stored is None:
-        merged = incoming
-    else:
-        touched = stored.where(F.col("game_year").isin(seasons))
-        merged = increments.merge_seasons(touched, incoming).checkpoint(eager=True)
-    write_seasons(merged, index_dir)
+        write_seasons(incoming.drop(BUCKET_COLUMN), index_dir)
+        return report
+    touched = partitions_of(incoming)
+    key = AT_BAT_KEY if versioned else increments.SEASON_KEY
+    if versioned:
+        of_games = stored.where(F.col(BUCKET_COLUMN).isin(sorted({bucket for _, bucket in touched})))
+        small, _ = maybe_broadcast(incoming.select(*key))
+        held = of_games.select(*key, *PARTITION_COLUMNS, *VERSION_COLUMNS).join(small, key, "left_semi").checkpoint()
+        incoming = increments.newest_copies(held, incoming, VERSION_COLUMNS).checkpoint()
+        touched = partitions_of(incoming) | partitions_of(held.join(incoming, key, "left_semi"))
+    if touched:
+        small, _ = maybe_broadcast(incoming.select(*key))
+        kept = stored.where(in_partitions(touched) & F.col("game_pk").isNotNull()).join(small, key, "left_anti")
+        replace_partitions(kept.unionByName(incoming), index_dir, touched)
     return report
 
 
 def build_index(spark: SparkSession, landing_dir: str, index_dir: str,
-                quarantine_dir: str | None = None) -> DataFrame | None:
+                quarantine_dir: str | None = None, buckets: int | None = None) -> DataFrame | None:
     """Rebuild the seasons of every landed batch; seasons absent from the input keep their files.
 
     See :func:`try_read_landed` for the folders it reads and what goes to ``quarantine_dir``.
+    A new index deals each season's games over ``buckets`` folders.
 
     Returns the at-bats per season of the stored index after the build, plus the total,
     or None (and writes nothing) when nothing has been landed.
@@ -112,34 +117,34 @@ def build_index(spark: SparkSession, landing_dir: str, index_dir: str,
     landed = try_read_landed(spark, landing_dir, quarantine_dir)
     if landed is None:
         return None
-    write_seasons(index_landed(landed), index_dir)
+    seasons = None
+    if read_stored(spark, index_dir) is not None:
+        seasons = [r[0] for r in landed.select(F.year(game_date_as_date(landed)).alias("game_year")).distinct().collect()]
+    write_seasons(index_landed(landed), index_dir, buckets, seasons)
     return reports.season_counts(read_seasons(spark, index_dir))
 
 
+def _latest_date(spark: SparkSession, index_dir: str):
+    """The mark of a stored index; None without an index or when it is empty."""
+    return None if read_stored(spark, index_dir) is None else latest_stored_date(spark, index_dir)
+
+
 def append_by_month(spark: SparkSession, landing_dir: str, index_dir: str) -> DataFrame | None:
     """Upsert the batches after the index's month mark; nothing happens without an index."""
-    stored = try_read_seasons(spark, index_dir)
-    if stored is None:
-        return None
     landed = try_read_landed(spark, landing_dir)
-    if landed is None:
+    if landed is None or read_stored(spark, index_dir) is None:
         return None
-    mark = increments.latest_month(stored).first()[0]
-    rows = increments.filter_after_month(landed, mark)
+    mark = _latest_date(spark, index_dir)
+    rows = increments.filter_after_month(landed, mark and f"{mark:%Y-%m}")
     return upsert_into(spark, index_dir, index_landed(rows))
 
 
 def append_since(spark: SparkSession, landing_dir: str, index_dir: str, mark=None) -> DataFrame | None:
     """Upsert rows dated on or after ``mark`` (default: the index's latest date)."""
-    stored = try_read_seasons(spark, index_dir)
-    if stored is None:
-        return None
     landed = try_read_landed(spark, landing_dir)
-    if landed is None:
+    if landed is None or read_stored(spark, index_dir) is None:
         return None
-    if mark is None:
-        mark = increments.latest_date(stored).first()[0]
-    rows = increments.filter_since_date(landed, mark)
+    rows = increments.filter_since_date(landed, mark or _latest_date(spark, index_dir))
     return upsert_into(spark, index_dir, index_landed(rows))
 
 
@@ -159,7 +164,7 @@ def missing_months(months: DataFrame, landed: DataFrame) -> DataFrame:
 def land_months(feed: DataFrame, months: DataFrame, landing_dir: str, delivery: str) -> None:
     """Land the feed rows dated in ``months`` (one row per calendar month, hence broadcast)."""
     wanted = F.broadcast(months.select("source_batch"))
-    write_monthly(monthly_rows(feed).join(wanted, "source_batch", "left_semi"), landing_dir, delivery)
+    write_monthly(monthly_rows(feed).join(wanted, "source_batch", "left_semi"), landing_dir, delivery, months)
 
 
 def backfill(spark: SparkSession, feed: DataFrame, landing_dir: str, start, as_of, delivery: str,
@@ -183,10 +188,7 @@ def refresh(spark: SparkSession, feed: DataFrame, landing_dir: str, index_dir: s
     month holding the mark may have been landed before it was complete.  They
     replace what ``delivery`` landed in them before, and nothing else.
     """
-    stored = try_read_seasons(spark, index_dir)
-    if stored is None:
-        return None
-    mark = increments.latest_date(stored).first()[0]
+    mark = _latest_date(spark, index_dir)
     if mark is None:
         return None
     land_months(feed, month_windows(spark, mark, as_of), landing_dir, delivery)

@@ -1,11 +1,36 @@
-"""The season-partitioned at-bat index on disk."""
+"""The at-bat index on disk: one folder per season and, inside it, per bucket of games.
+
+A bucket holds the games whose id hashes to it, so an at-bat stays in its bucket
+whatever its date becomes, and an upsert rewrites only the buckets its games
+fall in.  A bucket's folder is named ``<number>of<buckets>``: the number of
+buckets is chosen when an index is first written and read from it afterwards.
+
+Besides the index columns, a row keeps the batch and delivery its at-bat came
+from.  At-bats whose newest copy has no date are kept in a folder without
+season, because they outdate older copies.  :func:`read_seasons` leaves out
+both, and the blank rows that stand in folders that have lost all at-bats.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Each file holds one season's rows of one task, sorted by fingerprint, with a
+from seqdex.schema import BATCH_COLUMN, DELIVERY_COLUMN
+from seqdex.session import is_missing
+
+BUCKET_COLUMN = "game_bucket"
+VERSION_COLUMNS = [BATCH_COLUMN, DELIVERY_COLUMN]
+PARTITION_COLUMNS = ["game_year", BUCKET_COLUMN]
+
+# Few enough for small seasons; a large index is better off with some hundreds,
+# so that a day's games touch a small share of them.
+DEFAULT_BUCKETS = 8
+
+# Each file holds one bucket's rows of one task, sorted by fingerprint, with a
 # bloom filter on the fingerprint: a lookup by fingerprint skips nearly every
 # row group of every file from the footer alone.
 WRITE_OPTIONS = {
@@ -14,19 +39,89 @@ WRITE_OPTIONS = {
 }
 
 
-def write_seasons(index: DataFrame, folder: str) -> None:
-    """Replace the seasons present in ``index``; other seasons keep their files.
+def bucket_of(game_pk: Column, buckets: int) -> Column:
+    """The folder name of a game's bucket.
+
+    It is the hash that Spark partitions by, so that the fold's tasks, which
+    hold whole games, write to few buckets each.
+    """
+    return F.concat(F.pmod(F.hash(game_pk), F.lit(buckets)).cast("string"), F.lit(f"of{buckets}"))
+
+
+def stored_form(index: DataFrame, buckets: int) -> DataFrame:
+    """Index rows as they are stored: with bucket, batch and delivery (null where unknown)."""
+    missing = {c: F.lit(None).cast("string") for c in VERSION_COLUMNS if c not in index.columns}
+    return index.withColumns({**missing, BUCKET_COLUMN: bucket_of(F.col("game_pk"), buckets)})
+
+
+def read_stored(spark: SparkSession, folder: str) -> DataFrame | None:
+    """All stored rows with all stored columns, or None when there is no index yet."""
+    try:
+        rows = spark.read.parquet(folder)
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
+        return None
+    return rows.withColumn("game_year", F.col("game_year").cast("int"))
+
+
+def stored_buckets(stored: DataFrame) -> int:
+    """How many buckets the games of a stored index are dealt over."""
+    return int(stored.select(BUCKET_COLUMN).first()[0].split("of")[1])
 
-    Rows are written from the partitions they already sit in (the fold's
-    at-bat-key partitioning, or the scan of the seasons being merged), only
+
+def partitions_of(rows: DataFrame) -> set[tuple[int | None, str]]:
+    """The (season, bucket) folders that rows belong to; of stored rows, no column is read for it."""
+    return {(r[0], r[1]) for r in rows.select(*PARTITION_COLUMNS).distinct().collect()}
+
+
+def in_partitions(partitions: Iterable[tuple[int | None, str]]) -> Column:
+    """Whether a row lies in one of these folders; Spark lists and reads only those."""
+    by_season: dict[int | None, list[str]] = {}
+    for season, bucket in partitions:
+        by_season.setdefault(season, []).append(bucket)
+    found = F.lit(False)
+    for season, buckets in by_season.items():
+        same = F.col("game_year").isNull() if season is None else F.col("game_year") == F.lit(season)
+        found = found | (same & F.col(BUCKET_COLUMN).isin(sorted(buckets)))
+    return found
+
+
+def replace_partitions(rows: DataFrame, folder: str, partitions: Iterable[tuple[int | None, str]] = ()) -> None:
+    """Write stored-form rows; they replace the folders they belong to, and ``partitions`` too.
+
+    Spark moves the new files in place when all tasks are done, so ``rows`` may be
+    read from the folders they replace.  It replaces no folder that gets no
+    row, so one of ``partitions`` without rows gets a blank one.
+
+    Rows are written from the Spark partitions they already sit in, only
     sorted within each task.  Range-partitioning on the fingerprint would add
     a shuffle and a sampling pass, and could not split a fingerprint that
-    holds a large share of a season; hash partitions on the at-bat key never
-    concentrate one.
+    holds a large share of a season.
     """
-    (_in_index_order(index).sortWithinPartitions("game_year", "pitch_sequence_hash")
-     .write.mode("overwrite").options(**WRITE_OPTIONS)
-     .partitionBy("game_year").parquet(folder))
+    if partitions := sorted(partitions, key=repr):
+        blank = rows.sparkSession.createDataFrame(list(partitions), f"game_year int, {BUCKET_COLUMN} string").coalesce(1)
+        rows = rows.unionByName(blank, allowMissingColumns=True)
+    (rows.sortWithinPartitions(*PARTITION_COLUMNS, "pitch_sequence_hash")
+     .write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(*PARTITION_COLUMNS).parquet(folder))
+
+
+def write_seasons(index: DataFrame, folder: str, buckets: int | None = None,
+                  seasons: Sequence[int] | None = None) -> None:
+    """Replace the seasons present in ``index``; other seasons keep their files.
+
+    ``buckets`` counts for a new index only.  Where there is an index already,
+    the seasons to replace must be known before the write: pass them as
+    ``seasons`` if they are cheaper to find than by computing ``index``.
+    """
+    stored = read_stored(index.sparkSession, folder)
+    if stored is None:
+        replace_partitions(_in_index_order(stored_form(index, buckets or DEFAULT_BUCKETS)), folder)
+        return
+    if seasons is None:
+        seasons = [r[0] for r in index.select("game_year").distinct().collect()]
+    replaced = {p for p in partitions_of(stored) if p[0] is None or p[0] in seasons}
+    replace_partitions(_in_index_order(stored_form(index, stored_buckets(stored))), folder, replaced)
 
 
 def _in_index_order(index: DataFrame) -> DataFrame:
@@ -39,8 +134,22 @@ def _in_index_order(index: DataFrame) -> DataFrame:
 
 
 def read_seasons(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole stored index, columns in index order."""
-    return _in_index_order(spark.read.parquet(folder))
+    """The whole stored index, columns in index order; a missing one raises."""
+    stored = spark.read.parquet(folder)
+    rows = stored.where(F.col("game_year").isNotNull() & F.col("game_pk").isNotNull())
+    return _in_index_order(rows.drop(BUCKET_COLUMN, *VERSION_COLUMNS))
+
+
+def latest_stored_date(spark: SparkSession, folder: str):
+    """The largest game date of a stored index, read from its last season that has at-bats; None for an empty one."""
+    index = read_seasons(spark, folder)
+    before = F.lit(True)
+    while (season := index.where(before).agg(F.max("game_year")).first()[0]) is not None:
+        latest = index.where(F.col("game_year") == season).agg(F.max("game_date")).first()[0]
+        if latest is not None:
+            return latest
+        before = F.col("game_year") < season
+    return None
 
 
 def scan_seasons(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:

@@ -20,6 +20,7 @@ from seqdex.operators.conform import ROW_ORDER
 from seqdex.schema import BATCH_COLUMN, DELIVERY_COLUMN, RAW_SCHEMA
 from seqdex.sources.landing import monthly_rows
 from seqdex.sources.pitch_files import row_order_column
+from seqdex.sources.seasons import VERSION_COLUMNS
 
 ANY_AGE = "36500d"
 
@@ -57,14 +58,18 @@ def land_inbox(spark: SparkSession, inbox: str, folder: str, checkpoint: str,
         raise RuntimeError(str(query.exception()))
 
 
-def start_refresh_stream(spark: SparkSession, inbox: str, index_dir: str, checkpoint: str) -> StreamingQuery:
+def start_refresh_stream(spark: SparkSession, inbox: str, index_dir: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the season index current from an inbox of whole-at-bat files.
 
-    Each micro-batch is folded and upserted; a replayed batch upserts the same
-    rows again, which leaves the index unchanged.
+    Each micro-batch is folded and upserted with the batch and file its at-bats
+    came from, and an older copy never replaces a newer one.  So files may arrive
+    in any order and grouping: the index ends up as a full build of all of them makes
+    it, and a replayed micro-batch leaves it unchanged.
     """
     def upsert_batch(batch: DataFrame, _epoch: int) -> None:
-        upsert_into(batch.sparkSession, index_dir, atbats.build_season_index(batch))
+        copies = batch.withColumn(DELIVERY_COLUMN, F.col(ROW_ORDER)["file"])
+        upsert_into(batch.sparkSession, index_dir, atbats.versioned_index(copies, VERSION_COLUMNS))
 
-    return (read_inbox(spark, inbox).writeStream.foreachBatch(upsert_batch)
+    return (read_inbox(spark, inbox, max_files_per_trigger).writeStream.foreachBatch(upsert_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -30,7 +30,7 @@ def test_mark_filters_edges(spark):
 
 
 def _files(folder):
-    return {p: os.path.getmtime(p) for p in glob.glob(f"{folder}/game_year=*/*.parquet")}
+    return {p: os.path.getmtime(p) for p in glob.glob(f"{folder}/game_year=*/game_bucket=*/*.parquet")}
 
 
 def test_upsert_is_idempotent_and_leaves_other_seasons(spark, sf001, scratch):

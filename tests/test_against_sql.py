@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from seqdex.plans import increment_jobs, index_jobs, landing_jobs, search_jobs
+from seqdex.plans import increment_jobs, index_jobs, landing_jobs, search_jobs, sequence_jobs
 from tests.compare import assert_same, duck, rows_of, sql_rows
 
-MODULES = [index_jobs, increment_jobs, search_jobs, landing_jobs]
+MODULES = [index_jobs, increment_jobs, search_jobs, landing_jobs, sequence_jobs]
 
 
 def _cases():

@@ -1,6 +1,6 @@
 """The text operators applied to a folder of tables, one ``(spark, data_dir)`` function each.
 
-``data_dir`` holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as
+``data_dir`` holds ``documents``, ``pages``, ``benchmark``, ``labels`` and ``conversations`` as
 Parquet. Vocabulary files are read from the folder in the environment variable
 ``TOKENIZER_DIR``.
 """
@@ -23,6 +23,7 @@ from seqdex.llm import (
     quality,
     secret_scan,
     token_files,
+    warc,
 )
 from seqdex.session import scratch_dir
 
@@ -108,3 +109,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learned from the labelled ones that aren't held out."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return quality.score_quality(docs, read(spark, data_dir, "labels")).select("doc_id", "held_out", "score", "predicted")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all web pages to WARC archives and describe each record as read back from them."""
+    folder = scratch_dir(spark, "warc")
+    warc.write_warc(read(spark, data_dir, "pages"), folder)
+    return warc.read_records(spark, folder).select(
+        F.col("source_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to_source").cast("long").alias("refers_to"))

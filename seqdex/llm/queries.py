@@ -21,6 +21,7 @@ from seqdex.llm import (
     main_text,
     pii,
     quality,
+    ranked_search,
     secret_scan,
     token_files,
     warc,
@@ -118,3 +119,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_records(spark, folder).select(
         F.col("source_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to_source").cast("long").alias("refers_to"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return ranked_search.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

@@ -20,7 +20,9 @@ from seqdex.functions.fingerprint import (
     fingerprint_of_text, pair_text, sequence_fingerprint, sequence_text, text_from_items,
 )
 from seqdex.operators.conform import ROW_ORDER, ROW_ORDER_TYPE, conform_columns, has_at_bat_key
+from seqdex.operators.joins import maybe_broadcast, skew_safe_join
 from seqdex.schema import AT_BAT_KEY, BATCH_COLUMN, INDEX_COLUMN_NAMES
+from seqdex.session import checkpoint_base
 
 INDEX_OUTPUT = ["game_date", "game_pk", "at_bat_number", "batter", "pitcher", "inning",
                 "pitch_sequence", "pitch_sequence_hash", "pitch_level_data", "game_year"]
@@ -185,3 +187,29 @@ def versioned_index(pitches: DataFrame, batch_cols: Sequence[str] = (BATCH_COLUM
     """
     newest = latest_copies(index_at_bats(pitches, batch_cols), batch_cols)
     return with_season(newest).select(*INDEX_OUTPUT, *batch_cols)
+
+
+def rejoin_split_at_bats(at_bats: DataFrame) -> DataFrame:
+    """Put at-bats together whose first pitches came in one batch and whose last ones in another.
+
+    Takes and returns the rows of :func:`index_at_bats`.  Two copies are halves of one at-bat if one
+    holds the pitches from 1 to n and the other those from n + 1 on, without gaps; the
+    newest such first half is taken.  The whole at-bat takes their places, in the newer
+    batch.  Copies that repeat a pitch of each other are never joined.  Few at-bats lack their first pitch, and only those are looked for.
+    """
+    checkpoint_base(at_bats.sparkSession)
+    numbers = F.transform("pitch_level_data", lambda p: p["pitch_number"])
+    first, last = F.array_min(numbers), F.array_max(numbers)
+    ranged = at_bats.withColumns({"_first": first, "_last": last}).where(F.size(F.array_distinct(numbers)) == last - first + 1)
+    ends = (ranged.where("_first > 1").select(F.col(BATCH_COLUMN).alias("_end_batch"), *AT_BAT_KEY, (F.col("_first") - 1).alias("_last"),
+                                              F.col("pitch_level_data").alias("_end")).checkpoint())
+    starts = ranged.where("_first = 1").select(BATCH_COLUMN, *AT_BAT_KEY, "_last", "pitch_level_data")
+    halves = (skew_safe_join(starts, ends, [*AT_BAT_KEY, "_last"])
+              .groupBy(*AT_BAT_KEY, "_end_batch").agg(F.max_by(F.struct(BATCH_COLUMN, "pitch_level_data", "_end"), BATCH_COLUMN).alias("_of"))
+              .select(*AT_BAT_KEY, "_end_batch", "_of.*").checkpoint())
+    used = halves.select(*AT_BAT_KEY, F.explode(F.array(BATCH_COLUMN, "_end_batch")).alias(BATCH_COLUMN)).distinct()
+    small, _ = maybe_broadcast(used)
+    whole = halves.select(F.greatest(BATCH_COLUMN, "_end_batch").alias(BATCH_COLUMN), *AT_BAT_KEY,
+                          F.concat("pitch_level_data", "_end").alias("pitch_level_data"))
+    whole = with_fingerprint(with_sequence(first_pitch_attributes(whole))).select(*at_bats.columns)
+    return at_bats.join(small, [BATCH_COLUMN, *AT_BAT_KEY], "left_anti").select(*at_bats.columns).unionByName(whole)

@@ -64,6 +64,25 @@ def approx_distinct_sequences(index: DataFrame, lg_k: int = HLL_LG_K) -> DataFra
                     F.col("distinct_sequences").cast("bigint")))
 
 
+def sequence_sketches(index: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per season: its at-bats and a mergeable sketch of its distinct fingerprints, a few kilobytes each."""
+    return (index.groupBy(F.col("game_year").cast("int").alias("game_year"))
+            .agg(F.count(F.lit(1)).alias("at_bats"), F.hll_sketch_agg("pitch_sequence_hash", lg_k).alias("sketch")))
+
+
+def distinct_over_seasons(sketches: DataFrame) -> DataFrame:
+    """For every span of seasons, its at-bats and an estimate of their distinct sequences, from sketches alone.
+
+    A span starts and ends with a season that has at-bats.
+    """
+    seasons = [r[0] for r in sketches.select("game_year").orderBy("game_year").collect()]
+    years = F.array(*map(F.lit, seasons)).cast("array<int>")
+    spans = (sketches.withColumn("first_year", F.explode(F.filter(years, lambda y: y <= F.col("game_year"))))
+             .withColumn("last_year", F.explode(F.filter(years, lambda y: y >= F.col("game_year")))))
+    return (spans.groupBy("first_year", "last_year")
+            .agg(F.sum("at_bats").alias("at_bats"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_sequences")))
+
+
 def _local_summaries(error: float):
     """Per task: row totals per season, and each (season, fingerprint) holding at
     least ``error`` of the task's rows of that season with its local count.

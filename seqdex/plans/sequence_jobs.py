@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqdex.operators import frequent_runs, meetings, prediction, run_search
+from seqdex.operators import frequent_runs, meetings, prediction, reports, run_search
 from seqdex.plans import tables
 from seqdex.plans.reference_sql import index_cte, sequence_text_sql
 from seqdex.plans.search_jobs import VALID_REQUESTS_CTE
-from seqdex.session import checkpoint_base
+from seqdex.session import checkpoint_base, scratch_dir
+from seqdex.sources.seasons import write_sketches
 
 
 def search_pitch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +80,10 @@ def predict_next_pitch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A probability for each pitch type at every pitch of the latest season, learned from the seasons before."""
     checkpoint_base(spark)
     return prediction.predict_next_pitch(tables.events_records(spark, data_dir, *prediction.RECORD_FIELDS).checkpoint())
+
+
+def distinct_sequences_over_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct sequences of every span of seasons, from one stored sketch per season."""
+    folder = scratch_dir(spark, "sketches")
+    write_sketches(reports.sequence_sketches(tables.events_index(spark, data_dir, "pitch_sequence_hash")), folder)
+    return reports.distinct_over_seasons(spark.read.parquet(folder))

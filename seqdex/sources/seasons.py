@@ -166,3 +166,8 @@ def scan_seasons(spark: SparkSession, folder: str, start=None, end=None) -> Data
         index = index.where((F.col("game_year") <= F.year(F.lit(end).cast("date")))
                             & (F.col("game_date") <= F.lit(end).cast("date")))
     return index
+
+
+def write_sketches(sketches: DataFrame, folder: str) -> None:
+    """Store sketches of seasons in place of the older ones of the same seasons; after an upsert, only touched seasons need new ones."""
+    (sketches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("game_year").parquet(folder))

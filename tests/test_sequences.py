@@ -127,3 +127,34 @@ def test_predictions_beat_the_overall_shares(spark, data_root):
             plain -= math.log(shares[r.actual_type] / shares.total())
     print(ours / n, plain / n)
     assert n > 1000 and ours < 0.97 * plain
+
+
+def test_distinct_sequences_of_any_span_of_seasons(spark, data_root):
+    from seqdex.plans import tables
+    from seqdex.plans.sequence_jobs import distinct_sequences_over_seasons
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    seen = {}
+    for year, found in tables.events_index(spark, data_dir, "pitch_sequence_hash").select("game_year", "pitch_sequence_hash").collect():
+        seen.setdefault(year, []).append(found)
+    rows = distinct_sequences_over_seasons(spark, data_dir).collect()
+    assert len(rows) == len(seen) * (len(seen) + 1) // 2
+    for first, last, at_bats, distinct in rows:
+        inside = [h for year, found in seen.items() if first <= year <= last for h in found]
+        assert at_bats == len(inside) and abs(distinct - len(set(inside))) <= 0.05 * len(set(inside))
+
+
+def test_only_complementary_halves_are_joined(spark):
+    from seqdex.operators.atbats import index_at_bats, latest_copies, rejoin_split_at_bats
+
+    # Made-up deliveries: at-bat -> batch -> its pitch numbers.
+    copies = {1: {"2024-05": [1, 2], "2024-06": [3, 4, 5]}, 2: {"2024-05": [3, 4], "2024-06": [1, 2]}, 3: {"2024-05": [1, 2, 3], "2024-06": [1, 2, 3]},
+              4: {"2024-05": [1, 2, 3], "2024-06": [3, 4]}, 5: {"2024-05": [1], "2024-06": [3]}, 6: {"2024-05": [1, 2], "2024-06": [3], "2024-07": [1, 2, 3]},
+              7: {"2024-05": [2, 3]}, 8: {"2024-04": [1], "2024-05": [1], "2024-06": [2, 2]}, 9: {"2024-05": [1, None], "2024-06": [3]}}
+    rows = [(b, 1, n, p, f"T{p}{b[-1]}", "ball") for n, files in copies.items() for b, pitches in files.items() for p in pitches]
+    pitches = spark.createDataFrame(rows, "source_batch string, game_pk long, at_bat_number long, pitch_number long, pitch_type string, description string")
+    got = rejoin_split_at_bats(index_at_bats(pitches))
+    assert got.groupBy("source_batch", "at_bat_number").count().where("count > 1").count() == 0
+    newest = {r.at_bat_number: [p.pitch_type for p in r.pitch_sequence] for r in latest_copies(got).collect()}
+    assert newest == {1: ["T15", "T25", "T36", "T46", "T56"], 2: ["T16", "T26", "T35", "T45"], 3: ["T16", "T26", "T36"], 4: ["T36", "T46"],
+                      5: ["T36"], 6: ["T17", "T27", "T37"], 7: ["T25", "T35"], 8: ["T15", "T26", "T26"], 9: ["T36"]}

@@ -4,6 +4,10 @@ Each paragraph passes points for its length and commas to the elements around
 it, less the further out they are; an element's points are discounted by the
 share of its text that is links.  The best element and those of its siblings
 that hold text of the same kind are kept.
+
+Menus, comments and the like are left out by tag and by class.  A class
+that only mentions them, such as ``has-sidebar``, counts if the element holds
+less than half of the page's points.
 """
 
 from __future__ import annotations
@@ -34,51 +38,43 @@ APART_WORDS = frozenset("""ad ads advert adverts advertisement advertising alert
 _ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+#: How many of the elements around a paragraph get points from it.
+LEVELS = 6
+
+
 class Element:
-    __slots__ = ("apart", "chars", "link_chars", "parent", "points", "tag")
+    __slots__ = ("apart", "chars", "held", "link_chars", "mentions", "parent", "points", "tag")
 
-    def __init__(self, tag: str, parent: Element | None, apart: bool):
-        self.tag, self.parent, self.apart = tag, parent, apart
-        self.points, self.chars, self.link_chars = 0.0, 0, 0
+    def __init__(self, tag: str, parent: Element | None, apart: bool, mentions: bool = False):
+        self.tag, self.parent, self.apart, self.mentions = tag, parent, apart, mentions
+        self.points, self.held, self.chars, self.link_chars = 0.0, 0.0, 0, 0
 
     def score(self) -> float:
         return self.points * (1 - self.link_chars / max(1, self.chars))
 
-    def within(self, kept: set[Element]) -> bool:
-        at = self
-        while at is not None and at not in kept:
-            at = at.parent
-        return at is not None
-
 
-def _is_apart(tag: str, attributes: str) -> bool:
+def _is_apart(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element surely isn't part of an article, and whether its names mention such parts."""
     if tag in APART:
-        return True
+        return True, False
     if tag in ("html", "body", "article", "main") or not attributes:
-        return False
-    names = {w for _, value in _NAMED.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
-    return bool(names & APART_WORDS or _HIDDEN.search(attributes))
+        return False, False
+    names = {name for _, value in _NAMED.findall(attributes) for name in value.lower().strip("\"'").split()}
+    return (bool(names & APART_WORDS or _HIDDEN.search(attributes)),
+            any(not APART_WORDS.isdisjoint(re.split(r"[^a-z]+", name)) for name in names))
 
 
-def blocks_of(page: str) -> list[tuple[Element, str]]:
-    """The page's blocks of text in order, each with the element it stands in; parts set apart are left out."""
+def blocks_of(page: str) -> tuple[list[Element], list[tuple[Element, str, int]]]:
+    """The page's elements, outer ones first, and its blocks of text in order, each with its element and the
+    length of its links.  Text of parts that are surely set apart is left out."""
     now = Element("html", None, False)
-    out, text, linked, in_link, at, button = [], [], 0, False, 0, 0
+    elements, out, text, linked, in_link, at, button = [now], [], [], 0, False, 0, 0
     endless = set()  # names with no end tag in the rest of the page
 
     def close() -> None:
         nonlocal text, linked
         if text and (found := " ".join("".join(text).split())):
-            out.append((now, found))
-            points, level, element = 1 + found.count(",") + min(len(found) / 100, 3), 0, now if now.tag != "p" else now.parent
-            up = now
-            while up is not None:
-                up.chars += len(found)
-                up.link_chars += min(linked, len(found))
-                up = up.parent
-            while element is not None:
-                element.points += points / (1, 2)[level] if level < 2 else points / (3 * level)
-                element, level = element.parent, level + 1
+            out.append((now, found, min(linked, len(found))))
         text, linked = [], 0
 
     def say(found: str) -> None:
@@ -120,19 +116,53 @@ def blocks_of(page: str) -> list[tuple[Element, str]]:
                     now = now.parent
                 if now.tag in _ENDS_BEFORE.get(name, ()):
                     now = now.parent
-                now = Element(name, now, now.apart or _is_apart(name, tag[3] or ""))
+                apart, mentions = _is_apart(name, tag[3] or "")
+                now = Element(name, now, now.apart or apart, mentions)
+                elements.append(now)
                 in_link = False
     say(page[at:])
     close()
-    return out
+    return elements, out
+
+
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def _spread(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """Score the elements; returns the blocks but for those in elements that only mention other parts and hold little."""
+    for element, text, _ in blocks:
+        element.held += _points(text)
+    for element in reversed(elements):
+        if element.parent is not None:
+            element.parent.held += element.held
+    for element in elements:
+        up = element.parent
+        element.apart = up is not None and up.apart or element.apart or element.mentions and 2 * element.held < elements[0].held
+    blocks = [b for b in blocks if not b[0].apart]
+    for element, text, linked in blocks:
+        element.chars += len(text)
+        element.link_chars += linked
+        up, points = element if element.tag != "p" else element.parent, _points(text)
+        for level in range(LEVELS):
+            if up is None:
+                break
+            up.points += points / ((1, 2)[level] if level < 2 else 3 * level)
+            up = up.parent
+    for element in reversed(elements):
+        if element.parent is not None:
+            element.parent.chars += element.chars
+            element.parent.link_chars += element.link_chars
+    return blocks
 
 
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in order, joined by spaces; empty if there is none."""
-    blocks = blocks_of(page or "")
+    elements, blocks = blocks_of(page or "")
+    blocks = _spread(elements, blocks)
     scored: dict[Element, None] = {}
-    for element, _ in blocks:
-        while element is not None:
+    for element, _, _ in blocks:
+        while element is not None and element not in scored:
             scored[element] = None
             element = element.parent
     if not scored:
@@ -146,7 +176,10 @@ def main_text(page: str | None) -> str:
     enough = max(3.0, best.score() / 5)
     kept = {best} | {e for e in scored if e.parent is best.parent and e.parent is not None
                      and (e.score() >= enough or e.tag in ("p", "h1", "h2", "h3") and 2 * e.link_chars < e.chars)}
-    return " ".join(text for element, text in blocks if element.within(kept))
+    for element in elements:
+        if element.parent in kept:
+            kept.add(element)
+    return " ".join(text for element, text, _ in blocks if element in kept)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -225,6 +226,22 @@ def test_main_text(page, text):
     assert main_text.main_text(page) == text
 
 
+ARTICLE = "<p>A first paragraph, long enough, with commas.</p><p>Another one, also long enough, with words.</p>"
+
+
+@pytest.mark.parametrize("names", ["content has-sidebar", "no-sidebar", "single-post with-comments", "header-image-article"])
+def test_main_text_of_an_element_that_only_mentions_other_parts(names):
+    page = (f'<div class="nav-menu"><a href="/">Home</a></div><div class="{names}">{ARTICLE}</div><div class="comment-list"><p>Nice, thanks.</p></div>'
+            f'<div id=comments><p>{"A long comment, really. " * 40}</p></div>')
+    assert main_text.main_text(page) == "A first paragraph, long enough, with commas. Another one, also long enough, with words."
+
+
+def test_main_text_of_deeply_nested_elements():
+    start = time.process_time()
+    assert main_text.main_text("<div>some words, " * 8000).endswith("some words,")
+    assert time.process_time() - start < 2
+
+
 def test_main_text_keeps_rows(spark):
     pages = spark.createDataFrame([(1, None, "old"), (1, "<p>x</p>", None)], "page_id long, html string, text string")
     assert sorted(r.text for r in main_text.extract_main_text(pages).collect()) == ["", "x"]

@@ -1,19 +1,21 @@
 """Command line for the maintenance and search jobs.
 
-    python -m seqdex build --landing landing/ --index index/ [--quarantine bad/]
+    python -m seqdex build --landing landing/ --index index/ [--quarantine bad/] [--buckets 256]
     python -m seqdex append-month --landing landing/ --index index/
     python -m seqdex append-since --landing landing/ --index index/ [--mark 2026-07-01]
     python -m seqdex refresh --feed feed/ --landing landing/ --index index/ --as-of 2026-10-31 --delivery feed
     python -m seqdex backfill --feed feed/ --landing landing/ --start 2015-01-01 --as-of 2026-10-31 --delivery feed
     python -m seqdex search --index index/ --players players/ --types FF,FF \\
         --outcomes called_strike,hit_into_play --start 2024-01-01 --end 2025-12-31 --out matches/
-    python -m seqdex batch-search --index index/ --requests requests/ --out answers/
+    python -m seqdex batch-search --index index/ --requests requests/ --out answers/ [--match inside]
     python -m seqdex validate --index index/ [--out broken/]
     python -m seqdex report --index index/
 
 Paths are anything Spark can read or write; ``landing/`` may also hold files
 named by month.  ``--delivery`` names what is landed: landing it again replaces
-it, and leaves other deliveries.  Without types and outcomes, ``search`` looks for three
+it, and leaves other deliveries.  ``--buckets`` says over how many folders a new
+index deals a season's games.  ``--match`` finds requests as whole at-bats (default), ``inside``
+longer ones, or ``near`` ones that differ in few pitches.  Without types and outcomes, ``search`` looks for three
 called strikes on four-seam fastballs; without dates, in the two years up to the
 index's latest game.  Reports are printed; search
 results are written as Parquet when ``--out`` is given, else shown.
@@ -23,7 +25,7 @@ from __future__ import annotations
 
 import argparse
 
-from seqdex.operators import reports, search
+from seqdex.operators import reports, run_search, search
 from seqdex.plans import upserts
 from seqdex.plans.search_jobs import search_recent
 from seqdex.session import build_session
@@ -31,6 +33,9 @@ from seqdex.sources.pitch_files import read_pitch_table
 from seqdex.sources.seasons import read_seasons, scan_seasons
 
 
+MATCHES = {"whole": search.batch_search, "inside": run_search.search_pitch_runs, "near": run_search.search_near_matches}
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m seqdex")
     p.add_argument("--master", default=None, help="Spark master; default: the environment's")
@@ -41,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
         c.add_argument("--index", required=True)
         if name == "build":
             c.add_argument("--quarantine", default=None, help="folder for unreadable files' names and unusable rows")
+            c.add_argument("--buckets", type=int, default=None)
         if name == "append-since":
             c.add_argument("--mark", default=None)
     c = sub.add_parser("refresh")
@@ -59,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     c = sub.add_parser("batch-search")
     for a in ("--index", "--requests"):
         c.add_argument(a, required=True)
+    c.add_argument("--match", choices=MATCHES, default="whole")
     c.add_argument("--out", default=None)
     c = sub.add_parser("validate")
     c.add_argument("--index", required=True)
@@ -80,7 +87,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master) if args.master else build_session()
     cmd = args.command
     if cmd == "build":
-        report = upserts.build_index(spark, args.landing, args.index, args.quarantine)
+        report = upserts.build_index(spark, args.landing, args.index, args.quarantine, args.buckets)
         if report is None:
             print("nothing landed")
         else:
@@ -109,7 +116,7 @@ def main(argv: list[str] | None = None) -> None:
             hits = search.search(index, types, outcomes, args.start, args.end)
         _emit(search.enrich_matches(hits, spark.read.parquet(args.players)), args.out)
     elif cmd == "batch-search":
-        _emit(search.batch_search(read_seasons(spark, args.index), spark.read.parquet(args.requests)), args.out)
+        _emit(MATCHES[args.match](read_seasons(spark, args.index), spark.read.parquet(args.requests)), args.out)
     elif cmd == "validate":
         _emit(reports.validate_index(read_seasons(spark, args.index)), args.out)
     elif cmd == "report":

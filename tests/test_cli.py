@@ -49,3 +49,8 @@ def test_refresh_backfill_and_batch_search(spark, sf001, scratch):
           "--out", out])
     answers = spark.read.parquet(out)
     assert answers.columns == ["search_id", "game_pk", "at_bat_number", "game_date", "pitcher", "batter"]
+    main(["batch-search", "--index", index, "--requests", os.path.join(sf001, "sequence_searches.parquet"),
+          "--match", "inside", "--out", f"{out}-inside"])
+    inside = spark.read.parquet(f"{out}-inside")
+    keys = ["search_id", "game_pk", "at_bat_number"]
+    assert answers.join(inside, keys, "left_anti").count() == 0 and inside.count() > answers.count()

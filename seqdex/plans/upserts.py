@@ -89,18 +89,19 @@ def upsert_into(spark: SparkSession, index_dir: str, incoming: DataFrame) -> Dat
     if stored is None:
         write_seasons(incoming.drop(BUCKET_COLUMN), index_dir)
         return report
-    touched = partitions_of(incoming)
+    filled = touched = partitions_of(incoming)
     key = AT_BAT_KEY if versioned else increments.SEASON_KEY
     if versioned:
         of_games = stored.where(F.col(BUCKET_COLUMN).isin(sorted({bucket for _, bucket in touched})))
         small, _ = maybe_broadcast(incoming.select(*key))
         held = of_games.select(*key, *PARTITION_COLUMNS, *VERSION_COLUMNS).join(small, key, "left_semi").checkpoint()
         incoming = increments.newest_copies(held, incoming, VERSION_COLUMNS).checkpoint()
-        touched = partitions_of(incoming) | partitions_of(held.join(incoming, key, "left_semi"))
+        filled = partitions_of(incoming)
+        touched = filled | partitions_of(held.join(incoming, key, "left_semi"))
     if touched:
         small, _ = maybe_broadcast(incoming.select(*key))
         kept = stored.where(in_partitions(touched) & F.col("game_pk").isNotNull()).join(small, key, "left_anti")
-        replace_partitions(kept.unionByName(incoming), index_dir, touched)
+        replace_partitions(kept.unionByName(incoming), index_dir, touched - filled)
     return report
 
 

@@ -32,10 +32,12 @@ DEFAULT_BUCKETS = 8
 
 # Each file holds one bucket's rows of one task, sorted by fingerprint, with a
 # bloom filter on the fingerprint: a lookup by fingerprint skips nearly every
-# row group of every file from the footer alone.
+# row group of every file from the footer alone.  Adaptive filters are as large as
+# a file's rows need, not a megabyte each.
 WRITE_OPTIONS = {
     "partitionOverwriteMode": "dynamic",
     "parquet.bloom.filter.enabled#pitch_sequence_hash": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
 }
 
 
@@ -88,7 +90,7 @@ def in_partitions(partitions: Iterable[tuple[int | None, str]]) -> Column:
 
 
 def replace_partitions(rows: DataFrame, folder: str, partitions: Iterable[tuple[int | None, str]] = ()) -> None:
-    """Write stored-form rows; they replace the folders they belong to, and ``partitions`` too.
+    """Write stored-form rows; they replace the folders they belong to, and ``partitions``, which may get no row.
 
     Spark moves the new files in place when all tasks are done, so ``rows`` may be
     read from the folders they replace.  It replaces no folder that gets no

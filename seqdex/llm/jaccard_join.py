@@ -64,7 +64,8 @@ def part_keys(shingles: np.ndarray, similarity: float) -> list[tuple[int, np.nda
         if parts - len(found) <= spare:
             shared -= parts - len(found)  # the others may be shared by being empty
         else:
-            full, found = found.astype(np.int64), np.arange(parts, dtype=np.uint64)
+            # a similar set that leaves out its empty parts may share a single filled one
+            shared, full, found = 1, found.astype(np.int64), np.arange(parts, dtype=np.uint64)
             sums, filled = np.zeros(parts, np.uint64), sums
             sums[full] = filled
         out.append((shared, mix(sums + mix(found + np.uint64(size_class << 32)))))

@@ -62,6 +62,23 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch, size, percent, blo
     assert len(got) == len(rows)
 
 
+@pytest.mark.parametrize(("size", "similarity"), [(5, 0.8), (3, 0.9)])
+def test_short_pairs_at_the_limit_meet_without_other_texts(size, similarity):
+    """Each set must share as many parts with the other one alone as it asks for."""
+    rnd, linked = np.random.default_rng(11), 0
+    for _ in range(20_000):
+        both, more, less = rnd.integers(3, 60), rnd.integers(0, 7), rnd.integers(0, 7)
+        if not more + less or both < similarity * (both + more + less) - 1e-9:
+            continue
+        linked += 1
+        hashes = rnd.integers(0, 2**64, both + more + less, dtype=np.uint64)
+        a, b = (jj.part_keys(np.sort(x), similarity) for x in (hashes[:both + more], np.r_[hashes[:both], hashes[both + more:]]))
+        common = set(np.concatenate([k for _, k in a]).tolist()) & set(np.concatenate([k for _, k in b]).tolist())
+        for keys in (a, b):
+            assert any(len(common.intersection(k.tolist())) >= shared for shared, k in keys)
+    assert linked > 3000
+
+
 def test_search_equals_comparing_all_pairs():
     rnd = np.random.default_rng(5)
     base = rnd.integers(0, 2**63, 300, dtype=np.uint64)

@@ -3,9 +3,9 @@
 A fingerprint keeps every hash of a text's word shingles that lies below a fixed
 fraction of the hash range, so two fingerprints sample the same shingles of both
 texts, however unequal these are, and the fingerprint of several texts together
-is the union of theirs.  A short text would have almost none, so it keeps its
-lowest hashes beyond that fraction too; each fingerprint says up to which hash
-it is complete.
+is the union of theirs.  The lowest hash of all stands before them, wherever it
+lies: two texts too short to have a hash below the fraction are alike if it is
+the same, which is as likely as their shingles are alike.
 """
 
 from __future__ import annotations
@@ -24,24 +24,18 @@ from seqdex.llm.hashing import shingle_hashes, texts_words
 from seqdex.llm.rows import add_columns, pieces, text_rows
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 32
-LEAST = 64
-_ALL = np.uint64(2**64 - 1)
+#: Of the hash range; a text of 250 words keeps about 60 hashes.
+FRACTION = 1 / 4
+_NONE = np.uint64(2**64 - 1)
 
 
-def sketches(texts: list[str | None], fraction: float = FRACTION, least: int = LEAST) -> list[np.ndarray]:
-    """For each text the hash up to which its sketch is complete, then the kept hashes in order."""
+def sketches(texts: list[str | None], fraction: float = FRACTION) -> list[np.ndarray]:
+    """For each text its lowest shingle hash, then all hashes below the fraction in order; a text without words has no hashes."""
     words, _, _, first, _ = texts_words(texts)
     limit, out = np.uint64(fraction * 2**64), []
     for a, b in zip(first[:-1], first[1:], strict=True):
         hashes = shingle_hashes(words[a:b], SHINGLE_WORDS)
-        low = np.unique(hashes[hashes <= limit])
-        top = limit
-        if len(low) < least:
-            hashes = np.unique(hashes)
-            low = hashes[:least]
-            top = low[-1] if len(hashes) > least else _ALL
-        out.append(np.r_[top, low])
+        out.append(np.r_[hashes.min(initial=_NONE), np.unique(hashes[hashes < limit])])
     return out
 
 
@@ -55,25 +49,24 @@ def from_text(fingerprint: str) -> np.ndarray:
 
 def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The sketch of both texts' shingles together."""
-    top = min(a[0], b[0])
-    both = np.union1d(a[1:], b[1:])
-    return np.r_[top, both[both <= top]]
+    return np.r_[min(a[0], b[0]), np.union1d(a[1:], b[1:])]
 
 
 def _shared(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    top = min(a[0], b[0])
-    a, b = (x[1:np.searchsorted(x[1:], top, "right") + 1] for x in (a, b))
+    """Common hashes, and those of each sketch; of two without any below the fraction, the lowest ones count."""
+    if len(a) > 1 or len(b) > 1:
+        a, b = a[1:], b[1:]
     return len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of common shingles in all shingles of both texts; 1 for two texts without words."""
     both, n, m = _shared(a, b)
-    return both / (n + m - both) if n or m else 1.0
+    return both / (n + m - both)
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the first text's shingles that the second has too; 1 if the first has none."""
+    """Estimated share of the first text's shingles that the second has too; 1 if the first has none below the fraction."""
     both, n, _ = _shared(a, b)
     return both / n if n else 1.0
 

@@ -31,9 +31,9 @@ from seqdex.llm.rows import pieces, text_rows
 
 BLOCK = 256
 MAGIC = b"PFR1"
-#: Ids after which a segment is closed, and words whose ids a task remembers.
+#: Ids after which a segment is closed, and words in a generation of those whose ids a task remembers.
 SEGMENT_IDS = 1 << 19
-CACHED_WORDS = 700_000
+CACHED_WORDS = 500_000
 
 #: Letters up to this one only change case in the tokenizer's normal form; later ones go through all of it.
 LAST_PLAIN = "\u012f"
@@ -125,54 +125,51 @@ class Segment:
         return out.astype("<u4").ravel()[start - first * BLOCK:end - first * BLOCK]
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer that lowers case and drops white space, remembering the words it met first.
+class WordEncoder(dict):
+    """Encodes texts with a tokenizer that lowers case and drops white space: the ids of each word, found when first asked for.
 
     Such a tokenizer treats what stands between spaces or line ends on its own,
-    and a full stop or comma after a word apart from the word.
+    and a full stop or comma after a word apart from the word. Words are
+    remembered in two generations: when the younger is full, the older one is
+    forgotten but for words that were used since.
     """
 
     def __init__(self, tokenizer_json: str):
+        super().__init__({"": b""})
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
-        self._known: dict[str, bytes] = {"": b""}
-
-    def _encode(self, words: list[str]) -> dict[str, bytes]:
-        found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(words, found, strict=True)}
-
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of words not yet known, each stem encoded once."""
-        known, found, other = self._known, {}, []
-        marks = self._encode([".", ","])
-        for word in words:
-            mark = word[-1] if word[-1] in marks and word[:-1].isalpha() else ""
-            stem = word[:-1] if mark else word
-            if not stem.isalpha() or max(stem) > LAST_PLAIN:
-                other.append(word)
-                continue
-            stem = stem.lower()
-            ids = known.get(stem) or found.get(stem)
-            if ids is None:
-                symbols = stem if stem.isascii() else stem.encode().decode("latin-1").translate(BYTE_SYMBOLS)
-                ids = found[stem] = array("I", [t.id for t in self._model.tokenize(symbols)]).tobytes()
-            found[word] = ids + marks[mark] if mark else ids
-        for at in range(0, len(other), 10_000):
-            found |= self._encode(other[at:at + 10_000])
-        return found
+        self._older: dict[str, bytes] = {}
+        self._marks = {mark: self._encode(mark) for mark in ".,"}
+
+    def _encode(self, word: str) -> bytes:
+        return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _find(self, word: str) -> bytes:
+        mark = self._marks.get(word[-1])
+        stem = word[:-1] if mark else word
+        if not stem.isalpha() or not (stem.isascii() or max(stem) <= LAST_PLAIN):
+            return self._encode(word)
+        lower = stem.lower()
+        if lower != word:
+            return self[lower] + mark if mark else self[lower]
+        symbols = lower if lower.isascii() else lower.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        return array("I", [t.id for t in self._model.tokenize(symbols)]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._find(word)
+        self[word] = ids
+        return ids
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The texts' ids as little-endian unsigned 32-bit integers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self._known
-        if new := set().union(*split) - known.keys():
-            found = self._learn(new)
-            if len(known) < CACHED_WORDS:
-                known.update(found)
-            else:
-                known = {w: known.get(w) or found.get(w, b"") for w in set().union(*split)}
-        return [b"".join([known[w] for w in words]) for words in split]
+        if len(self) > CACHED_WORDS:
+            self._older = dict(self)
+            self.clear()
+            self[""] = b""
+        return [b"".join(map(self.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
 
 
 @lru_cache(1)

@@ -5,14 +5,21 @@ little if a name beside it always comes with it, so the corpus is asked how much
 a word of the same text tells about a protected value: the pointwise mutual
 information of the two, as a share of the information in the value itself.  A
 word that discloses more than a threshold is protected too.
+
+Beside a value that stands in one text only, every rare word would seem to
+disclose it.  So a word that meets a value once counts only if the text writes
+it as a name, always with a capital letter; others must meet it in two texts.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from itertools import count, pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqdex.llm.hashing import NOT_WORD, texts_words, word_hashes
@@ -30,11 +37,11 @@ _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 
 #: Each word counts as if it stood in so many more texts, which hold a value no more often than others: a rare pair tells less.
 PRIOR_TEXTS = 4
-#: Protected spans of documents that are sent to all tasks; more are joined by shuffling.
-BROADCAST_ROWS = 100_000
+#: Protected spans are sent to all tasks up to this size; more are joined by shuffling.
+BROADCAST_BYTES = 32 << 20
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
-WORDS = "array<struct<term:bigint,start:int,end:int>>"
+WORDS = "array<struct<term:bigint,name:boolean,start:int,end:int>>"
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -76,44 +83,90 @@ def _values(text: str, spans: list[tuple[str, int, int]]) -> list[int]:
     return np.unique(word_hashes(names.encode(), NOT_WORD.replace(b"_", b""))[0].view(np.int64)).tolist()
 
 
-def _other_words(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """All words outside the spans, with their hashes."""
+def _other_words(text: str, spans: list[tuple[str, int, int]], all_words: bool) -> list[dict]:
+    """The words outside the spans, with their hashes: names (never written without a capital letter), or all."""
     found, at = [], 0
     for start, end in [*sorted(s[1:] for s in spans), (len(text), len(text))]:
         if start > at:
             found += _WORD.finditer(text, at, start)
         at = max(at, end)
     terms = word_hashes("\n".join(m[0] for m in found).encode(), NOT_WORD)[0].view(np.int64).tolist()
-    return [{"term": t, "start": m.start(), "end": m.end()} for m, t in zip(found, terms, strict=True)]
+    small = {t for m, t in zip(found, terms, strict=True) if not text[m.start()].isupper()}
+    return [{"term": t, "name": t not in small, "start": m.start(), "end": m.end()}
+            for m, t in zip(found, terms, strict=True) if all_words or t not in small]
+
+
+class _Slots:
+    """Which slots of a bitmap the hashes in a table's first column fall into.
+
+    The bitmap has about eight bits a hash, but never more than 16 MB; hashes
+    beyond that only make it let more others pass.
+    """
+
+    def __init__(self, hashes: DataFrame):
+        bits = min(27, max(18, (8 * hashes.count()).bit_length()))
+        slot = F.shiftrightunsigned(hashes.columns[0], 64 - bits) + 1
+        found = (hashes.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
+        bitmap = np.zeros((1 << (bits - 15), 4096), np.uint8)
+        for row in found:
+            bitmap[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+        self._bitmap, self._shift = bitmap.ravel(), np.uint64(64 - bits)
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        slot = hashes.view(np.uint64) >> self._shift
+        return (self._bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+class _Common:
+    """Tells which words a task has already met in more than ``most`` texts.
+
+    Hashed counts, of fixed size, single out the few words that are then counted one by one.
+    """
 
+    def __init__(self, most: float):
+        self._most, self._slots, self._counts = most, np.zeros(1 << 18, np.int64), Counter()
 
-def _slots(hashes: DataFrame) -> np.ndarray:
-    """Which of a million slots the hashes in the first column fall into: what tasks are told of them has a fixed size."""
-    slots = np.zeros(1 << 20, bool)
-    slots[[r[0] for r in hashes.select(F.shiftrightunsigned(hashes.columns[0], 44)).distinct().collect()]] = True
-    return slots
+    def drop(self, words: np.ndarray) -> np.ndarray:
+        """Count the words, one for each text that has it, and say which to leave out."""
+        slots = words.view(np.uint64) >> np.uint64(46)
+        self._slots += np.bincount(slots.astype(np.int64), minlength=len(self._slots))
+        out = self._slots[slots] > self._most
+        maybe = words[out].tolist()
+        out[out] = [self._counts[w] > self._most for w in maybe]
+        self._counts.update(maybe)
+        return out
 
 
-def _document_frequency(docs: DataFrame, text_col: str, terms: DataFrame, repeated: DataFrame) -> DataFrame:
+def _document_frequency(docs: DataFrame, text_col: str, terms: DataFrame, repeated: DataFrame, most: float) -> DataFrame:
     """In how many different texts each of the terms, and maybe other words, occurs: ``term``, ``n_docs``.
 
     ``repeated`` has the hashes of texts that occur more than once; only words of
-    those are counted text by text, others at once.
+    those are counted text by text, others at once. Counts up to ``most`` are
+    exact; a task that has met a word in more texts needn't go on counting it.
     """
-    wanted = docs.sparkSession.sparkContext.broadcast((_slots(terms), _slots(repeated)))
+    wanted = docs.sparkSession.sparkContext.broadcast((_Slots(terms), _Slots(repeated)))
 
     def start():
         of_terms, of_texts = wanted.value
+        seen, common = set(), _Common(most)
 
         def run(texts, copies):
+            again = of_texts.may_hold(np.array(copies, np.int64)).tolist()
+            for i, copy in enumerate(copies):
+                if again[i]:
+                    if copy in seen:
+                        texts[i] = None  # counted before in this task
+                    seen.add(copy)
             words, _, _, first, _ = texts_words(texts, NOT_WORD)
-            keep = of_terms[words >> np.uint64(44)]
-            doc = np.repeat(np.arange(len(texts)), np.diff(first))[keep]
-            words = words[keep].view(np.int64)
-            bounds = np.searchsorted(doc, np.arange(len(texts) + 1))
-            again = of_texts[np.array(copies, np.int64).view(np.uint64) >> np.uint64(44)]
-            return ([np.unique(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)],
-                    [c if x else None for c, x in zip(copies, again, strict=True)])
+            words = words.view(np.int64)
+            found = [np.unique(words[a:b]) for a, b in pairwise(first)]
+            sizes, words = [len(f) for f in found], np.concatenate(found)
+            keep = of_terms.may_hold(words)
+            keep[keep] = ~common.drop(words[keep])
+            ends = np.r_[0, np.cumsum(keep)][np.r_[0, np.cumsum(sizes)]]
+            terms = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[keep], pa.int64()))
+            return terms, [c if x else None for c, x in zip(copies, again, strict=True)]
         return run
 
     texts = docs.select(text_col, F.xxhash64(text_col).alias("copy"))
@@ -122,19 +175,41 @@ def _document_frequency(docs: DataFrame, text_col: str, terms: DataFrame, repeat
     return counts.groupBy("term").agg(F.sum(F.when(F.col("same").isNull(), F.col("n")).otherwise(1)).alias("n_docs"))
 
 
+def _words_beside_values(docs: DataFrame, text_col: str, repeated: DataFrame) -> DataFrame:
+    """``copy`` (the text's hash), ``term``, ``name``, ``start``, ``end`` of words in texts with a value, each text once.
+
+    ``repeated`` has the values of several texts; beside others only names are of use.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(_Slots(repeated))
+
+    def start():
+        def run(texts):
+            out = []
+            for text in texts:
+                spans = known_spans(text or "")
+                again = bool(spans) and wanted.value.may_hold(np.array(_values(text, spans), np.int64)).any()
+                out.append(_other_words(text, spans, again) if spans else [])
+            return [out]
+        return run
+
+    texts = docs.select(text_col, F.xxhash64(text_col).alias("copy"))
+    return (add_columns(texts, f"words {WORDS}", start, [text_col])
+            .select("copy", F.explode("words").alias("word")).select("copy", "word.*").distinct())
+
+
 def _disclosing_words(known: DataFrame, docs: DataFrame, text_col: str, disclosure: float) -> DataFrame:
-    """The words of each text that disclose a value in it: ``copy`` (the text's hash), ``terms``."""
+    """Where in each text the words stand that disclose a value in it: ``copy`` (the text's hash), ``terms``."""
     copies = known.groupBy("copy").count().checkpoint()
     n = float(copies.count())
-    said = known.where(F.size("values") > 0)
-    values = said.select("copy", F.explode("values").alias("value")).distinct()
+    values = known.select("copy", F.explode("values").alias("value")).distinct()
     # values that stand in the very same texts are told by the same words, so they are judged as one
     of_value = values.groupBy("value").agg(F.count("*").alias("n_value"), F.bit_xor(F.xxhash64("copy")).alias("texts")).checkpoint()
     most = of_value.agg(F.max("n_value")).first()[0]
     if most is None or n < 2:
-        return known.sparkSession.createDataFrame([], "copy bigint, terms array<bigint>")
+        return known.sparkSession.createDataFrame([], "copy bigint, terms array<struct<start:int,end:int>>")
     groups = values.join(of_value, "value").where(F.col("n_value") < n).select("copy", "texts", "n_value").distinct()
-    terms = said.select("copy", F.explode("words.term").alias("term")).distinct().checkpoint()
+    words = _words_beside_values(docs, text_col, of_value.where("n_value > 1").select("value")).checkpoint()
+    terms = words.select("copy", "term", "name").distinct()
 
     def told(n_both):
         """The share of a value's information that a word gives if they stand together in ``n_both`` texts."""
@@ -143,25 +218,31 @@ def _disclosing_words(known: DataFrame, docs: DataFrame, text_col: str, disclosu
 
     # words too common to tell even of the most common value go before the join
     most_docs = (most + PRIOR_TEXTS * most / n) / (most / n) ** (1 - disclosure) - PRIOR_TEXTS
-    rare = (_document_frequency(docs, text_col, terms.select("term"), copies.where("count > 1"))
+    rare = (_document_frequency(docs, text_col, terms.select("term").distinct(), copies.where("count > 1").select("copy"), most_docs + 1)
             .where(F.col("n_docs") <= most_docs + 1e-6))
     pairs = (terms.join(rare, "term").join(groups, "copy")
-             .where(told(F.least("n_value", "n_docs")) >= disclosure)
-             .withColumn("n_both", F.count("*").over(Window.partitionBy("texts", "n_value", "term"))))
-    return pairs.where(told(F.col("n_both")) >= disclosure).groupBy("copy").agg(F.collect_set("term").alias("terms"))
+             .where(told(F.least("n_value", "n_docs")) >= disclosure).checkpoint())
+    pair = ["texts", "n_value", "term"]
+    telling = (pairs.groupBy(*pair, "n_docs").agg(F.count("*").alias("n_both"))
+               .where(told(F.col("n_both")) >= disclosure).select(*pair, "n_both"))
+    found = pairs.join(telling, pair).where("name or n_both > 1").select("copy", "term").distinct()
+    return words.join(found, ["copy", "term"]).groupBy("copy").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("terms"))
 
 
-def _broadcast_if_few(df: DataFrame) -> DataFrame:
+def _broadcast_if_small(df: DataFrame, spans: str) -> DataFrame:
+    """``df``, sent to all tasks if its rows and the arrays in column ``spans`` are small."""
     df = df.checkpoint()
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    rows, held = df.agg(F.count("*"), F.sum(F.size(spans))).first()
+    return F.broadcast(df) if 64 * (rows + (held or 0)) <= BROADCAST_BYTES else df
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", disclosure: float = 0.8) -> DataFrame:
     """``id_col``, ``row`` and ``spans`` of every document: structs of ``kind``, ``start``, ``end`` (code points, end exclusive).
 
-    Spans come by :data:`KINDS`, then by start. Any word of a text with a value
-    is a ``term`` if it discloses at least the share ``disclosure`` of the value,
-    by counts over all different texts (see :data:`PRIOR_TEXTS` for rare words).
+    Spans come by :data:`KINDS`, then by start. A word of a text with a value is
+    a ``term`` if it discloses at least the share ``disclosure`` of the value, by
+    counts over all different texts (see :data:`PRIOR_TEXTS` for rare words),
+    and if it is a name or stands with the value in two texts or more.
     ``row`` is a hash of id and text. A null or empty text has no spans; repeated rows stay.
     """
     checkpoint_base(docs.sparkSession)
@@ -171,14 +252,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         def run(texts):
             found = [known_spans(t or "") for t in texts]
             return ([[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in found],
-                    [_values(t, s) if s else [] for t, s in zip(texts, found, strict=True)],
-                    [_other_words(t, s) if s else [] for t, s in zip(texts, found, strict=True)])
+                    [_values(t, s) if s else [] for t, s in zip(texts, found, strict=True)])
         return run
 
-    known = add_columns(rows, f"spans {SPANS}, values array<bigint>, words {WORDS}", start, [text_col]).drop(text_col).checkpoint()
-    found = known.join(_broadcast_if_few(_disclosing_words(known, docs, text_col, disclosure)), "copy", "left")
-    disclosing = F.filter("words", lambda w: F.array_contains("terms", w["term"]))
-    terms = F.transform(disclosing, lambda w: F.struct(F.lit("term").alias("kind"), w["start"].alias("start"), w["end"].alias("end")))
+    known = add_columns(rows, f"spans {SPANS}, values array<bigint>", start, [text_col]).drop(text_col).checkpoint()
+    found = known.join(_broadcast_if_small(_disclosing_words(known, docs, text_col, disclosure), "terms"), "copy", "left")
+    terms = F.transform("terms", lambda w: F.struct(F.lit("term").alias("kind"), w["start"].alias("start"), w["end"].alias("end")))
     return found.select(id_col, "row", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", terms)).alias("spans"))
 
 
@@ -205,11 +284,14 @@ def remove_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Columns and rows stay as they are otherwise; a null text stays null. See
     :func:`find_personal_data` for the settings.
     """
-    found = (find_personal_data(docs, id_col, text_col, **settings).where(F.size("spans") > 0)
-             .select(F.col("row").alias("_row"), F.col("spans").alias("_spans")).dropDuplicates(["_row"]))
-    rows = docs.withColumn("_row", F.xxhash64(id_col, text_col)).join(_broadcast_if_few(found), "_row", "left")
+    taken = {c.lower() for c in docs.columns}
+    row, spans = (next(c for c in (name + "_" * i for i in count()) if c not in taken) for name in ("row", "spans"))
+    hashed = F.xxhash64(id_col, text_col)
+    found = find_personal_data(docs.select(hashed.alias("id"), F.col(text_col).alias("text")), "id", "text", **settings)
+    found = found.where(F.size("spans") > 0).select(F.col("id").alias(row), F.col("spans").alias(spans)).dropDuplicates([row])
+    rows = docs.withColumn(row, hashed).join(_broadcast_if_small(found, spans), row, "left")
 
     def start():
         return lambda texts, spans: [[redact(t, s) if s else t for t, s in zip(texts, spans, strict=True)]]
 
-    return add_columns(rows, f"`{text_col}` string", start, [text_col, "_spans"]).select(*docs.columns)
+    return add_columns(rows, f"`{text_col}` string", start, [text_col, spans]).select(*docs.columns)

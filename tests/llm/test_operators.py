@@ -2,9 +2,11 @@
 
 import hashlib
 import os
+import random
 import re
 import time
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -170,6 +172,22 @@ def test_fingerprints_estimate_likeness_and_containment():
     assert fingerprints.from_text(fingerprints.to_text(a)).tolist() == a.tolist()
 
 
+def test_fingerprints_of_texts_of_all_lengths_estimate_their_shingles(spark, sf001):
+    texts = [r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect()]
+    texts += ["", " ", "one", "One", "two", "one two three four five six", "one two three four five seven"]
+    own = [fingerprints.edited(a, b) for a, b in pairwise(texts)]
+    off = []
+    for a, b, s, t in zip(texts, own, fingerprints.sketches(texts), fingerprints.sketches(own), strict=False):
+        x, y = (set(fingerprints.shingle_hashes(fingerprints.texts_words([w])[0], 5).tolist()) for w in (a, b))
+        limit = fingerprints.FRACTION * 2**64
+        assert s[1:].tolist() == sorted(h for h in x if h < limit)
+        exact = len(x & y) / len(x | y) if x | y else 1
+        off.append((fingerprints.likeness(s, t) - exact) * min(len(x | y), 10_000) ** .5)
+    assert abs(np.mean(off)) < .1 and np.std(off) < 1.2  # unbiased, and as near as a quarter of the shingles allows
+    same = fingerprints.sketches(["", None, "one", "One", "two"])
+    assert [fingerprints.likeness(same[i], same[j]) for i, j in [(0, 1), (2, 3), (0, 2)]] == [1, 1, 0]
+
+
 def test_personal_data_and_disclosing_words(spark, odd, empty):
     rows = [(i, f"filler{i} words here. Ask Zebulon about it{i} jo@ex.org today{i}. " + "plain text follows " * 9) for i in range(4)]
     rows += [(i, f"plain text number{i} follows here about words today") for i in range(4, 300)]
@@ -203,6 +221,57 @@ def test_a_name_is_found_far_from_an_address_that_occurs_once(spark):
     assert all(cleaned[i] == t for i, t in enumerate(texts) if i != 7)
 
 
+def test_names_beside_addresses_are_told_from_rare_words(spark):
+    """Precision and recall on made-up people: 60 in one text each, 20 in three texts each with their names in small letters."""
+    rnd = random.Random(4)
+    rare = lambda: "".join(rnd.choices("bcdfghklmnprst", k=9))
+    people = [rare().capitalize() for _ in range(60)] + [rare() for _ in range(20)] * 3
+    texts = []
+    for i in range(6000):
+        words = [f"common{rnd.randrange(300)}" for _ in range(30)] + [rare(), rare()]
+        if i < len(people):
+            words += [people[i], f"u{people.index(people[i])}@ex.org"]
+        rnd.shuffle(words)
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    cleaned = {r.row: r.text for r in pii.remove_personal_data(docs, "row").collect()}
+    assert sorted(cleaned) == list(range(6000)) and all(cleaned[i] == texts[i] for i in range(len(people), 6000))
+    gone = [{w for w in texts[i].split() if "@" not in w} - set(cleaned[i].split()) for i in range(len(people))]
+    found = sum(name in words for name, words in zip(people, gone, strict=True))
+    assert found >= .95 * len(people) and found >= .95 * sum(map(len, gone))
+
+
+def test_words_are_counted_by_different_texts(spark):
+    rnd = random.Random(8)
+    texts = [" ".join(f"w{int(rnd.paretovariate(.6)) % 3000}" for _ in range(25)) for _ in range(800)]
+    texts += [texts[0]] * 50 + texts[:100] + [None, ""]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    words = sorted({w for t in texts for w in (t or "").split()})
+    hashes = pii.word_hashes("\n".join(words).encode(), pii.NOT_WORD)[0].view(np.int64).tolist()
+    terms = spark.createDataFrame([(h,) for h in hashes], "term long")
+    repeated = docs.groupBy(F.xxhash64("text").alias("copy")).count().where("count > 1").select("copy")
+    got = {r.term: r.n_docs for r in pii._document_frequency(docs, "text", terms, repeated, 20).collect()}
+    different = [set(t.split()) for t in set(texts) - {None}]
+    for word, term in zip(words, hashes, strict=True):
+        exact = sum(word in t for t in different)
+        assert got[term] == exact if exact <= 20 else got[term] > 20, word
+
+
+def test_known_forms_equal_the_plain_patterns():
+    """Random strings of the characters that matter, with the patterns written out plainly."""
+    luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(map(int, str(2 * int(c)))) for i, c in enumerate(reversed(d))) % 10 == 0
+    digits = lambda t: re.sub("[^0-9]", "", t)
+    plain = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p) <= 255 for p in t.split("."))),
+             ("card", r"[0-9]([ -]?[0-9])+", lambda t: 13 <= len(digits(t)) <= 19 and luhn(digits(t))),
+             ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda t: 9 <= len(digits(t)) <= 15)]
+    rnd = random.Random(2)
+    for _ in range(20_000):
+        text = "".join(rnd.choices(rnd.choice(["0123456789.", "0123456789 -", "+0123456789 ().-", "ab.@-", "a1.@+ é-"]), k=rnd.randint(1, 40)))
+        want = [(kind, *m.span()) for kind, pattern, passes in plain for m in re.finditer(pattern, text) if passes(m[0])]
+        assert pii.known_spans(text) == want, text
+
+
 def test_emails_equal_the_plain_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for text in ["a@b a@b.c@d.e x@@y.z", "@.a@b.c.", "a.b@c-d.e.f+g@h.i", "é@b.c ü.x@y.z"]:

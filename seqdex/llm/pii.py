@@ -211,20 +211,23 @@ def _disclosing_words(known: DataFrame, docs: DataFrame, text_col: str, disclosu
     words = _words_beside_values(docs, text_col, of_value.where("n_value > 1").select("value")).checkpoint()
     terms = words.select("copy", "term", "name").distinct()
 
-    def told(n_both):
-        """The share of a value's information that a word gives if they stand together in ``n_both`` texts."""
+    def told(n_both, n_docs):
+        """The share of a value's information that a word of ``n_docs`` texts gives if they stand together in ``n_both``."""
         rate = F.col("n_value") / n
-        return F.log2((n_both + PRIOR_TEXTS * rate) / (F.col("n_docs") + PRIOR_TEXTS) / rate) / -F.log2(rate)
+        return F.log2((n_both + PRIOR_TEXTS * rate) / (F.col(n_docs) + PRIOR_TEXTS) / rate) / -F.log2(rate)
 
     # words too common to tell even of the most common value go before the join
     most_docs = (most + PRIOR_TEXTS * most / n) / (most / n) ** (1 - disclosure) - PRIOR_TEXTS
-    rare = (_document_frequency(docs, text_col, terms.select("term").distinct(), copies.where("count > 1").select("copy"), most_docs + 1)
-            .where(F.col("n_docs") <= most_docs + 1e-6))
-    pairs = (terms.join(rare, "term").join(groups, "copy")
-             .where(told(F.least("n_value", "n_docs")) >= disclosure).checkpoint())
+    # a word is in the whole corpus at least as often as in texts with a value, which drops most words before all texts are read
+    here = terms.groupBy("term").agg(F.count("*").alias("n_here")).where(F.col("n_here") <= most_docs + 1e-6)
+    pairs = (terms.join(here, "term").join(groups, "copy")
+             .where(told(F.least("n_value", "n_here"), "n_here") >= disclosure).checkpoint())
     pair = ["texts", "n_value", "term"]
-    telling = (pairs.groupBy(*pair, "n_docs").agg(F.count("*").alias("n_both"))
-               .where(told(F.col("n_both")) >= disclosure).select(*pair, "n_both"))
+    maybe = (pairs.groupBy(*pair, "n_here").agg(F.count("*").alias("n_both"), F.max("name").alias("name"))
+             .where((told(F.col("n_both"), "n_here") >= disclosure) & F.expr("name or n_both > 1")).drop("name").checkpoint())
+    frequency = _document_frequency(docs, text_col, maybe.select("term").distinct(), copies.where("count > 1").select("copy"),
+                                    most_docs + 1)
+    telling = maybe.join(frequency, "term").where(told(F.col("n_both"), "n_docs") >= disclosure).select(*pair, "n_both")
     found = pairs.join(telling, pair).where("name or n_both > 1").select("copy", "term").distinct()
     return words.join(found, ["copy", "term"]).groupBy("copy").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("terms"))
 

@@ -29,7 +29,7 @@ from seqdex.llm.rows import add_columns, pieces, text_rows
 from seqdex.session import checkpoint_base
 
 #: Sets of a family that are searched together.
-BLOCK_SETS = 4000
+BLOCK_SETS = 2000
 #: Parts beyond the fewest possible, besides a quarter more: similar sets then share several, while a common passage fills few.
 SPARE_PARTS = 2
 
@@ -48,7 +48,7 @@ def part_keys(shingles: np.ndarray, similarity: float) -> list[tuple[int, np.nda
     Any two different sets that are similar share parts in one class: each of
     them at least as many as the number that stands before its parts there.
     """
-    n, out = len(shingles), []
+    n, out, sparse = len(shingles), [], False
     firsts = size_classes(similarity, 4 * n + 8)
     own = int(np.searchsorted(firsts, n, "right")) - 1
     for size_class in (own, own + 1):
@@ -60,15 +60,13 @@ def part_keys(shingles: np.ndarray, similarity: float) -> list[tuple[int, np.nda
         spare = SPARE_PARTS + most_different // 4
         parts = most_different + 1 + spare
         found, at = np.unique(((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32), return_index=True)
-        sums, shared = np.add.reduceat(mix(shingles + np.uint64(1)), at), 1 + spare
-        if parts - len(found) <= spare:
-            shared -= parts - len(found)  # the others may be shared by being empty
-        else:
-            # a similar set that leaves out its empty parts may share a single filled one
-            shared, full, found = 1, found.astype(np.int64), np.arange(parts, dtype=np.uint64)
-            sums, filled = np.zeros(parts, np.uint64), sums
-            sums[full] = filled
-        out.append((shared, mix(sums + mix(found + np.uint64(size_class << 32)))))
+        empty = parts - len(found)  # which a similar set may share by having nothing there either
+        sparse |= empty > spare
+        sums = np.add.reduceat(mix(shingles + np.uint64(1)), at)
+        out.append((max(1, 1 + spare - empty), mix(sums + mix(found + np.uint64(size_class << 32)))))
+    if sparse:
+        # two such sets may share empty parts only, but one of their least hashes is the same
+        out.append((1, mix(shingles[:n - int(np.ceil(similarity * n - 1e-9)) + 1])))
     return out
 
 
@@ -85,39 +83,36 @@ def set_id(shingles: np.ndarray) -> int:
 def similar_groups(sets: list[np.ndarray], similarity: float) -> list[int]:
     """For each set the index of its group's first one, groups being joined by links of at least this Jaccard similarity."""
     sizes = np.array([len(s) for s in sets])
-    root = list(range(len(sets)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = i = root[root[i]]
-        return i
-
+    group = np.arange(len(sets))
     tokens, codes = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(codes, kind="stable")
     postings = codes[order].astype(np.int64) * len(sets) + owner[order]  # each list in order of sets
-    lists = np.r_[0, np.cumsum(np.bincount(codes, minlength=len(tokens)))]
+    lists = np.r_[0, np.cumsum(np.bincount(codes, minlength=len(tokens)))[:-1]]
+    filled = lists.copy()  # where the sets before the present one end in each list
     ends = np.r_[0, np.cumsum(sizes)]
-    for i in range(1, len(sets)):
+    for i in range(len(sets)):
         own = codes[ends[i]:ends[i + 1]]
-        length = lists[own + 1] - lists[own]
-        own = own[np.argsort(length, kind="stable")]
+        length = filled[own] - lists[own]
+        filled[own] += 1
+        by_length = np.argsort(length, kind="stable")
+        own, length = own[by_length], length[by_length]
         needed = int(np.ceil(similarity * len(own) - 1e-9))
-        n_long = min(needed - 1, int(needed / (0.01 * np.log2(length.max() + 1) + 1)))
-        short, long = own[:len(own) - n_long], own[len(own) - n_long:]
-        merged = np.concatenate([postings[lists[t]:lists[t + 1]] for t in short.tolist()]) % len(sets)
-        counts = np.bincount(merged, minlength=i)[:i]
-        group = find(i)
-        for j in np.flatnonzero(counts >= needed - n_long).tolist():
-            if (other := find(j)) == group or min(sizes[i], sizes[j]) < similarity * max(sizes[i], sizes[j]) - 1e-9:
+        n_long = min(needed - 1, int(needed / (0.01 * np.log2(length[-1] + 1) + 1)))
+        n_short = len(own) - n_long
+        merged = np.concatenate([postings[a:a + n] for a, n in zip(lists[own[:n_short]].tolist(), length[:n_short].tolist(), strict=True)])
+        counts = np.bincount(merged % len(sets), minlength=i)
+        found = np.flatnonzero((counts >= needed - n_long) & (group[:i] != group[i]))
+        found = found[np.minimum(sizes[found], sizes[i]) >= similarity * np.maximum(sizes[found], sizes[i]) - 1e-9]
+        for j in found.tolist():
+            if group[j] == group[i]:
                 continue
-            probe = long.astype(np.int64) * len(sets) + j
+            probe = own[n_short:].astype(np.int64) * len(sets) + j
             at = np.minimum(np.searchsorted(postings, probe), len(postings) - 1)
             both = counts[j] + np.count_nonzero(postings[at] == probe)
             if both >= similarity * (sizes[i] + sizes[j] - both) - 1e-9:
-                group, other = min(group, other), max(group, other)
-                root[other] = group
-    return [find(i) for i in range(len(sets))]
+                group[group == max(group[i], group[j])] = min(group[i], group[j])
+    return group.tolist()
 
 
 def _search(family_sets: DataFrame, similarity: float) -> DataFrame:
@@ -188,9 +183,7 @@ def group_similar(docs: DataFrame, shingle_words: int = 5, similarity: float = 0
     shared = (parts.withColumns({"least": F.min("set_id").over(by_key), "most": F.max("set_id").over(by_key)})
               .where("least < most").select("set_id", "side", "shared", "part").distinct())
     enough = shared.withColumn("n", F.count("*").over(Window.partitionBy("set_id", "side"))).where("n >= shared")
-    sharing = (enough.select("set_id", F.min("set_id").over(by_key).alias("leader"))
-               .where("leader < set_id").distinct())
-    families = connected_components(sharing)
+    families = connected_components(enough.select("set_id", F.min("set_id").over(by_key).alias("leader")))
     families = families.union(families.select("component", "component").distinct()).toDF("set_id", "family")
     n_blocks = F.ceil(F.col("count") / BLOCK_SETS).cast("int")
     large = families.groupBy("family").count().select("family", n_blocks.alias("n_blocks")).where("n_blocks > 1")

@@ -5,7 +5,7 @@ import io
 import os
 import re
 
-from seqdex.operators import search
+from seqdex.operators import atbats, search
 from seqdex.plans import tables
 from seqdex.sources.seasons import scan_seasons, write_seasons
 
@@ -29,6 +29,12 @@ def test_build_uses_one_shuffle_and_no_python(spark, sf0001):
     assert "ReadSchema" in scan and "spin_axis" not in scan.split("ReadSchema")[1].split("\n")[0]
 
 
+def test_split_at_bats_are_rejoined_within_the_fold_s_shuffle(spark, sf0001):
+    at_bats = atbats.rejoin_split_at_bats(atbats.index_at_bats(tables.pitch_events(spark, sf0001)))
+    plan = plan_of(atbats.latest_copies(at_bats))
+    assert plan.count("Arguments: hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_stored_search_prunes_seasons_and_pushes_fingerprint(spark, sf0001, scratch):
     folder = os.path.join(scratch, "index")
     write_seasons(tables.events_index(spark, sf0001), folder)

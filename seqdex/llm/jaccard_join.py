@@ -3,9 +3,11 @@
 Three steps, each on distinct shingle sets only, so exact copies cost nothing:
 
 1. *Routing.*  Two similar sets differ in few shingles.  Cut the hash range into
-   more parts than that, and several hold the very same shingles in both. Sets
-   with too few shared parts are done, which most are; others that share a part,
-   directly or over more sets, form a family.
+   more parts than that, and several hold the very same shingles in both.  Large
+   sets would need many parts, so they send a fixed number of least hashes instead,
+   several of which agree unless 64-bit hashes fail by chance.  Sets with too few
+   shared keys are done, which most are; others that share a key, directly or over
+   more sets, form a family.
 2. *Search.*  In a family, each set asks for those that share at least T of its
    shingles.  The inverted lists of its rarest shingles are merged and counted;
    only what is found often enough there is looked up in the long lists of its
@@ -15,7 +17,9 @@ Three steps, each on distinct shingle sets only, so exact copies cost nothing:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -25,13 +29,18 @@ from pyspark.sql import functions as F
 
 from seqdex.llm.components import connected_components
 from seqdex.llm.hashing import mix, shingle_hashes, texts_words
-from seqdex.llm.rows import add_columns, pieces, text_rows
+from seqdex.llm.rows import add_columns, text_rows
+from seqdex.operators.joins import maybe_broadcast
 from seqdex.session import checkpoint_base
 
 #: Sets of a family that are searched together.
 BLOCK_SETS = 2000
 #: Parts beyond the fewest possible, besides a quarter more: similar sets then share several, while a common passage fills few.
 SPARE_PARTS = 2
+#: Keys of least hashes that two large similar sets share at least.
+SHARED_LEAST = 6
+#: Greatest chance that two large similar sets share fewer: that of two 64-bit hashes being equal.
+MISS_CHANCE = 2.0 ** -64
 
 
 def size_classes(similarity: float, most: int) -> np.ndarray:
@@ -42,13 +51,39 @@ def size_classes(similarity: float, most: int) -> np.ndarray:
     return np.array(firsts)
 
 
+@lru_cache(8)
+def least_hash_plan(similarity: float) -> np.ndarray:
+    """Odd multipliers, a row for each key, whose least products with a set's hashes make the key.
+
+    Each least product is the same in two sets with a chance of their
+    similarity, so a key of several is with about one half or more.  There are enough
+    keys that fewer than ``SHARED_LEAST`` agree with a chance below ``MISS_CHANCE``.
+    """
+    width = min(4, round(math.log(0.5) / math.log(similarity))) if similarity < 1 else 1
+    same, keys = similarity ** width, SHARED_LEAST
+    while sum(math.comb(keys, i) * same ** i * (1 - same) ** (keys - i) for i in range(SHARED_LEAST)) >= MISS_CHANCE:
+        keys += 1
+    return np.random.default_rng(20240301).integers(0, 1 << 31, (keys, width), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+
+def least_hash_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
+    """Keys of a large set, as many for any size."""
+    by = least_hash_plan(similarity)
+    low, factors, least = shingles.astype(np.uint32), by.reshape(-1, 1), np.full(by.size, 2**32 - 1, np.uint32)
+    for at in range(0, len(low), 512):
+        np.minimum(least, (factors * low[at:at + 512]).min(axis=1), out=least)
+    mixed = mix(least + (np.arange(by.size, dtype=np.uint64) << np.uint64(32)))
+    return mix(np.add.reduce(mixed.reshape(by.shape), axis=1))
+
+
 def part_keys(shingles: np.ndarray, similarity: float) -> list[tuple[int, np.ndarray]]:
     """Hashes of the parts of a sorted set, for each class of sizes in which it can have similar sets.
 
     Any two different sets that are similar share parts in one class: each of
     them at least as many as the number that stands before its parts there.
+    All classes that would need more parts than there are keys of least hashes use those.
     """
-    n, out, sparse = len(shingles), [], False
+    n, out, sparse, large = len(shingles), [], False, False
     firsts = size_classes(similarity, 4 * n + 8)
     own = int(np.searchsorted(firsts, n, "right")) - 1
     for size_class in (own, own + 1):
@@ -59,11 +94,16 @@ def part_keys(shingles: np.ndarray, similarity: float) -> list[tuple[int, np.nda
             continue  # only equal sets are similar
         spare = SPARE_PARTS + most_different // 4
         parts = most_different + 1 + spare
+        if parts > len(least_hash_plan(similarity)):
+            large = True
+            continue
         found, at = np.unique(((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32), return_index=True)
         empty = parts - len(found)  # which a similar set may share by having nothing there either
         sparse |= empty > spare
         sums = np.add.reduceat(mix(shingles + np.uint64(1)), at)
         out.append((max(1, 1 + spare - empty), mix(sums + mix(found + np.uint64(size_class << 32)))))
+    if large:
+        out.append((SHARED_LEAST, least_hash_keys(shingles, similarity)))
     if sparse:
         # two such sets may share empty parts only, but one of their least hashes is the same
         out.append((1, mix(shingles[:n - int(np.ceil(similarity * n - 1e-9)) + 1])))
@@ -191,6 +231,8 @@ def group_similar(docs: DataFrame, shingle_words: int = 5, similarity: float = 0
     members = (signed.join(families, "set_id").groupBy("set_id", "family").agg(F.min("row").alias("row"))
                .join(large, "family", "left"))
 
+    members, _ = maybe_broadcast(members.checkpoint())  # so that texts needn't move
+
     def read():
         return lambda texts: [[s.tobytes() for s in shingle_sets(texts, shingle_words)]]
 

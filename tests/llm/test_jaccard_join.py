@@ -79,6 +79,20 @@ def test_short_pairs_at_the_limit_meet_without_other_texts(size, similarity):
     assert linked > 3000
 
 
+@pytest.mark.parametrize("similarity", [0.7, 0.8, 0.9])
+def test_long_pairs_at_the_limit_share_keys_whose_number_is_bounded(similarity):
+    rnd = np.random.default_rng(17)
+    for both in [400, 1000, 5000] * 40:
+        apart = int(both / similarity) - both
+        more = int(rnd.integers(0, apart + 1))
+        hashes = rnd.integers(0, 2**64, both + apart, dtype=np.uint64)
+        a, b = (jj.part_keys(np.sort(x), similarity) for x in (hashes[:both + more], np.r_[hashes[:both], hashes[both + more:]]))
+        assert max(sum(len(k) for _, k in keys) for keys in (a, b)) <= 200
+        common = np.intersect1d(np.concatenate([k for _, k in a]), np.concatenate([k for _, k in b]))
+        for keys in (a, b):
+            assert any(np.isin(k, common).sum() >= shared for shared, k in keys)
+
+
 def test_search_equals_comparing_all_pairs():
     rnd = np.random.default_rng(5)
     base = rnd.integers(0, 2**63, 300, dtype=np.uint64)

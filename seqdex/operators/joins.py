@@ -37,14 +37,18 @@ def maybe_broadcast(df: DataFrame) -> tuple[DataFrame, bool]:
 HOT_KEY_SHARE = 0.001
 
 
-def hot_keys(facts: DataFrame, keys: str | list[str], share: float = HOT_KEY_SHARE) -> DataFrame:
-    """Key values holding at least ``share`` of the rows (counts combined map-side)."""
+def hot_keys(facts: DataFrame, keys: str | list[str], share: float = HOT_KEY_SHARE, total: int | None = None) -> DataFrame:
+    """Key values holding at least ``share`` of the rows (counts combined map-side).
+
+    ``total`` is the number of rows with a key, where that is known already.
+    """
     cols = [keys] if isinstance(keys, str) else list(keys)
     keyed = facts
     for c in cols:
         keyed = keyed.where(F.col(c).isNotNull())
     counts = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
+    if total is None:
+        total = counts.agg(F.sum("_n")).first()[0] or 0
     return counts.where(F.col("_n") >= F.lit(share * total)).select(*cols)
 
 
@@ -52,7 +56,8 @@ def skew_safe_join(facts: DataFrame, other: DataFrame, on: list[str], how: str =
                    salts: int = LOOKUP_SALTS, salt_cols: list[str] | None = None) -> DataFrame:
     """Equi-join on the columns ``on`` (same names on both sides), safe against hot keys.
 
-    ``other`` is broadcast when it passes the size check.  Otherwise the key
+    ``other`` is broadcast when it passes the size check, or ``facts`` in an inner
+    join when only they do; the rows of ``other`` are then dealt evenly, whatever their keys.  Otherwise the key
     values holding a large share of ``facts`` are found first (at most
     ``1 / HOT_KEY_SHARE`` of them, so that list is broadcast); fact rows of a
     hot key get a salt from a hash of their own values, the matching rows of
@@ -66,14 +71,18 @@ def skew_safe_join(facts: DataFrame, other: DataFrame, on: list[str], how: str =
     small, ok = maybe_broadcast(other)
     if ok:
         return facts.join(small, on, how)
-    hot = F.broadcast(hot_keys(facts, on).withColumn("_hot", F.lit(True)))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_cols or facts.columns)]), F.lit(salts)).cast("int")
     no_key = F.array_contains(F.array(*[F.col(c).isNull() for c in on]), True)
+    size, keyed = facts.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.count(F.when(~no_key, 1))).first()
+    if how == "inner" and (size or 0) <= BROADCAST_MAX_BYTES:
+        return F.broadcast(facts).join(other.repartition(F.xxhash64(*other.columns)), on)
+    hot = F.broadcast(hot_keys(facts, on, total=keyed).withColumn("_hot", F.lit(True)))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_cols or facts.columns)]), F.lit(salts)).cast("int")
     salted_facts = (facts.join(hot, on, "left")
                     .withColumn("_salt", F.when(F.col("_hot") | no_key, spread).otherwise(F.lit(0))).drop("_hot"))
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_other = other.join(hot, on, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
-    return salted_facts.join(salted_other, [*on, "_salt"], how).drop("_salt")
+    # Spark guesses sizes from the files, before rows are exploded and repeated, and would broadcast far too much
+    return salted_facts.join(salted_other.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

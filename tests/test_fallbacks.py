@@ -2,6 +2,7 @@
 
 from seqdex.operators import increments, joins, reports, search
 from seqdex.plans import tables
+from seqdex.streaming import search_alerts
 from tests.compare import rows_of
 
 
@@ -63,3 +64,31 @@ def test_salted_lookup_with_a_hot_key(spark, monkeypatch):
                   for i, k in (tuple(r) for r in facts.collect()))
     assert got == want
     assert {r.k for r in joins.hot_keys(facts, "k", 0.2).collect()} == {1}
+
+
+def test_small_facts_are_broadcast_to_many_hot_rows(spark, monkeypatch):
+    # Invented requests: all for one key, and many more than facts.
+    facts = spark.createDataFrame([(i, 1) for i in range(5)], "id long, k long")
+    asked = spark.range(3000).selectExpr("1L AS k", "id AS asked")
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 1000)
+    joined = joins.skew_safe_join(facts, asked, ["k"])
+    assert joined.columns == ["k", "id", "asked"]
+    assert "BuildLeft" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.distinct().count() == joined.count() == 15000
+
+
+def test_what_is_too_large_is_not_broadcast_by_its_guessed_size(spark, monkeypatch):
+    facts = spark.range(50).selectExpr("id", "id % 7 AS k")
+    other = spark.createDataFrame([(k, f"name{k}") for k in range(7)], "k long, name string")
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 0)
+    joined = joins.skew_safe_join(facts, other, ["k"])
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 50
+
+
+def test_known_alerts_are_not_broadcast(spark):
+    found = spark.createDataFrame([(1, 10, 1), (2, 10, 1), (1, 11, 1)], "search_id long, game_pk long, at_bat_number long")
+    known = spark.createDataFrame([(1, 10, 1), (2, 11, 1), (1, 12, 1)], found.schema)
+    new = search_alerts.without_known(found, known, found.select("game_pk", "at_bat_number").distinct())
+    assert "SortMergeJoin" in new._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(new) == rows_of(found.where("search_id = 2 OR game_pk = 11"))

@@ -15,20 +15,24 @@ from pyspark.sql import functions as F
 
 from seqdex.operators import atbats, increments, reports
 from seqdex.operators.conform import conform_columns, game_date_as_date, quarantine_bad_rows, union_batches
-from seqdex.operators.joins import maybe_broadcast
+from seqdex.operators.joins import fits_broadcast, maybe_broadcast
 from seqdex.schema import AT_BAT_KEY, BATCH_COLUMN, DELIVERY_COLUMN
 from seqdex.session import checkpoint_base, is_missing
 from seqdex.sources.landing import landed_batches, monthly_rows, write_monthly
 from seqdex.sources.pitch_files import holds_monthly_files, read_pitch_table, scan_pitch_files_tolerant
 from seqdex.sources.seasons import (
-    BUCKET_COLUMN, DEFAULT_BUCKETS, PARTITION_COLUMNS, VERSION_COLUMNS, in_partitions, latest_stored_date,
-    partitions_of, read_seasons, read_stored, replace_partitions, stored_buckets, stored_form, write_seasons,
+    BUCKET_COLUMN, DEFAULT_BUCKETS, RECENT, VERSION_COLUMNS, copies_of, has_recent, in_partitions, latest_stored_date,
+    partitions_of, read_copies, read_seasons, replace_at_bats, replace_partitions, settle_recent, stored_buckets, stored_form,
+    write_seasons,
 )
 from seqdex.functions.calendar import month_starts
 
 
 log = logging.getLogger(__name__)
 
+# Upserted at-bats are stored as recent ones while the buckets they touch hold at least so many times their number.
+RECENT_SHARE = 8
+
 
 def try_read_landed(spark: SparkSession, landing_dir: str, quarantine_dir: str | None = None) -> DataFrame | None:
     """The landed pitch rows, or None when nothing has been landed yet.
@@ -77,34 +81,56 @@ def upsert_into(spark: SparkSession, index_dir: str, incoming: DataFrame) -> Dat
     order and grouping of upserts don't matter: the index ends up as a full build of everything would.
     Rows without a batch replace the stored at-bat of their season whatever its age.
 
-    Stored rows stream past the incoming keys, which are broadcast while small, and
-    each is written once.  Running the same upsert twice gives the same index.
+    Rows with a batch that are few beside the at-bats of the buckets they touch are stored as
+    recent ones, so that a few corrections all over an index don't rewrite it.
+    Running the same upsert twice gives the same index.
     Returns the incoming at-bats per season.
     """
     checkpoint_base(spark)
-    stored, versioned = read_stored(spark, index_dir), BATCH_COLUMN in incoming.columns
+    stored, versioned = read_copies(spark, index_dir), BATCH_COLUMN in incoming.columns
     buckets = DEFAULT_BUCKETS if stored is None else stored_buckets(stored)
     incoming = stored_form(incoming, buckets).checkpoint(eager=True)
     report = reports.season_counts(incoming.where(F.col("game_year").isNotNull()))
     if stored is None:
         write_seasons(incoming.drop(BUCKET_COLUMN), index_dir)
-        return report
-    filled = touched = partitions_of(incoming)
-    key = AT_BAT_KEY if versioned else increments.SEASON_KEY
-    if versioned:
-        of_games = stored.where(F.col(BUCKET_COLUMN).isin(sorted({bucket for _, bucket in touched})))
-        small, _ = maybe_broadcast(incoming.select(*key))
-        held = of_games.select(*key, *PARTITION_COLUMNS, *VERSION_COLUMNS).join(small, key, "left_semi").checkpoint()
-        incoming = increments.newest_copies(held, incoming, VERSION_COLUMNS).checkpoint()
-        filled = partitions_of(incoming)
-        touched = filled | partitions_of(held.join(incoming, key, "left_semi"))
-    if touched:
-        small, _ = maybe_broadcast(incoming.select(*key))
-        kept = stored.where(in_partitions(touched) & F.col("game_pk").isNotNull()).join(small, key, "left_anti")
-        replace_partitions(kept.unionByName(incoming), index_dir, touched - filled)
+    elif versioned:
+        _upsert_newer(stored, incoming, index_dir, buckets)
+    else:
+        if has_recent(stored):
+            settle_recent(spark, index_dir)
+            stored = read_copies(spark, index_dir)
+        replace_at_bats(stored, incoming, index_dir, key=increments.SEASON_KEY)
     return report
 
 
+def _upsert_newer(stored: DataFrame, incoming: DataFrame, index_dir: str, buckets: int) -> None:
+    """Store the incoming at-bats that no stored copy outdates, as recent ones or in the buckets of their games."""
+    copies = copies_of(stored, incoming).checkpoint()
+    incoming = increments.newest_copies(copies, incoming, VERSION_COLUMNS).checkpoint()
+    held = partitions_of(copies.join(incoming, AT_BAT_KEY, "left_semi"))
+    touched = partitions_of(incoming) | held
+    if not touched:
+        return
+    in_touched = stored.where(in_partitions(touched)).count()
+    if not has_recent(stored):
+        others, together = None, incoming
+    else:
+        recent = stored.where((F.col(BUCKET_COLUMN) == RECENT) & F.col("game_pk").isNotNull())
+        small, _ = maybe_broadcast(incoming.select(*AT_BAT_KEY))
+        others = recent.join(small, AT_BAT_KEY, "left_anti")
+        together = others.unionByName(incoming)
+    if together.count() * RECENT_SHARE <= in_touched and fits_broadcast(together.select(*AT_BAT_KEY)):
+        rows = together.withColumn(BUCKET_COLUMN, F.lit(RECENT))
+        emptied = {p for p in held if p[1] == RECENT} - partitions_of(rows)
+        replace_partitions(rows, index_dir, emptied)
+        return
+    if others is not None:
+        settled = stored_form(others, buckets).where(in_partitions(touched)).checkpoint()
+        held |= partitions_of(copies_of(stored, settled))
+        incoming = incoming.unionByName(settled)
+    replace_at_bats(stored, incoming, index_dir, held)
+
+
 def build_index(spark: SparkSession, landing_dir: str, index_dir: str,
                 quarantine_dir: str | None = None, buckets: int | None = None) -> DataFrame | None:
     """Rebuild the seasons of every landed batch; seasons absent from the input keep their files.
@@ -119,7 +145,7 @@ def build_index(spark: SparkSession, landing_dir: str, index_dir: str,
     if landed is None:
         return None
     seasons = None
-    if read_stored(spark, index_dir) is not None:
+    if read_copies(spark, index_dir) is not None:
         seasons = [r[0] for r in landed.select(F.year(game_date_as_date(landed)).alias("game_year")).distinct().collect()]
     write_seasons(index_landed(landed), index_dir, buckets, seasons)
     return reports.season_counts(read_seasons(spark, index_dir))
@@ -127,13 +153,13 @@ def build_index(spark: SparkSession, landing_dir: str, index_dir: str,
 
 def _latest_date(spark: SparkSession, index_dir: str):
     """The mark of a stored index; None without an index or when it is empty."""
-    return None if read_stored(spark, index_dir) is None else latest_stored_date(spark, index_dir)
+    return None if read_copies(spark, index_dir) is None else latest_stored_date(spark, index_dir)
 
 
 def append_by_month(spark: SparkSession, landing_dir: str, index_dir: str) -> DataFrame | None:
     """Upsert the batches after the index's month mark; nothing happens without an index."""
     landed = try_read_landed(spark, landing_dir)
-    if landed is None or read_stored(spark, index_dir) is None:
+    if landed is None or read_copies(spark, index_dir) is None:
         return None
     mark = _latest_date(spark, index_dir)
     rows = increments.filter_after_month(landed, mark and f"{mark:%Y-%m}")
@@ -143,7 +169,7 @@ def append_by_month(spark: SparkSession, landing_dir: str, index_dir: str) -> Da
 def append_since(spark: SparkSession, landing_dir: str, index_dir: str, mark=None) -> DataFrame | None:
     """Upsert rows dated on or after ``mark`` (default: the index's latest date)."""
     landed = try_read_landed(spark, landing_dir)
-    if landed is None or read_stored(spark, index_dir) is None:
+    if landed is None or read_copies(spark, index_dir) is None:
         return None
     rows = increments.filter_since_date(landed, mark or _latest_date(spark, index_dir))
     return upsert_into(spark, index_dir, index_landed(rows))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqdex.operators.atbats import build_season_index, versioned_index
+from seqdex.plans import upserts
 from seqdex.plans.upserts import build_index, upsert_into
 from seqdex.sources.landing import land_monthly, landed_batches, read_landed
 from seqdex.sources.seasons import latest_stored_date, read_seasons, write_seasons
@@ -57,6 +58,45 @@ def test_order_and_grouping_of_upserts_do_not_matter(spark, copies, scratch, gro
     assert str(latest_stored_date(spark, index)) == "2024-05-30"
 
 
+@pytest.mark.parametrize("grouping, shares", [(GROUPINGS[0], [0, 0, 99]), (GROUPINGS[2], [0])])
+def test_recent_at_bats_give_the_same_index(spark, copies, scratch, monkeypatch, grouping, shares):
+    index = os.path.join(scratch, "index")
+    for number, group in enumerate([*grouping, grouping[0]]):
+        monkeypatch.setattr(upserts, "RECENT_SHARE", shares[number % len(shares)])
+        upsert_into(spark, index, versioned_index(_union([copies[i] for i in group]), VERSION))
+    assert glob.glob(f"{index}/*/game_bucket=recent")
+    assert _rows(read_seasons(spark, index)) == _rows(build_season_index(_union(copies), VERSION))
+    assert str(latest_stored_date(spark, index)) == "2024-05-30"
+
+
+def test_corrections_all_over_an_index_do_not_rewrite_it(spark, scratch):
+    # Made-up games of two seasons; the corrections touch every bucket, and one moves to the other season.
+    games = spark.range(800).selectExpr(
+        "'2023-05' AS source_batch", "'a' AS delivery", "IF(id % 2 = 0, DATE'2023-04-01', DATE'2024-04-01') AS game_date",
+        "id AS game_pk", "1L AS at_bat_number", "1L AS pitch_number", "'FF' AS pitch_type", "'ball' AS description")
+    index = os.path.join(scratch, "index")
+    write_seasons(versioned_index(games, VERSION), index)
+    files = lambda: set(glob.glob(f"{index}/*/*of*/*.parquet"))
+    before = files()
+    fixed = games.where("game_pk < 60").withColumns({
+        "source_batch": F.lit("2024-05"), "pitch_type": F.lit("SL"),
+        "game_date": F.when(F.col("game_pk") == 2, F.lit("2024-04-02").cast("date")).otherwise(F.col("game_date"))})
+    for _ in range(2):
+        upsert_into(spark, index, versioned_index(fixed, VERSION))
+        assert files() == before
+        want = _rows(build_season_index(games.unionByName(fixed), VERSION))
+        assert _rows(read_seasons(spark, index)) == want
+    # A season built again leaves the others as they were.
+    write_seasons(versioned_index(games.where("game_pk = 1"), VERSION), index)
+    assert _rows(read_seasons(spark, index)) == [r for r in want if r[0] == 2023] + _rows(build_season_index(games.where("game_pk = 1"), VERSION))
+    # At-bats without a batch replace those of their season.
+    write_seasons(versioned_index(games, VERSION), index)
+    upsert_into(spark, index, versioned_index(fixed, VERSION))
+    upsert_into(spark, index, build_season_index(games.where("game_pk = 4"), VERSION))
+    assert read_seasons(spark, index).where("pitch_sequence[0].pitch_type = 'SL'").count() == 59
+    assert read_seasons(spark, index).count() == 800
+
+
 def test_an_append_rewrites_only_the_buckets_of_its_games(spark, scratch):
     # Made-up games of two seasons.
     games = spark.range(400).selectExpr(
